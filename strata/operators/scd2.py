@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from strata import spec
 from strata.functions.compare import change_key, differs
+from strata.functions.stamps import ts_lit
 from strata.operators.runs import RUN, SEQ, STAMP
 
 START, END = spec.START, spec.END
@@ -150,30 +151,47 @@ def timeline(history: DataFrame, staged: DataFrame, include_closed: bool = False
     )
 
 
-def scd2_replay(history: DataFrame, staged: DataFrame) -> DataFrame:
+def scd2_replay(history: DataFrame, staged: DataFrame, provenance: bool = False) -> DataFrame:
     """Apply every run in ``staged`` to ``history`` in run_seq order.
 
     Equal to merging the runs one by one (``scd2_merge``) but computed in one
     pass. ``staged`` must hold distinct records with one record per non-null
-    id per run (see ``strata.operators.runs.require_unique_keys``)."""
+    id per run (see ``strata.operators.runs.require_unique_keys``). With
+    ``provenance``, two flags tell which stamps the runs set: ``_run_start``
+    (the row was appended by a run) and ``_run_end`` (a run closed it); see
+    ``rewind``."""
     line = timeline(history, staged)
-    appended = line.where(F.col("_append"))
-    following = Window.partitionBy("id").orderBy(SEQ)
-    appended = appended.select(
+    later = Window.partitionBy("id").orderBy(SEQ).rowsBetween(1, Window.unboundedFollowing)
+    line = line.withColumn("_next_append", F.min(F.when(F.col("_append"), F.col(STAMP))).over(later))
+    is_s = F.col("_src") == "S"
+    rebuilt = line.where(is_s | F.col("_append")).select(
         *spec.FEED_COLUMNS,
-        F.col(STAMP).alias(START),
-        F.lead(STAMP).over(following).alias(END),
-    )
-    stored_open = line.where(F.col("_src") == "S").select(
-        *spec.FEED_COLUMNS, START,
-        F.when(F.col("_t1").isNull(), F.col(END))
+        F.when(is_s, F.col(START)).otherwise(F.col(STAMP)).alias(START),
+        F.when(~is_s, F.col("_next_append"))
+        .when(F.col("_t1").isNull(), F.col(END))
         .when(F.col("_key") != F.col("_k1"), F.col("_t1"))
         .otherwise(F.col("_next_change")).alias(END),
+        (~is_s).alias("_run_start"),
+        (~is_s | F.col("_t1").isNotNull()).alias("_run_end"),
     )
-    untouched = history.where(F.col("id").isNull() | F.col(END).isNotNull()).select(*BRONZE_COLUMNS)
+    untouched = history.where(F.col("id").isNull() | F.col(END).isNotNull()).select(
+        *BRONZE_COLUMNS, F.lit(False).alias("_run_start"), F.lit(False).alias("_run_end"))
     null_ids = staged.where(F.col("id").isNull()).select(
-        *spec.FEED_COLUMNS, F.col(STAMP).cast(_NTZ).alias(START), _null_ts().alias(END))
-    return untouched.unionByName(stored_open).unionByName(appended).unionByName(null_ids)
+        *spec.FEED_COLUMNS, F.col(STAMP).cast(_NTZ).alias(START), _null_ts().alias(END),
+        F.lit(True).alias("_run_start"), F.lit(True).alias("_run_end"))
+    out = untouched.unionByName(rebuilt).unionByName(null_ids)
+    return out if provenance else out.drop("_run_start", "_run_end")
+
+
+def rewind(replayed: DataFrame, stamp) -> DataFrame:
+    """History as it stood right after the run stamped ``stamp``, from the
+    result of ``scd2_replay(..., provenance=True)``: rows appended later are
+    dropped and rows closed later are open again."""
+    t = ts_lit(stamp)
+    kept = replayed.where(~F.col("_run_start") | (F.col(START) <= t))
+    reopen = F.col("_run_end") & F.col(END).isNotNull() & (F.col(END) > t)
+    return kept.select(
+        *spec.FEED_COLUMNS, START, F.when(reopen, _null_ts()).otherwise(F.col(END)).alias(END))
 
 
 def run_changes(history: DataFrame, staged: DataFrame, runs: DataFrame) -> DataFrame:

@@ -24,10 +24,12 @@ from strata import spec
 from strata.functions.stamps import ts_lit
 from strata.operators.aggregate import count_by
 from strata.operators.quality import check_non_empty, missing_any, require
-from strata.operators.runs import RUN, SEQ, STAMP, landing_runs, require_unique_keys, staged_records
+from strata.operators.runs import (
+    RUN, SEQ, STAMP, conflicting_keys, landing_runs, require_unique_keys, staged_records,
+)
 from strata.operators.scd1 import check_run_sources, scd1_replay
-from strata.operators.scd2 import scd2_replay
-from strata.sources.layers import is_table, list_dirs, read_layer, write_layer
+from strata.operators.scd2 import rewind, scd2_replay
+from strata.sources.layers import is_table, list_dirs, new_scratch_path, read_layer, write_layer
 
 _NTZ = T.TimestampNTZType()
 COMMIT_SCHEMA = T.StructType([
@@ -104,14 +106,24 @@ def runs_frame(spark: SparkSession, runs: list) -> DataFrame:
 
 
 def stage(feed: DataFrame, runs: list) -> DataFrame:
-    """Distinct records of the chosen runs, checked for conflicting ids."""
+    """Distinct records of the chosen runs, checked for conflicting ids and
+    written once to the scratch folder, since the merge reads them twice.
+    The run list has one row per run, so broadcasting it is safe."""
     spark = feed.sparkSession
-    chosen = runs_frame(spark, runs)
-    staged = staged_records(feed.join(chosen.select(RUN), RUN, "left_semi"), chosen)
+    chosen = F.broadcast(runs_frame(spark, runs))
+    staged = materialize(staged_records(feed.join(chosen.select(RUN), RUN, "left_semi"), chosen), "staged")
     require_unique_keys(staged)
     return staged
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh scratch folder and read it back: later plans
+    start from the written rows instead of recomputing the lineage."""
+    path = new_scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def bronze_load(spark: SparkSession, feed: DataFrame, stored: DataFrame, root: str) -> DataFrame:
     """Apply every feed run not yet applied to the history, write the new
     version partitioned by country and return the history as computed.
@@ -156,61 +168,87 @@ def silver_load(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
     bronze_after = bronze_layer.read(n)
     stamps = [r[STAMP] for r in runs]
     check_run_sources(bronze_after, stamps[0])
-    silver_after = scd1_replay(silver, bronze_after, stamps)
+    silver_after = scd1_replay(silver, bronze_after, stamps, checked=True)
     silver_layer.write(silver_after, n)
     _commit_runs(bronze_layer, n, runs)
     _commit_runs(silver_layer, n, runs)
     return silver_after
 
 
-def gold_job(silver: DataFrame, out: str) -> DataFrame:
+def gold_job(silver: DataFrame, out: str, rows: int | None = None) -> DataFrame:
     """Gold: row counts per location and type, fully recomputed. Stops with
-    an error, writing nothing, when silver is empty; otherwise replaces the
-    gold table partitioned by country and returns the counts."""
-    require(check_non_empty(silver), "silver is empty; gold")
+    an error, writing nothing, when silver is empty (``rows``, when the
+    caller already counted silver, saves a pass); otherwise replaces the gold
+    table partitioned by country and returns the counts."""
+    if rows is None:
+        require(check_non_empty(silver), "silver is empty; gold")
+    elif rows == 0:
+        raise ValueError("silver is empty; gold not written")
     gold = count_by(silver, spec.LOCATION)
     write_layer(gold, out, spec.PARTITION)
     return gold
 
 
+def first_conflict(staged: DataFrame) -> int | None:
+    """run_seq of the first run where a non-null id has two different records."""
+    bad = conflicting_keys(staged, by=(SEQ,)).agg(F.min(SEQ).alias("m")).first()["m"]
+    return None if bad is None else int(bad)
+
+
 def refresh(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
             stored_silver: DataFrame, root: str) -> DataFrame:
     """The daily job, run for every landed feed run not yet applied: bronze
     merge, silver upsert, the required-fields check on silver as read back,
     then gold when the check passes. A failed check keeps the previous gold
-    and does not stop later runs. Returns one record per applied run."""
+    and does not stop later runs. Returns one record per applied run.
+
+    Each layer is written and committed per run. The bronze merges of all
+    pending runs are computed in one pass (``scd2_replay``); the version
+    after each run is that result rewound to the run's stamp. A run with two
+    different records for one id stops the job before it is written; the
+    runs before it are applied."""
     bronze_layer = VersionedLayer(spark, f"{root}/bronze", spec.BRONZE_SCHEMA)
     silver_layer = VersionedLayer(spark, f"{root}/silver", spec.SILVER_SCHEMA)
     runs_layer = VersionedLayer(spark, f"{root}/runs", COMMIT_SCHEMA)
     last = runs_layer.latest()
-    for run in pending_runs(feed, _applied(runs_layer)):
-        bronze = stored_bronze if last is None else bronze_layer.read(last)
-        silver = stored_silver if last is None else silver_layer.read(last)
-        n = 0 if last is None else last + 1
-        staged = stage(feed, [run])
-        bronze_after = scd2_replay(bronze, staged)
-        bronze_layer.write(bronze_after, n)
-        bronze_back = bronze_layer.read(n)
-        check_run_sources(bronze_back, run[STAMP])
-        silver_layer.write(scd1_replay(silver, bronze_back, [run[STAMP]]), n)
-        silver_back = silver_layer.read(n)
-        verdict = silver_back.agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(missing_any()).alias("invalid")).first()
-        bronze_rows = bronze_back.count()
-        gold_groups = None
-        if verdict["invalid"] == 0 and verdict["rows"] > 0:
-            gold_path = f"{root}/gold/{n:08d}"
-            gold_job(silver_back, gold_path)
-            gold_groups = spark.read.parquet(gold_path).count()
-        record = spark.createDataFrame(
-            [(int(run[RUN]), run[STAMP].isoformat(sep=" "), int(bronze_rows), int(verdict["rows"]),
-              int(verdict["invalid"]), gold_groups is not None, gold_groups)],
-            f"{RUN} long, _s string, bronze_rows long, silver_rows long, invalid_rows long, "
-            "gold_written boolean, gold_groups long",
-        ).select(RUN, F.col("_s").cast(_NTZ).alias("loaded_at"), "bronze_rows", "silver_rows",
-                 "invalid_rows", "gold_written", "gold_groups")
-        runs_layer.commit(n, record)
-        last = n
+    runs = pending_runs(feed, _applied(runs_layer))
+    bad = None
+    if runs:
+        chosen = F.broadcast(runs_frame(spark, runs))
+        staged = materialize(
+            staged_records(feed.join(chosen.select(RUN), RUN, "left_semi"), chosen), "staged")
+        bad = first_conflict(staged)
+        usable = runs if bad is None else runs[: bad - 1]
+        if usable:
+            base = stored_bronze if last is None else bronze_layer.read(last)
+            final = materialize(
+                scd2_replay(base, staged.where(F.col(SEQ) <= len(usable)), provenance=True), "history")
+            check_run_sources(final.drop("_run_start", "_run_end"), usable[0][STAMP])
+        for run in usable:
+            n = 0 if last is None else last + 1
+            bronze_layer.write(rewind(final, run[STAMP]), n)
+            bronze_back = bronze_layer.read(n)
+            silver = stored_silver if last is None else silver_layer.read(last)
+            silver_layer.write(scd1_replay(silver, bronze_back, [run[STAMP]], checked=True), n)
+            silver_back = silver_layer.read(n)
+            verdict = silver_back.agg(
+                F.count(F.lit(1)).alias("rows"), F.count_if(missing_any()).alias("invalid")).first()
+            gold_groups = None
+            if verdict["invalid"] == 0 and verdict["rows"] > 0:
+                gold_path = f"{root}/gold/{n:08d}"
+                gold_job(silver_back, gold_path, rows=verdict["rows"])
+                gold_groups = spark.read.parquet(gold_path).count()
+            record = spark.createDataFrame(
+                [(int(run[RUN]), run[STAMP].isoformat(sep=" "), int(bronze_back.count()),
+                  int(verdict["rows"]), int(verdict["invalid"]), gold_groups is not None, gold_groups)],
+                f"{RUN} long, _s string, bronze_rows long, silver_rows long, invalid_rows long, "
+                "gold_written boolean, gold_groups long",
+            ).select(RUN, F.col("_s").cast(_NTZ).alias("loaded_at"), "bronze_rows", "silver_rows",
+                     "invalid_rows", "gold_written", "gold_groups")
+            runs_layer.commit(n, record)
+            last = n
+    if bad is not None:
+        raise ValueError(f"run {runs[bad - 1][RUN]} has two different records for one id")
     done = runs_layer.commits()
     if done is None:
         return spark.createDataFrame([], COMMIT_SCHEMA)
