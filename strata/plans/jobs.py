@@ -14,6 +14,7 @@ version it reads, and a replayed run is skipped, so replays change nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -196,17 +197,20 @@ def first_conflict(staged: DataFrame) -> int | None:
 
 
 def refresh(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
-            stored_silver: DataFrame, root: str) -> DataFrame:
+            stored_silver: DataFrame, root: str, parallel_runs: int = 2) -> DataFrame:
     """The daily job, run for every landed feed run not yet applied: bronze
     merge, silver upsert, the required-fields check on silver as read back,
     then gold when the check passes. A failed check keeps the previous gold
     and does not stop later runs. Returns one record per applied run.
 
-    Each layer is written and committed per run. The bronze merges of all
-    pending runs are computed in one pass (``scd2_replay``); the version
-    after each run is that result rewound to the run's stamp. A run with two
-    different records for one id stops the job before it is written; the
-    runs before it are applied."""
+    Each layer is written per run and each run is committed in order, so a
+    stopped job resumes at the first uncommitted run. The bronze merges of all
+    pending runs are computed in one pass (``scd2_replay``); bronze after run
+    k is that result rewound to the run's stamp, and silver after run k
+    follows from it and the stored silver (``scd1_replay``). The runs are
+    therefore independent and up to ``parallel_runs`` of them are written at
+    once. A run with two different records for one id stops the job before
+    it is written; the runs before it are applied."""
     bronze_layer = VersionedLayer(spark, f"{root}/bronze", spec.BRONZE_SCHEMA)
     silver_layer = VersionedLayer(spark, f"{root}/silver", spec.SILVER_SCHEMA)
     runs_layer = VersionedLayer(spark, f"{root}/runs", COMMIT_SCHEMA)
@@ -220,33 +224,40 @@ def refresh(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
         bad = first_conflict(staged)
         usable = runs if bad is None else runs[: bad - 1]
         if usable:
-            base = stored_bronze if last is None else bronze_layer.read(last)
+            base_bronze = stored_bronze if last is None else bronze_layer.read(last)
+            base_silver = stored_silver if last is None else silver_layer.read(last)
             final = materialize(
-                scd2_replay(base, staged.where(F.col(SEQ) <= len(usable)), provenance=True), "history")
+                scd2_replay(base_bronze, staged.where(F.col(SEQ) <= len(usable)), provenance=True),
+                "history")
             check_run_sources(final.drop("_run_start", "_run_end"), usable[0][STAMP])
-        for run in usable:
-            n = 0 if last is None else last + 1
-            bronze_layer.write(rewind(final, run[STAMP]), n)
-            bronze_back = bronze_layer.read(n)
-            silver = stored_silver if last is None else silver_layer.read(last)
-            silver_layer.write(scd1_replay(silver, bronze_back, [run[STAMP]], checked=True), n)
-            silver_back = silver_layer.read(n)
-            verdict = silver_back.agg(
-                F.count(F.lit(1)).alias("rows"), F.count_if(missing_any()).alias("invalid")).first()
-            gold_groups = None
-            if verdict["invalid"] == 0 and verdict["rows"] > 0:
-                gold_path = f"{root}/gold/{n:08d}"
-                gold_job(silver_back, gold_path, rows=verdict["rows"])
-                gold_groups = spark.read.parquet(gold_path).count()
-            record = spark.createDataFrame(
-                [(int(run[RUN]), run[STAMP].isoformat(sep=" "), int(bronze_back.count()),
-                  int(verdict["rows"]), int(verdict["invalid"]), gold_groups is not None, gold_groups)],
-                f"{RUN} long, _s string, bronze_rows long, silver_rows long, invalid_rows long, "
-                "gold_written boolean, gold_groups long",
-            ).select(RUN, F.col("_s").cast(_NTZ).alias("loaded_at"), "bronze_rows", "silver_rows",
-                     "invalid_rows", "gold_written", "gold_groups")
-            runs_layer.commit(n, record)
-            last = n
+            first = 0 if last is None else last + 1
+            stamps = [r[STAMP] for r in usable]
+
+            def one_run(k: int) -> DataFrame:
+                n, run = first + k, usable[k]
+                bronze_layer.write(rewind(final, run[STAMP]), n)
+                bronze_back = bronze_layer.read(n)
+                silver_layer.write(scd1_replay(base_silver, bronze_back, stamps[: k + 1], checked=True), n)
+                silver_back = silver_layer.read(n)
+                verdict = silver_back.agg(
+                    F.count(F.lit(1)).alias("rows"), F.count_if(missing_any()).alias("invalid")).first()
+                gold_groups = None
+                if verdict["invalid"] == 0 and verdict["rows"] > 0:
+                    gold_path = f"{root}/gold/{n:08d}"
+                    gold_job(silver_back, gold_path, rows=verdict["rows"])
+                    gold_groups = spark.read.parquet(gold_path).count()
+                return spark.createDataFrame(
+                    [(int(run[RUN]), run[STAMP].isoformat(sep=" "), int(bronze_back.count()),
+                      int(verdict["rows"]), int(verdict["invalid"]), gold_groups is not None, gold_groups)],
+                    f"{RUN} long, _s string, bronze_rows long, silver_rows long, invalid_rows long, "
+                    "gold_written boolean, gold_groups long",
+                ).select(RUN, F.col("_s").cast(_NTZ).alias("loaded_at"), "bronze_rows", "silver_rows",
+                         "invalid_rows", "gold_written", "gold_groups")
+
+            with ThreadPoolExecutor(max_workers=max(1, parallel_runs)) as pool:
+                pending = [pool.submit(one_run, k) for k in range(len(usable))]
+                for k, job in enumerate(pending):
+                    runs_layer.commit(first + k, job.result())
     if bad is not None:
         raise ValueError(f"run {runs[bad - 1][RUN]} has two different records for one id")
     done = runs_layer.commits()
