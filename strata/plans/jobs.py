@@ -55,12 +55,14 @@ class VersionedLayer:
     def _commit_path(self, n: int) -> str:
         return f"{self.root}/commits/{n:08d}"
 
-    def committed(self) -> list[int]:
+    def committed(self, before: int | None = None) -> list[int]:
+        """Committed version numbers, optionally only those below ``before``."""
         return [int(d) for d in list_dirs(self.spark, f"{self.root}/commits")
-                if d.isdigit() and is_table(self.spark, f"{self.root}/commits/{d}")]
+                if d.isdigit() and is_table(self.spark, f"{self.root}/commits/{d}")
+                and (before is None or int(d) < before)]
 
-    def latest(self) -> int | None:
-        done = self.committed()
+    def latest(self, before: int | None = None) -> int | None:
+        done = self.committed(before)
         return max(done) if done else None
 
     def read(self, n: int | None = None) -> DataFrame | None:
@@ -73,15 +75,16 @@ class VersionedLayer:
     def commit(self, n: int, record: DataFrame) -> None:
         record.coalesce(1).write.mode("overwrite").parquet(self._commit_path(n))
 
-    def commits(self) -> DataFrame | None:
-        if self.latest() is None:
+    def commits(self, before: int | None = None) -> DataFrame | None:
+        done = self.committed(before)
+        if not done:
             return None
-        return self.spark.read.parquet(f"{self.root}/commits/*")
+        return self.spark.read.parquet(*[self._commit_path(n) for n in done])
 
 
-def _applied(layer: VersionedLayer) -> tuple:
+def _applied(layer: VersionedLayer, before: int | None = None) -> tuple:
     """(stamp, run_id) of the last run a layer has applied, or None."""
-    c = layer.commits()
+    c = layer.commits(before)
     if c is None:
         return None
     row = c.agg(F.max(F.struct(F.col("loaded_at"), F.col(RUN))).alias("m")).first()["m"]

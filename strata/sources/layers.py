@@ -26,6 +26,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs_path(spark, path)
@@ -59,11 +64,14 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*[f.name for f in schema.fields])
 
 
+def _plain(spark: SparkSession, path: str) -> str:
+    """Scheme-free absolute path of a file or folder, for comparing locations."""
+    fs, p = _fs_path(spark, path)
+    return str(fs.makeQualified(p).toUri().getPath()).rstrip("/")
+
+
 def _reads(df: DataFrame) -> set[str]:
-    files = set()
-    for f in df.inputFiles():
-        files.add(f.rstrip("/"))
-    return files
+    return {_plain(df.sparkSession, f) for f in df.inputFiles()}
 
 
 def write_layer(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> None:
@@ -74,10 +82,9 @@ def write_layer(df: DataFrame, path: str, partition_by: str | list[str] | None =
     data; AQE splits a hot value over several tasks."""
     spark = df.sparkSession
     target = path.rstrip("/")
-    fs, p = _fs_path(spark, target)
-    qualified = str(fs.makeQualified(p)).rstrip("/")
+    plain = _plain(spark, target)
     for f in _reads(df):
-        if f == qualified or f.startswith(qualified + "/") or f == target or f.startswith(target + "/"):
+        if f == plain or f.startswith(plain + "/"):
             raise ValueError(f"refusing to overwrite {path}: the plan reads it")
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
     writer_df = df.hint("rebalance", *cols) if cols else df

@@ -71,7 +71,7 @@ def _fetch_pages(fetch: Fetch, per_page: int, attempts: int, params: dict):
     return run
 
 
-def _ship_by_value(obj) -> None:
+def ship_by_value(obj) -> None:
     """Let executors unpickle ``obj`` even when they cannot import its module."""
     name = getattr(obj, "__module__", None) or type(obj).__module__
     root = name.split(".")[0]
@@ -96,8 +96,8 @@ def read_pages(
 
     Records repeated across pages are kept. Raises ``RuntimeError`` when a page
     before the first empty one fails ``attempts`` times."""
-    _ship_by_value(fetch)
-    _ship_by_value(_fetch_pages)
+    ship_by_value(fetch)
+    ship_by_value(_fetch_pages)
     params = dict(params or {})
     waves: list[DataFrame] = []
     start, size = 1, first_wave
