@@ -89,7 +89,7 @@ def read_pages(
     per_page: int = 50,
     attempts: int = 3,
     params: dict | None = None,
-    first_wave: int = 64,
+    first_wave: int = 16,
     max_pages: int = 10_000_000,
 ) -> DataFrame:
     """All records of the pages before the first empty page, as rows of ``schema``.
@@ -106,7 +106,7 @@ def read_pages(
         if start > max_pages:
             raise RuntimeError(f"no empty page within {max_pages} pages")
         stop = min(start + size, max_pages + 1)
-        parallelism = max(1, min(stop - start, spark.sparkContext.defaultParallelism * 4))
+        parallelism = max(1, min(stop - start, spark.sparkContext.defaultParallelism))
         fetched = (
             spark.range(start, stop, numPartitions=parallelism)
             .mapInPandas(_fetch_pages(fetch, per_page, attempts, params), _WAVE_SCHEMA)
