@@ -26,6 +26,61 @@ from strata.sources.tables import read_table
 AS_OF = "2026-01-01 00:00:00"
 
 
+# DuckDB statements of the history views, over views named as the tables.
+CURRENT_VERSIONS_SQL = "SELECT * FROM brewery_history WHERE end_timestamp IS NULL"
+HISTORY_AS_OF_SQL = """
+SELECT * FROM brewery_history
+WHERE start_timestamp <= TIMESTAMP '2026-01-01 00:00:00'
+  AND (end_timestamp IS NULL OR end_timestamp > TIMESTAMP '2026-01-01 00:00:00')
+"""
+VERSION_COUNTS_SQL = """
+SELECT id, count(*)::BIGINT AS versions,
+       count(*) FILTER (WHERE end_timestamp IS NULL)::BIGINT AS open_versions,
+       min(start_timestamp) AS first_start, max(start_timestamp) AS last_start
+FROM brewery_history WHERE id IS NOT NULL GROUP BY id
+"""
+# Invariant breaches, overlaps found by comparing every pair of an id's rows.
+BRONZE_INTEGRITY_CHECK_SQL = """
+WITH h AS (SELECT id, start_timestamp AS s, end_timestamp AS e, row_number() OVER () AS k
+           FROM brewery_history WHERE id IS NOT NULL)
+SELECT id, 'no_open' AS issue FROM h GROUP BY id HAVING count(*) FILTER (WHERE e IS NULL) = 0
+UNION ALL
+SELECT id, 'many_open' FROM h GROUP BY id HAVING count(*) FILTER (WHERE e IS NULL) > 1
+UNION ALL
+SELECT DISTINCT id, 'bad_interval' FROM h WHERE e IS NOT NULL AND e <= s
+UNION ALL
+SELECT DISTINCT a.id, 'overlap' FROM h a JOIN h b ON a.id = b.id AND a.k < b.k
+WHERE (a.e IS NULL OR a.e > a.s) AND (b.e IS NULL OR b.e > b.s)
+  AND a.s < coalesce(b.e, TIMESTAMP '9999-12-31') AND b.s < coalesce(a.e, TIMESTAMP '9999-12-31')
+"""
+# Attribute changes between consecutive distinct versions of each id.
+ATTRIBUTE_CHANGE_LOG_SQL = """
+WITH d AS (SELECT DISTINCT * FROM brewery_history WHERE id IS NOT NULL),
+amb AS (SELECT DISTINCT id FROM d GROUP BY id, start_timestamp HAVING count(*) > 1),
+p AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY start_timestamp) AS n
+      FROM d WHERE id NOT IN (SELECT id FROM amb)),
+x AS (SELECT b.id, b.start_timestamp AS changed_at, unnest([
+    {'attribute': 'name', 'old_value': a.name, 'new_value': b.name},
+    {'attribute': 'brewery_type', 'old_value': a.brewery_type, 'new_value': b.brewery_type},
+    {'attribute': 'address_1', 'old_value': a.address_1, 'new_value': b.address_1},
+    {'attribute': 'address_2', 'old_value': a.address_2, 'new_value': b.address_2},
+    {'attribute': 'address_3', 'old_value': a.address_3, 'new_value': b.address_3},
+    {'attribute': 'city', 'old_value': a.city, 'new_value': b.city},
+    {'attribute': 'state_province', 'old_value': a.state_province, 'new_value': b.state_province},
+    {'attribute': 'postal_code', 'old_value': a.postal_code, 'new_value': b.postal_code},
+    {'attribute': 'country', 'old_value': a.country, 'new_value': b.country},
+    {'attribute': 'longitude', 'old_value': a.longitude, 'new_value': b.longitude},
+    {'attribute': 'latitude', 'old_value': a.latitude, 'new_value': b.latitude},
+    {'attribute': 'phone', 'old_value': a.phone, 'new_value': b.phone},
+    {'attribute': 'website_url', 'old_value': a.website_url, 'new_value': b.website_url},
+    {'attribute': 'state', 'old_value': a.state, 'new_value': b.state},
+    {'attribute': 'street', 'old_value': a.street, 'new_value': b.street}
+  ], recursive := true) FROM p a JOIN p b ON a.id = b.id AND b.n = a.n + 1)
+SELECT id, changed_at, attribute, old_value, new_value FROM x
+WHERE old_value IS DISTINCT FROM new_value
+"""
+
+
 def _feed(spark, d):
     return read_table(spark, d, "feed_records")
 

@@ -31,6 +31,43 @@ FROM brewery_current
 GROUP BY ROLLUP (country, state, city, brewery_type)
 """
 
+_MISSING = "country IS NULL OR id IS NULL OR state IS NULL OR city IS NULL OR brewery_type IS NULL"
+
+# DuckDB statement of the top cities per country, ties kept.
+TOP_CITIES_PER_COUNTRY_SQL = """
+SELECT country, city, breweries, rank FROM (
+  SELECT country, city, count(*)::BIGINT AS breweries,
+         rank() OVER (PARTITION BY country ORDER BY count(*) DESC)::INT AS rank
+  FROM brewery_current WHERE country IS NOT NULL AND city IS NOT NULL
+  GROUP BY country, city)
+WHERE rank <= 5
+"""
+
+# DuckDB statement of the type mix per country.
+BREWERY_TYPE_SHARE_SQL = """
+SELECT country, brewery_type, count(*)::BIGINT AS breweries,
+       count(*) / sum(count(*)) OVER (PARTITION BY country) AS share
+FROM brewery_current GROUP BY country, brewery_type
+"""
+
+# DuckDB statement of the one-degree grid.
+GEO_GRID_DENSITY_SQL = """
+SELECT floor(latitude)::INT AS cell_lat, floor(longitude)::INT AS cell_lon, count(*)::BIGINT AS breweries
+FROM brewery_current
+WHERE isfinite(latitude) AND isfinite(longitude)
+  AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+GROUP BY ALL
+"""
+
+# DuckDB statements of the silver checks.
+INVALID_ROWS_SQL = f"SELECT * FROM brewery_current WHERE {_MISSING}"
+SILVER_REQUIRED_FIELDS_GATE_SQL = f"""
+SELECT count(*) FILTER (WHERE {_MISSING})::BIGINT AS invalid_rows,
+       count(*) FILTER (WHERE {_MISSING}) = 0 AS passed
+FROM brewery_current
+"""
+NON_EMPTY_GATE_SQL = "SELECT count(*)::BIGINT AS rows, count(*) > 0 AS passed FROM brewery_current"
+
 
 def _silver(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "brewery_current").select(*spec.SILVER_COLUMNS)

@@ -71,7 +71,57 @@ SELECT id, dag_id, run_type, execution_date, queued_at,
        (epoch_us(queued_at) - epoch_us(execution_date)) / 3.6e9 AS lag_hours
 FROM dag_runs
 WHERE queued_at IS NOT NULL AND execution_date IS NOT NULL
-  AND epoch_us(queued_at) - epoch_us(execution_date) > 2 * 86400 * 1000000
+  AND epoch_us(queued_at) - epoch_us(execution_date) > 172800000000
+"""
+
+DAG_DAILY_SUCCESS_RATE_SQL = """
+SELECT dag_id, CAST(execution_date AS DATE) AS day,
+       count(*) FILTER (WHERE state = 'success')::BIGINT AS success,
+       count(*) FILTER (WHERE state = 'failed')::BIGINT AS failed,
+       count(*) FILTER (WHERE state IS NULL OR state NOT IN ('success', 'failed'))::BIGINT AS other,
+       CASE WHEN success + failed > 0 THEN success / (success + failed) END AS success_rate
+FROM dag_runs WHERE execution_date IS NOT NULL GROUP BY dag_id, day
+"""
+FAILING_DAGS_NOW_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY dag_id ORDER BY execution_date DESC, id DESC) AS rn
+           FROM dag_runs WHERE execution_date IS NOT NULL)
+SELECT r.dag_id, r.id, r.execution_date, d.is_paused, d.owners
+FROM r LEFT JOIN dags d USING (dag_id) WHERE rn = 1 AND r.state = 'failed'
+"""
+STALE_DAGS_SQL = """
+WITH s AS (SELECT dag_id, max(end_date) AS last_success_end FROM dag_runs
+           WHERE state = 'success' AND end_date IS NOT NULL GROUP BY dag_id)
+SELECT d.dag_id, s.last_success_end, d.schedule_interval FROM dags d LEFT JOIN s USING (dag_id)
+WHERE d.is_active AND NOT d.is_paused
+  AND (s.last_success_end IS NULL OR s.last_success_end < TIMESTAMP '2026-06-29 00:00:00' - INTERVAL 48 HOUR)
+"""
+OWNER_FAILURE_SUMMARY_SQL = """
+WITH parts AS (SELECT dag_id, is_active, unnest(string_split(owners, ',')) AS p FROM dags WHERE owners IS NOT NULL),
+t AS (SELECT DISTINCT dag_id, is_active, regexp_replace(p, '^\\s+|\\s+$', '', 'g') AS team FROM parts),
+r AS (SELECT dag_id, count(*) AS runs, count(*) FILTER (WHERE state = 'failed') AS failed FROM dag_runs GROUP BY dag_id)
+SELECT team, count(DISTINCT dag_id)::BIGINT AS dags,
+       count(DISTINCT dag_id) FILTER (WHERE is_active)::BIGINT AS active_dags,
+       coalesce(sum(runs), 0)::BIGINT AS runs, coalesce(sum(failed), 0)::BIGINT AS failed_runs
+FROM t LEFT JOIN r USING (dag_id) WHERE team <> '' GROUP BY team
+"""
+FAILURE_STREAKS_SQL = """
+WITH o AS (SELECT dag_id, execution_date, coalesce(state = 'failed', false) AS f,
+                  sum(CASE WHEN coalesce(state = 'failed', false) THEN 0 ELSE 1 END)
+                    OVER (PARTITION BY dag_id ORDER BY execution_date, id ROWS UNBOUNDED PRECEDING) AS g
+           FROM dag_runs WHERE execution_date IS NOT NULL),
+s AS (SELECT dag_id, g, count(*) AS len, min(execution_date) AS a, max(execution_date) AS b
+      FROM o WHERE f GROUP BY dag_id, g),
+r AS (SELECT *, row_number() OVER (PARTITION BY dag_id ORDER BY len DESC, g) AS rn FROM s)
+SELECT dag_id, len::BIGINT AS longest_streak, a AS streak_start, b AS streak_end FROM r WHERE rn = 1
+"""
+# Peak concurrency by counting, at every start, the runs that occupy it.
+RUN_CONCURRENCY_PEAK_SQL = """
+WITH d AS (SELECT dag_id, start_date, end_date FROM dag_runs WHERE start_date IS NOT NULL AND end_date IS NOT NULL),
+c AS (SELECT a.dag_id, a.start_date AS t, count(b.dag_id) AS n
+      FROM d a LEFT JOIN d b ON a.dag_id = b.dag_id AND b.start_date <= a.start_date AND a.start_date < b.end_date
+      GROUP BY a.dag_id, a.start_date),
+r AS (SELECT *, row_number() OVER (PARTITION BY dag_id ORDER BY n DESC, t) AS rn FROM c)
+SELECT dag_id, n::BIGINT AS peak, t AS peak_at FROM r WHERE rn = 1
 """
 
 
