@@ -80,6 +80,11 @@ SELECT id, changed_at, attribute, old_value, new_value FROM x
 WHERE old_value IS DISTINCT FROM new_value
 """
 
+ATTRIBUTE_CHANGE_COUNTS_SQL = f"""
+SELECT CAST(changed_at AS DATE) AS day, attribute, count(*)::BIGINT AS changes
+FROM ({ATTRIBUTE_CHANGE_LOG_SQL}) GROUP BY ALL
+"""
+
 
 def _feed(spark, d):
     return read_table(spark, d, "feed_records")

@@ -10,6 +10,7 @@ from strata import spec
 from strata.operators import feed as fd
 from strata.operators.quality import split_valid
 from strata.operators.runs import RUN, SEQ, distinct_records, landing_runs, pick_run, run_rows
+from strata.plans.silver import coordinate_sql
 from strata.sources.landing import land_json, read_snapshot
 from strata.sources.layers import new_scratch_path
 from strata.sources.tables import read_table
@@ -123,6 +124,31 @@ FROM (UNPIVOT (SELECT name, brewery_type, address_1, address_2, address_3, city,
 NORMALIZE_PHONE_SQL = """
 SELECT DISTINCT phone AS raw, '+' || regexp_replace(phone, '[^0-9]', '', 'g') AS normalized FROM feed_records
 """
+CAST_COORDINATES_SQL = f"""
+SELECT DISTINCT column_name, raw, {coordinate_sql("raw")} AS value
+FROM (UNPIVOT (SELECT latitude, longitude FROM feed_records) ON COLUMNS(*) INTO NAME column_name VALUE raw)
+"""
+_PLAIN = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+_ASCII_TRIM = "regexp_replace({c}, '^[\\t\\n\\v\\f\\r ]+|[\\t\\n\\v\\f\\r ]+$', '', 'g')"
+COORDINATE_QUALITY_REPORT_SQL = f"""
+WITH {_RUNS},
+r AS (SELECT DISTINCT id, name, brewery_type, address_1, address_2, address_3, city, state_province,
+                      postal_code, country, longitude, latitude, phone, website_url, state, street
+      FROM feed_records WHERE run_id = (SELECT run_id FROM runs ORDER BY stamp DESC, run_id DESC LIMIT 1)),
+t AS (SELECT country, latitude IS NULL OR longitude IS NULL AS absent,
+             {_ASCII_TRIM.format(c="latitude")} AS lat, {_ASCII_TRIM.format(c="longitude")} AS lon FROM r),
+k AS (SELECT country,
+             CASE WHEN absent OR lat = '' OR lon = '' THEN 'missing'
+                  WHEN NOT regexp_full_match(lat, {_PLAIN}) OR NOT regexp_full_match(lon, {_PLAIN}) THEN 'unparseable'
+                  WHEN abs(TRY_CAST(lat AS DOUBLE)) > 90 OR abs(TRY_CAST(lon AS DOUBLE)) > 180 THEN 'out_of_range'
+                  ELSE 'valid' END AS kind FROM t)
+SELECT country, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE kind = 'missing')::BIGINT AS missing,
+       count(*) FILTER (WHERE kind = 'unparseable')::BIGINT AS unparseable,
+       count(*) FILTER (WHERE kind = 'out_of_range')::BIGINT AS out_of_range,
+       count(*) FILTER (WHERE kind = 'valid')::BIGINT AS valid
+FROM k GROUP BY country
+"""
 APPROX_DISTINCT_BREWERIES_PER_COUNTRY_SQL = """
 SELECT trim(country, ' ') AS country, count(DISTINCT id)::DOUBLE AS approx_ids FROM feed_records GROUP BY 1
 """
