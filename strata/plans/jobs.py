@@ -1,27 +1,31 @@
 """The layer jobs: bronze history load, silver upsert, gold counts, and the
 daily refresh that chains them per feed run.
 
-Layers are stored as numbered versions under a root folder:
+Every step writes the versions of a layer it produces to a fresh folder,
+partitioned by country, each row carrying its ``version``:
 
-    <root>/versions/<n>/country=.../part-*.parquet   the table after step n
-    <root>/commits/<n>/part-*.parquet                what step n applied
+    <root>/parts/<first>-<last>/country=.../part-*.parquet
 
-A version becomes current only once its commit record is written, so a job
+and appends records to a commit log, ``<root>/commits``, naming the folder
+of each version. A version becomes current only once committed, so a job
 stopped half-way leaves the previous version current, and running it again
 resumes with the first run not yet applied. A step never overwrites the
-version it reads, and a replayed run is skipped, so replays change nothing.
+folder it reads, and a replayed run is skipped, so replays change nothing.
+Writing many versions in one folder keeps the file count to one set per
+step instead of one per version.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import spec
+from strata.functions.cleanse import cleanse
 from strata.functions.stamps import ts_lit
 from strata.operators.aggregate import count_by
 from strata.operators.quality import check_non_empty, missing_any, require
@@ -29,11 +33,12 @@ from strata.operators.runs import (
     RUN, SEQ, STAMP, conflicting_keys, landing_runs, require_unique_keys, staged_records,
 )
 from strata.operators.scd1 import check_run_sources, scd1_replay
-from strata.operators.scd2 import rewind, scd2_replay
-from strata.sources.layers import is_table, list_dirs, new_scratch_path, read_layer, write_layer
+from strata.operators.scd2 import scd2_replay
+from strata.sources.layers import is_dir, new_scratch_path, plain_path, read_layer, write_layer
 
 _NTZ = T.TimestampNTZType()
-COMMIT_SCHEMA = T.StructType([
+VERSION = "version"
+RUN_RECORD_SCHEMA = T.StructType([
     T.StructField(RUN, T.LongType()), T.StructField("loaded_at", _NTZ),
     T.StructField("bronze_rows", T.LongType()), T.StructField("silver_rows", T.LongType()),
     T.StructField("invalid_rows", T.LongType()), T.StructField("gold_written", T.BooleanType()),
@@ -43,48 +48,65 @@ COMMIT_SCHEMA = T.StructType([
 
 @dataclass
 class VersionedLayer:
-    """A table kept as numbered, committed versions under ``root``."""
+    """A table kept as numbered versions under ``root``, made current by
+    records appended to its commit log (version, run_id, loaded_at, path)."""
 
     spark: SparkSession
     root: str
     schema: T.StructType
 
-    def _version_path(self, n: int) -> str:
-        return f"{self.root}/versions/{n:08d}"
+    def _with_version(self) -> T.StructType:
+        return T.StructType(list(self.schema.fields) + [T.StructField(VERSION, T.IntegerType())])
 
-    def _commit_path(self, n: int) -> str:
-        return f"{self.root}/commits/{n:08d}"
-
-    def committed(self, before: int | None = None) -> list[int]:
-        """Committed version numbers, optionally only those below ``before``."""
-        return [int(d) for d in list_dirs(self.spark, f"{self.root}/commits")
-                if d.isdigit() and is_table(self.spark, f"{self.root}/commits/{d}")
-                and (before is None or int(d) < before)]
+    def log(self, before: int | None = None) -> DataFrame | None:
+        """Commit records, optionally only those of versions below ``before``."""
+        if not is_dir(self.spark, f"{self.root}/commits"):
+            return None
+        records = self.spark.read.parquet(f"{self.root}/commits")
+        return records if before is None else records.where(F.col(VERSION) < before)
 
     def latest(self, before: int | None = None) -> int | None:
-        done = self.committed(before)
-        return max(done) if done else None
+        records = self.log(before)
+        if records is None:
+            return None
+        n = records.agg(F.max(VERSION)).first()[0]
+        return None if n is None else int(n)
+
+    def read_from(self, path: str, n: int) -> DataFrame:
+        """Version ``n`` stored in folder ``path``."""
+        rows = read_layer(self.spark, path, self._with_version()).where(F.col(VERSION) == n)
+        return rows.select(*self.schema.fieldNames())
+
+    def path_of(self, n: int) -> str:
+        return self.log().where(F.col(VERSION) == n).select("path").first()["path"]
 
     def read(self, n: int | None = None) -> DataFrame | None:
         n = self.latest() if n is None else n
-        return None if n is None else read_layer(self.spark, self._version_path(n), self.schema)
+        return None if n is None else self.read_from(self.path_of(n), n)
 
-    def write(self, df: DataFrame, n: int) -> None:
-        write_layer(df, self._version_path(n), spec.PARTITION)
+    def write(self, df: DataFrame, n: int) -> str:
+        return self.write_versions(df.withColumn(VERSION, F.lit(n).cast("int")), [n])
 
-    def commit(self, n: int, record: DataFrame) -> None:
-        record.coalesce(1).write.mode("overwrite").parquet(self._commit_path(n))
+    def write_versions(self, df: DataFrame, versions: list[int]) -> str:
+        """Write the listed versions, carried in ``df.version``, to one folder
+        partitioned by country; returns the folder."""
+        path = f"{self.root}/parts/{versions[0]}-{versions[-1]}"
+        target = plain_path(self.spark, path)
+        for f in df.inputFiles():
+            f = plain_path(self.spark, f)
+            if f == target or f.startswith(target + "/"):
+                raise ValueError(f"refusing to overwrite {path}: the plan reads it")
+        (df.hint("rebalance", spec.PARTITION).sortWithinPartitions(spec.PARTITION, VERSION)
+           .write.mode("overwrite").partitionBy(spec.PARTITION).parquet(path))
+        return path
 
-    def commits(self, before: int | None = None) -> DataFrame | None:
-        done = self.committed(before)
-        if not done:
-            return None
-        return self.spark.read.parquet(*[self._commit_path(n) for n in done])
+    def commit(self, records: DataFrame) -> None:
+        records.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
 
 def _applied(layer: VersionedLayer, before: int | None = None) -> tuple:
     """(stamp, run_id) of the last run a layer has applied, or None."""
-    c = layer.commits(before)
+    c = layer.log(before)
     if c is None:
         return None
     row = c.agg(F.max(F.struct(F.col("loaded_at"), F.col(RUN))).alias("m")).first()["m"]
@@ -140,19 +162,17 @@ def bronze_load(spark: SparkSession, feed: DataFrame, stored: DataFrame, root: s
     runs = pending_runs(feed, _applied(layer))
     if not runs:
         return base
-    history = scd2_replay(base, stage(feed, runs))
+    history = scd2_replay(base, stage(feed, runs)).persist(StorageLevel.MEMORY_AND_DISK)
     n = 0 if last is None else last + 1
-    layer.write(history, n)
-    _commit_runs(layer, n, runs)
+    _commit_runs(layer, n, runs, layer.write(history, n))
     return history
 
 
-def _commit_runs(layer: VersionedLayer, n: int, runs: list) -> None:
-    spark = layer.spark
-    rows = [(int(r[RUN]), r[STAMP].isoformat(sep=" ")) for r in runs]
-    rec = spark.createDataFrame(rows, f"{RUN} long, _s string").select(
-        RUN, F.col("_s").cast(_NTZ).alias("loaded_at"))
-    layer.commit(n, rec)
+def _commit_runs(layer: VersionedLayer, n: int, runs: list, path: str) -> None:
+    rows = [(n, int(r[RUN]), r[STAMP].isoformat(sep=" "), path) for r in runs]
+    rec = layer.spark.createDataFrame(rows, f"{VERSION} int, {RUN} long, _s string, path string").select(
+        VERSION, RUN, F.col("_s").cast(_NTZ).alias("loaded_at"), "path")
+    layer.commit(rec)
 
 
 def silver_load(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
@@ -168,14 +188,14 @@ def silver_load(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
     if not runs:
         return silver
     n = 0 if last is None else last + 1
-    bronze_layer.write(scd2_replay(bronze, stage(feed, runs)), n)
-    bronze_after = bronze_layer.read(n)
+    bronze_path = bronze_layer.write(scd2_replay(bronze, stage(feed, runs)), n)
+    bronze_after = bronze_layer.read_from(bronze_path, n)
     stamps = [r[STAMP] for r in runs]
     check_run_sources(bronze_after, stamps[0])
-    silver_after = scd1_replay(silver, bronze_after, stamps, checked=True)
-    silver_layer.write(silver_after, n)
-    _commit_runs(bronze_layer, n, runs)
-    _commit_runs(silver_layer, n, runs)
+    silver_after = scd1_replay(silver, bronze_after, stamps, checked=True).persist(StorageLevel.MEMORY_AND_DISK)
+    silver_path = silver_layer.write(silver_after, n)
+    _commit_runs(bronze_layer, n, runs, bronze_path)
+    _commit_runs(silver_layer, n, runs, silver_path)
     return silver_after
 
 
@@ -199,26 +219,26 @@ def first_conflict(staged: DataFrame) -> int | None:
     return None if bad is None else int(bad)
 
 
+
+
 def refresh(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
-            stored_silver: DataFrame, root: str, parallel_runs: int = 2) -> DataFrame:
+            stored_silver: DataFrame, root: str) -> DataFrame:
     """The daily job, run for every landed feed run not yet applied: bronze
     merge, silver upsert, the required-fields check on silver as read back,
     then gold when the check passes. A failed check keeps the previous gold
     and does not stop later runs. Returns one record per applied run.
 
-    Each layer is written per run and each run is committed in order, so a
-    stopped job resumes at the first uncommitted run. The bronze merges of all
-    pending runs are computed in one pass (``scd2_replay``); bronze after run
-    k is that result rewound to the run's stamp, and silver after run k
-    follows from it and the stored silver (``scd1_replay``). The runs are
-    therefore independent and up to ``parallel_runs`` of them are written at
-    once. A run with two different records for one id stops the job before
-    it is written; the runs before it are applied."""
-    bronze_layer = VersionedLayer(spark, f"{root}/bronze", spec.BRONZE_SCHEMA)
-    silver_layer = VersionedLayer(spark, f"{root}/silver", spec.SILVER_SCHEMA)
-    runs_layer = VersionedLayer(spark, f"{root}/runs", COMMIT_SCHEMA)
-    last = runs_layer.latest()
-    runs = pending_runs(feed, _applied(runs_layer))
+    Every run gets its own bronze, silver and gold version, stamped with the
+    run's loaded_at. Rather than looping over runs on the driver, the pending
+    runs are merged in one pass (``scd2_replay``) and each layer's versions
+    for all of them are derived and written by one job: a bronze row belongs
+    to every version from the run that opened it on, and silver after run k
+    follows from the current bronze versions at run k and the stored silver.
+    A run with two different records for one id stops the job; the runs
+    before it are applied."""
+    log = VersionedLayer(spark, f"{root}/runs", RUN_RECORD_SCHEMA)
+    last = log.latest()
+    runs = pending_runs(feed, _applied(log))
     bad = None
     if runs:
         chosen = F.broadcast(runs_frame(spark, runs))
@@ -227,51 +247,110 @@ def refresh(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
         bad = first_conflict(staged)
         usable = runs if bad is None else runs[: bad - 1]
         if usable:
-            base_bronze = stored_bronze if last is None else bronze_layer.read(last)
-            base_silver = stored_silver if last is None else silver_layer.read(last)
-            final = materialize(
-                scd2_replay(base_bronze, staged.where(F.col(SEQ) <= len(usable)), provenance=True),
-                "history")
-            check_run_sources(final.drop("_run_start", "_run_end"), usable[0][STAMP])
-            first = 0 if last is None else last + 1
-            stamps = [r[STAMP] for r in usable]
-
-            def one_run(k: int) -> DataFrame:
-                n, run = first + k, usable[k]
-                bronze_layer.write(rewind(final, run[STAMP]), n)
-                bronze_back = bronze_layer.read(n)
-                silver_layer.write(scd1_replay(base_silver, bronze_back, stamps[: k + 1], checked=True), n)
-                silver_back = silver_layer.read(n)
-                verdict = silver_back.agg(
-                    F.count(F.lit(1)).alias("rows"), F.count_if(missing_any()).alias("invalid")).first()
-                gold_groups = None
-                if verdict["invalid"] == 0 and verdict["rows"] > 0:
-                    gold_path = f"{root}/gold/{n:08d}"
-                    gold_job(silver_back, gold_path, rows=verdict["rows"])
-                    gold_groups = spark.read.parquet(gold_path).count()
-                return spark.createDataFrame(
-                    [(int(run[RUN]), run[STAMP].isoformat(sep=" "), int(bronze_back.count()),
-                      int(verdict["rows"]), int(verdict["invalid"]), gold_groups is not None, gold_groups)],
-                    f"{RUN} long, _s string, bronze_rows long, silver_rows long, invalid_rows long, "
-                    "gold_written boolean, gold_groups long",
-                ).select(RUN, F.col("_s").cast(_NTZ).alias("loaded_at"), "bronze_rows", "silver_rows",
-                         "invalid_rows", "gold_written", "gold_groups")
-
-            with ThreadPoolExecutor(max_workers=max(1, parallel_runs)) as pool:
-                pending = [pool.submit(one_run, k) for k in range(len(usable))]
-                for k, job in enumerate(pending):
-                    runs_layer.commit(first + k, job.result())
+            _apply_runs(spark, root, usable, staged.where(F.col(SEQ) <= len(usable)), last, log,
+                        stored_bronze, stored_silver)
     if bad is not None:
         raise ValueError(f"run {runs[bad - 1][RUN]} has two different records for one id")
-    done = runs_layer.commits()
-    if done is None:
-        return spark.createDataFrame([], COMMIT_SCHEMA)
-    return done.select(*[f.name for f in COMMIT_SCHEMA.fields])
+    records = log.log()
+    if records is None:
+        return spark.createDataFrame([], RUN_RECORD_SCHEMA)
+    return records.select(*RUN_RECORD_SCHEMA.fieldNames())
+
+
+def _apply_runs(spark: SparkSession, root: str, runs: list, staged: DataFrame, last: int | None,
+                log: VersionedLayer, stored_bronze: DataFrame, stored_silver: DataFrame) -> None:
+    bronze = VersionedLayer(spark, f"{root}/bronze", spec.BRONZE_SCHEMA)
+    silver = VersionedLayer(spark, f"{root}/silver", spec.SILVER_SCHEMA)
+    gold = VersionedLayer(spark, f"{root}/gold", spec.GOLD_SCHEMA)
+    n = len(runs)
+    first = 0 if last is None else last + 1
+    versions = list(range(first, first + n))
+    if last is None:
+        base_bronze, base_silver = stored_bronze, stored_silver
+    else:
+        prev = log.log().where(F.col(VERSION) == last).first()
+        base_bronze = bronze.read_from(prev["bronze_path"], last)
+        base_silver = silver.read_from(prev["silver_path"], last)
+    final = materialize(scd2_replay(base_bronze, staged, provenance=True), "history")
+    stamps = F.array(*[ts_lit(r[STAMP]) for r in runs])
+    t1 = ts_lit(runs[0][STAMP])
+    k = F.col("_k")
+
+    def version(col: Column) -> Column:
+        return (col - 1 + F.lit(first)).cast("int").alias(VERSION)
+
+    # Run index of a row's first version and of the last version it is open in.
+    k_from = F.when(F.col("_run_start"), F.array_position(stamps, F.col(spec.START))).otherwise(1).cast("int")
+    k_to = (F.when(F.col(spec.END).isNull(), F.lit(n))
+            .when(F.col("_run_end"), F.array_position(stamps, F.col(spec.END)) - 1)
+            .otherwise(0).cast("int"))
+
+    reopened = F.col("_run_end") & F.col(spec.END).isNotNull() & (F.col(spec.END) > F.element_at(stamps, k))
+    bronze_all = final.withColumn("_k", F.explode(F.sequence(k_from, F.lit(n)))).select(
+        *spec.FEED_COLUMNS, spec.START,
+        F.when(reopened, F.lit(None).cast(_NTZ)).otherwise(F.col(spec.END)).alias(spec.END), version(k))
+    bronze_path = bronze.write_versions(bronze_all, versions)
+
+    current = cleanse(final.withColumns({"_from": k_from, "_to": k_to}).where(F.col("_to") >= F.col("_from")))
+    current = current.select("id", *spec.SILVER_ATTRIBUTES, spec.START, "_from", "_to").distinct()
+    keyed = current.where(F.col("id").isNotNull()).withColumn("_k", F.explode(F.sequence("_from", "_to")))
+    clash = keyed.groupBy("id", "_k").count().where(F.col("count") > 1).limit(1).collect()
+    if clash:
+        raise ValueError(f"id {clash[0]['id']!r} has two different current versions at one run")
+    new_stamp = F.greatest(F.col(spec.START), t1)
+    src = keyed.select(
+        F.col("id").alias("_n_id"), F.col("_k").alias("_n_k"),
+        *[F.col(a).alias("_n_" + a) for a in spec.SILVER_ATTRIBUTES],
+        F.col(spec.START).alias("_n_start"), new_stamp.alias("_n_stamp"))
+    stored = base_silver.withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(n))))
+    joined = stored.join(src, (stored["id"] == src["_n_id"]) & (stored["_k"] == src["_n_k"]), "left")
+    stale = F.col("_n_id").isNotNull() & (F.col(spec.UPDATED) < F.col("_n_start"))
+    refreshed = joined.select(
+        "id", *[F.when(stale, F.col("_n_" + a)).otherwise(F.col(a)).alias(a) for a in spec.SILVER_ATTRIBUTES],
+        F.when(stale, F.col("_n_stamp")).otherwise(F.col(spec.UPDATED)).alias(spec.UPDATED), version(k))
+    stored_ids = base_silver.select(F.col("id").alias("_s_id")).where(F.col("_s_id").isNotNull()).distinct()
+    inserted = keyed.join(stored_ids, keyed["id"] == stored_ids["_s_id"], "left_anti").select(
+        "id", *spec.SILVER_ATTRIBUTES, new_stamp.alias(spec.UPDATED), version(k))
+    nulls = (current.where(F.col("id").isNull())
+             .withColumn("_k", F.explode(F.sequence("_from", F.lit(n))))
+             .withColumn("_j", F.explode(F.sequence("_from", "_k")))
+             .select("id", *spec.SILVER_ATTRIBUTES, F.element_at(stamps, F.col("_j")).alias(spec.UPDATED),
+                     version(k)))
+    silver_path = silver.write_versions(refreshed.unionByName(inserted).unionByName(nulls), versions)
+
+    silver_back = read_layer(spark, silver_path, silver._with_version())
+    checks = {r[VERSION]: r for r in silver_back.groupBy(VERSION).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(missing_any()).alias("invalid")).collect()}
+    passing = [v for v in versions if v in checks and checks[v]["invalid"] == 0 and checks[v]["rows"] > 0]
+    groups, gold_path = {}, None
+    if passing:
+        gold_path = gold.write_versions(
+            count_by(silver_back.where(F.col(VERSION).isin(passing)), [VERSION, *spec.LOCATION]), passing)
+        groups = {r[VERSION]: r["count"] for r in read_layer(spark, gold_path, gold._with_version())
+                  .groupBy(VERSION).count().collect()}
+    sizes = {r[VERSION]: r["count"] for r in read_layer(spark, bronze_path, bronze._with_version())
+             .groupBy(VERSION).count().collect()}
+    rows = []
+    for v, run in zip(versions, runs):
+        check = checks.get(v)
+        rows.append((v, int(run[RUN]), run[STAMP].isoformat(sep=" "), int(sizes.get(v, 0)),
+                     int(check["rows"]) if check else 0, int(check["invalid"]) if check else 0,
+                     v in groups, groups.get(v), bronze_path, silver_path,
+                     gold_path if v in groups else None))
+    record = spark.createDataFrame(
+        rows, f"{VERSION} int, {RUN} long, _s string, bronze_rows long, silver_rows long, invalid_rows long, "
+              "gold_written boolean, gold_groups long, bronze_path string, silver_path string, gold_path string")
+    log.commit(record.select(
+        VERSION, RUN, F.col("_s").cast(_NTZ).alias("loaded_at"), *RUN_RECORD_SCHEMA.fieldNames()[2:],
+        "bronze_path", "silver_path", "gold_path"))
 
 
 def current_gold(spark: SparkSession, root: str) -> DataFrame | None:
     """The gold table last written by ``refresh``, or None."""
-    written = [d for d in list_dirs(spark, f"{root}/gold") if is_table(spark, f"{root}/gold/{d}")]
-    if not written:
+    records = VersionedLayer(spark, f"{root}/runs", RUN_RECORD_SCHEMA).log()
+    if records is None:
+        return None
+    row = records.where(F.col("gold_written")).orderBy(F.col(VERSION).desc()).first()
+    if row is None:
         return None
-    return read_layer(spark, f"{root}/gold/{max(written)}", spec.GOLD_SCHEMA)
+    return VersionedLayer(spark, f"{root}/gold", spec.GOLD_SCHEMA).read_from(row["gold_path"], row[VERSION])

@@ -64,14 +64,14 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*[f.name for f in schema.fields])
 
 
-def _plain(spark: SparkSession, path: str) -> str:
+def plain_path(spark: SparkSession, path: str) -> str:
     """Scheme-free absolute path of a file or folder, for comparing locations."""
     fs, p = _fs_path(spark, path)
     return str(fs.makeQualified(p).toUri().getPath()).rstrip("/")
 
 
 def _reads(df: DataFrame) -> set[str]:
-    return {_plain(df.sparkSession, f) for f in df.inputFiles()}
+    return {plain_path(df.sparkSession, f) for f in df.inputFiles()}
 
 
 def write_layer(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> None:
@@ -82,7 +82,7 @@ def write_layer(df: DataFrame, path: str, partition_by: str | list[str] | None =
     data; AQE splits a hot value over several tasks."""
     spark = df.sparkSession
     target = path.rstrip("/")
-    plain = _plain(spark, target)
+    plain = plain_path(spark, target)
     for f in _reads(df):
         if f == plain or f.startswith(plain + "/"):
             raise ValueError(f"refusing to overwrite {path}: the plan reads it")

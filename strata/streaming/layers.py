@@ -32,8 +32,8 @@ def bronze_stream(spark: SparkSession, feed_stream: DataFrame, stored: DataFrame
         runs = pending_runs(batch, _applied(layer, before=epoch))
         if not runs:
             return
-        layer.write(scd2_replay(base, stage(batch, runs)), epoch)
-        _commit_runs(layer, epoch, runs)
+        path = layer.write(scd2_replay(base, stage(batch, runs)), epoch)
+        _commit_runs(layer, epoch, runs, path)
 
     return _start(feed_stream, apply, checkpoint, available_now)
 
@@ -53,13 +53,13 @@ def layers_stream(spark: SparkSession, feed_stream: DataFrame, stored_bronze: Da
         runs = pending_runs(batch, _applied(silver, before=epoch))
         if not runs:
             return
-        bronze.write(scd2_replay(base_bronze, stage(batch, runs)), epoch)
-        bronze_after = bronze.read(epoch)
+        bronze_path = bronze.write(scd2_replay(base_bronze, stage(batch, runs)), epoch)
+        bronze_after = bronze.read_from(bronze_path, epoch)
         stamps = [r[STAMP] for r in runs]
         check_run_sources(bronze_after, stamps[0])
-        silver.write(scd1_replay(base_silver, bronze_after, stamps, checked=True), epoch)
-        _commit_runs(bronze, epoch, runs)
-        _commit_runs(silver, epoch, runs)
+        silver_path = silver.write(scd1_replay(base_silver, bronze_after, stamps, checked=True), epoch)
+        _commit_runs(bronze, epoch, runs, bronze_path)
+        _commit_runs(silver, epoch, runs, silver_path)
 
     return _start(feed_stream, apply, checkpoint, available_now)
 
