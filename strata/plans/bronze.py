@@ -18,8 +18,9 @@ from strata.operators.runs import (
 from strata.operators.scd2 import (
     changed_flags, open_versions, run_changes, scd2_close, scd2_init, scd2_open, scd2_replay,
 )
+from strata.operators.scd2 import scd2_merge as merge
 from strata.plans.jobs import bronze_load, stage
-from strata.sources.layers import check_layer, new_scratch_path, write_layer
+from strata.sources.layers import check_layer, new_scratch_path, read_layer, write_layer
 from strata.sources.tables import read_table
 
 # Moment of the point-in-time view.
@@ -131,6 +132,22 @@ def scd2_insert_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scd2_open(_history(spark, tables_dir), rec, F.lit(rec.select(F.max(STAMP)).scalar()))
 
 
+def scd2_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history after one full merge of the first landing run,
+    closing changed versions and appending new ones with two joins on id."""
+    rec = _checked_first_run(spark, tables_dir)
+    stamp = rec.select(F.max(STAMP)).scalar()
+    return merge(_history(spark, tables_dir), rec, stamp)
+
+
+def layer_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history written as a bronze layer and scanned back by path
+    with the bronze schema, partition column included."""
+    path = new_scratch_path(spark, "bronze-scan")
+    write_layer(_history(spark, tables_dir), path, spec.PARTITION)
+    return read_layer(spark, path, spec.BRONZE_SCHEMA)
+
+
 def current_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open rows of the stored history."""
     return open_versions(_history(spark, tables_dir))

@@ -176,3 +176,17 @@ def test_refresh_diff_outcomes(spark, tiny):
     got = {r["outcome"]: r["rows"] for r in silver.refresh_diff(silver._silver(spark, tiny),
                                                                  silver.silver_current_upsert(spark, tiny)).collect()}
     assert got == counts
+
+
+def test_full_merge_equals_its_halves(spark, small):
+    closed = bronze.scd2_close_changed(spark, small)
+    added = bronze.scd2_insert_versions(spark, small)
+    merged = bronze.scd2_merge(spark, small)
+    assert sorted(map(repr, map(tuple, merged.collect()))) == sorted(
+        map(repr, map(tuple, closed.unionByName(added).collect())))
+
+
+def test_layer_scan_round_trips_history(spark, small):
+    stored = [r.asDict() for r in bronze._history(spark, small).collect()]
+    got = [r.asDict() for r in bronze.layer_scan(spark, small).collect()]
+    assert multiset(got, BRONZE_COLS) == multiset(stored, BRONZE_COLS)
