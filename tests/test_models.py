@@ -4,7 +4,6 @@ import math
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from sequential_model import (
     ATTRS, FEED, SILVER_ATTRS, bronze_step, cleanse, differs, multiset, run_records,
