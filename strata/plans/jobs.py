@@ -2,7 +2,9 @@
 daily refresh that chains them per feed run.
 
 Every step writes the versions of a layer it produces to a fresh folder,
-partitioned by country, each row carrying its ``version``:
+partitioned by country, as row states: each row carries the range of versions
+it belongs to, ``version_from`` to ``version_to``, so a row that several
+versions share is stored once:
 
     <root>/parts/<first>-<last>/country=.../part-*.parquet
 
@@ -11,8 +13,6 @@ of each version. A version becomes current only once committed, so a job
 stopped half-way leaves the previous version current, and running it again
 resumes with the first run not yet applied. A step never overwrites the
 folder it reads, and a replayed run is skipped, so replays change nothing.
-Writing many versions in one folder keeps the file count to one set per
-step instead of one per version.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,9 @@ RUN_RECORD_SCHEMA = T.StructType([
 ])
 
 
+FROM, TO = "version_from", "version_to"
+
+
 @dataclass
 class VersionedLayer:
     """A table kept as numbered versions under ``root``, made current by
@@ -55,8 +58,9 @@ class VersionedLayer:
     root: str
     schema: T.StructType
 
-    def _with_version(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField(VERSION, T.IntegerType())])
+    def with_range(self) -> T.StructType:
+        extra = [T.StructField(FROM, T.IntegerType()), T.StructField(TO, T.IntegerType())]
+        return T.StructType(list(self.schema.fields) + extra)
 
     def log(self, before: int | None = None) -> DataFrame | None:
         """Commit records, optionally only those of versions below ``before``."""
@@ -72,9 +76,13 @@ class VersionedLayer:
         n = records.agg(F.max(VERSION)).first()[0]
         return None if n is None else int(n)
 
+    def states(self, path: str) -> DataFrame:
+        """The row states stored in folder ``path``."""
+        return read_layer(self.spark, path, self.with_range())
+
     def read_from(self, path: str, n: int) -> DataFrame:
         """Version ``n`` stored in folder ``path``."""
-        rows = read_layer(self.spark, path, self._with_version()).where(F.col(VERSION) == n)
+        rows = self.states(path).where((F.col(FROM) <= n) & (F.col(TO) >= n))
         return rows.select(*self.schema.fieldNames())
 
     def path_of(self, n: int) -> str:
@@ -85,18 +93,20 @@ class VersionedLayer:
         return None if n is None else self.read_from(self.path_of(n), n)
 
     def write(self, df: DataFrame, n: int) -> str:
-        return self.write_versions(df.withColumn(VERSION, F.lit(n).cast("int")), [n])
-
-    def write_versions(self, df: DataFrame, versions: list[int]) -> str:
-        """Write the listed versions, carried in ``df.version``, to one folder
-        partitioned by country; returns the folder."""
-        path = f"{self.root}/parts/{versions[0]}-{versions[-1]}"
+        """Write ``df`` as version ``n`` alone."""
+        one = F.lit(n).cast("int")
+        return self.write_states(df.withColumns({FROM: one, TO: one}), n, n)
+
+    def write_states(self, df: DataFrame, first: int, last: int) -> str:
+        """Write row states of versions ``first``..``last`` (``df`` carries
+        version_from and version_to) to one folder partitioned by country."""
+        path = f"{self.root}/parts/{first}-{last}"
         target = plain_path(self.spark, path)
         for f in df.inputFiles():
             f = plain_path(self.spark, f)
             if f == target or f.startswith(target + "/"):
                 raise ValueError(f"refusing to overwrite {path}: the plan reads it")
-        (df.hint("rebalance", spec.PARTITION).sortWithinPartitions(spec.PARTITION, VERSION)
+        (df.hint("rebalance", spec.PARTITION).sortWithinPartitions(spec.PARTITION, FROM)
            .write.mode("overwrite").partitionBy(spec.PARTITION).parquet(path))
         return path
 
@@ -104,6 +114,27 @@ class VersionedLayer:
         records.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
 
+def per_version_counts(states: DataFrame, first: int, last: int, flag: Column | None = None) -> dict:
+    """Rows of every version ``first``..``last`` of a table stored as row
+    states, and how many of them satisfy ``flag``. Each state adds one at its
+    first version and removes one after its last, so only these events are
+    aggregated, never the versions themselves."""
+    flag = F.lit(False) if flag is None else flag
+    f = F.coalesce(flag, F.lit(False)).cast("long")
+    events = states.select(F.col(FROM).alias("_v"), F.lit(1).alias("_d"), f.alias("_f")).unionByName(
+        states.select((F.col(TO) + 1).alias("_v"), F.lit(-1).alias("_d"), (-f).alias("_f")))
+    deltas = {r["_v"]: (r["n"], r["m"]) for r in events.groupBy("_v").agg(
+        F.sum("_d").alias("n"), F.sum("_f").alias("m")).collect()}
+    out, rows, flagged = {}, 0, 0
+    for v in sorted(k for k in deltas if k < first):
+        rows, flagged = rows + deltas[v][0], flagged + deltas[v][1]
+    for v in range(first, last + 1):
+        d = deltas.get(v, (0, 0))
+        rows, flagged = rows + d[0], flagged + d[1]
+        out[v] = (int(rows), int(flagged))
+    return out
+
+
 def _applied(layer: VersionedLayer, before: int | None = None) -> tuple:
     """(stamp, run_id) of the last run a layer has applied, or None."""
     c = layer.log(before)
@@ -264,7 +295,7 @@ def _apply_runs(spark: SparkSession, root: str, runs: list, staged: DataFrame, l
     gold = VersionedLayer(spark, f"{root}/gold", spec.GOLD_SCHEMA)
     n = len(runs)
     first = 0 if last is None else last + 1
-    versions = list(range(first, first + n))
+    final_version = first + n - 1
     if last is None:
         base_bronze, base_silver = stored_bronze, stored_silver
     else:
@@ -274,72 +305,103 @@ def _apply_runs(spark: SparkSession, root: str, runs: list, staged: DataFrame, l
     final = materialize(scd2_replay(base_bronze, staged, provenance=True), "history")
     stamps = F.array(*[ts_lit(r[STAMP]) for r in runs])
     t1 = ts_lit(runs[0][STAMP])
-    k = F.col("_k")
 
-    def version(col: Column) -> Column:
-        return (col - 1 + F.lit(first)).cast("int").alias(VERSION)
+    def v(k: Column) -> Column:
+        """Version number of run index ``k`` (1 = first pending run)."""
+        return (k - 1 + F.lit(first)).cast("int")
 
-    # Run index of a row's first version and of the last version it is open in.
+    # Run index of a row's first version, and of the run that closed it.
     k_from = F.when(F.col("_run_start"), F.array_position(stamps, F.col(spec.START))).otherwise(1).cast("int")
-    k_to = (F.when(F.col(spec.END).isNull(), F.lit(n))
-            .when(F.col("_run_end"), F.array_position(stamps, F.col(spec.END)) - 1)
-            .otherwise(0).cast("int"))
-
-    reopened = F.col("_run_end") & F.col(spec.END).isNotNull() & (F.col(spec.END) > F.element_at(stamps, k))
-    bronze_all = final.withColumn("_k", F.explode(F.sequence(k_from, F.lit(n)))).select(
-        *spec.FEED_COLUMNS, spec.START,
-        F.when(reopened, F.lit(None).cast(_NTZ)).otherwise(F.col(spec.END)).alias(spec.END), version(k))
-    bronze_path = bronze.write_versions(bronze_all, versions)
-
-    current = cleanse(final.withColumns({"_from": k_from, "_to": k_to}).where(F.col("_to") >= F.col("_from")))
-    current = current.select("id", *spec.SILVER_ATTRIBUTES, spec.START, "_from", "_to").distinct()
-    keyed = current.where(F.col("id").isNotNull()).withColumn("_k", F.explode(F.sequence("_from", "_to")))
-    clash = keyed.groupBy("id", "_k").count().where(F.col("count") > 1).limit(1).collect()
+    closed = F.col("_run_end") & F.col(spec.END).isNotNull()
+    k_close = F.when(closed, F.array_position(stamps, F.col(spec.END))).cast("int")
+    rows = final.withColumns({"_a": k_from, "_c": k_close})
+
+    # Bronze: a row closed by a run is open in the versions before that run.
+    end_null = F.lit(None).cast(_NTZ)
+    bronze_states = (
+        rows.where(F.col("_c").isNull())
+        .select(*spec.FEED_COLUMNS, spec.START, spec.END, v(F.col("_a")).alias(FROM), F.lit(final_version).alias(TO))
+        .unionByName(rows.where(F.col("_c").isNotNull() & (F.col("_c") > F.col("_a"))).select(
+            *spec.FEED_COLUMNS, spec.START, end_null.alias(spec.END), v(F.col("_a")).alias(FROM),
+            v(F.col("_c") - 1).alias(TO)))
+        .unionByName(rows.where(F.col("_c").isNotNull()).select(
+            *spec.FEED_COLUMNS, spec.START, spec.END, v(F.col("_c")).alias(FROM), F.lit(final_version).alias(TO)))
+    )
+    bronze_path = bronze.write_states(bronze_states, first, final_version)
+
+    # Current versions of every id: run range [_a, _b] in which each is open.
+    k_to = (F.when(F.col(spec.END).isNull(), F.lit(n)).when(closed, F.col("_c") - 1).otherwise(0)).cast("int")
+    current = cleanse(rows.withColumn("_b", k_to).where(F.col("_b") >= F.col("_a"))).select(
+        "id", *spec.SILVER_ATTRIBUTES, spec.START, "_a", "_b").distinct()
+    keyed = current.where(F.col("id").isNotNull())
+    earlier = Window.partitionBy("id").orderBy("_a", "_b").rowsBetween(Window.unboundedPreceding, -1)
+    clash = keyed.withColumn("_reach", F.max("_b").over(earlier)).where(
+        F.col("_reach") >= F.col("_a")).limit(1).collect()
     if clash:
         raise ValueError(f"id {clash[0]['id']!r} has two different current versions at one run")
     new_stamp = F.greatest(F.col(spec.START), t1)
+
+    # Silver: stored rows keep their values until their id's first version
+    # newer than their stamp, then follow every later version of the id.
     src = keyed.select(
-        F.col("id").alias("_n_id"), F.col("_k").alias("_n_k"),
-        *[F.col(a).alias("_n_" + a) for a in spec.SILVER_ATTRIBUTES],
-        F.col(spec.START).alias("_n_start"), new_stamp.alias("_n_stamp"))
-    stored = base_silver.withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(n))))
-    joined = stored.join(src, (stored["id"] == src["_n_id"]) & (stored["_k"] == src["_n_k"]), "left")
-    stale = F.col("_n_id").isNotNull() & (F.col(spec.UPDATED) < F.col("_n_start"))
-    refreshed = joined.select(
-        "id", *[F.when(stale, F.col("_n_" + a)).otherwise(F.col(a)).alias(a) for a in spec.SILVER_ATTRIBUTES],
-        F.when(stale, F.col("_n_stamp")).otherwise(F.col(spec.UPDATED)).alias(spec.UPDATED), version(k))
+        F.col("id").alias("_n_id"), *[F.col(a).alias("_n_" + a) for a in spec.SILVER_ATTRIBUTES],
+        F.col(spec.START).alias("_n_start"), new_stamp.alias("_n_stamp"), "_a", "_b")
+    stale = base_silver.join(src, base_silver["id"] == src["_n_id"]).where(
+        F.col(spec.UPDATED).isNotNull() & (F.col("_n_start") > F.col(spec.UPDATED)))
+    refreshed = stale.select(
+        "id", *[F.col("_n_" + a).alias(a) for a in spec.SILVER_ATTRIBUTES], F.col("_n_stamp").alias(spec.UPDATED),
+        v(F.col("_a")).alias(FROM), v(F.col("_b")).alias(TO))
+    first_refresh = stale.groupBy(F.col("id").alias("_r_id"), F.col(spec.UPDATED).alias("_r_u")).agg(
+        F.min("_a").alias("_k1"))
+    kept = base_silver.join(
+        first_refresh,
+        (base_silver["id"] == first_refresh["_r_id"]) & (base_silver[spec.UPDATED] == first_refresh["_r_u"]),
+        "left",
+    ).withColumn("_upto", F.coalesce(F.col("_k1"), F.lit(n + 1)) - 1).where(F.col("_upto") >= 1).select(
+        *spec.SILVER_COLUMNS, F.lit(first).alias(FROM), v(F.col("_upto")).alias(TO))
     stored_ids = base_silver.select(F.col("id").alias("_s_id")).where(F.col("_s_id").isNotNull()).distinct()
     inserted = keyed.join(stored_ids, keyed["id"] == stored_ids["_s_id"], "left_anti").select(
-        "id", *spec.SILVER_ATTRIBUTES, new_stamp.alias(spec.UPDATED), version(k))
-    nulls = (current.where(F.col("id").isNull())
-             .withColumn("_k", F.explode(F.sequence("_from", F.lit(n))))
-             .withColumn("_j", F.explode(F.sequence("_from", "_k")))
-             .select("id", *spec.SILVER_ATTRIBUTES, F.element_at(stamps, F.col("_j")).alias(spec.UPDATED),
-                     version(k)))
-    silver_path = silver.write_versions(refreshed.unionByName(inserted).unionByName(nulls), versions)
-
-    silver_back = read_layer(spark, silver_path, silver._with_version())
-    checks = {r[VERSION]: r for r in silver_back.groupBy(VERSION).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(missing_any()).alias("invalid")).collect()}
-    passing = [v for v in versions if v in checks and checks[v]["invalid"] == 0 and checks[v]["rows"] > 0]
+        "id", *spec.SILVER_ATTRIBUTES, new_stamp.alias(spec.UPDATED), v(F.col("_a")).alias(FROM),
+        v(F.col("_b")).alias(TO))
+    # A null id never matches, so each run from the one that opened it adds a copy.
+    nulls = current.where(F.col("id").isNull()).withColumn(
+        "_j", F.explode(F.sequence("_a", F.lit(n)))).select(
+        "id", *spec.SILVER_ATTRIBUTES, F.element_at(stamps, F.col("_j")).alias(spec.UPDATED),
+        v(F.col("_j")).alias(FROM), F.lit(final_version).alias(TO))
+    silver_path = silver.write_states(
+        kept.unionByName(refreshed).unionByName(inserted).unionByName(nulls), first, final_version)
+
+    # Check every silver version as read back; gold only for those that pass.
+    silver_back = silver.states(silver_path)
+    checks = per_version_counts(silver_back, first, final_version, missing_any())
+    passing = [k for k, (total, bad) in checks.items() if bad == 0 and total > 0]
     groups, gold_path = {}, None
     if passing:
-        gold_path = gold.write_versions(
-            count_by(silver_back.where(F.col(VERSION).isin(passing)), [VERSION, *spec.LOCATION]), passing)
-        groups = {r[VERSION]: r["count"] for r in read_layer(spark, gold_path, gold._with_version())
-                  .groupBy(VERSION).count().collect()}
-    sizes = {r[VERSION]: r["count"] for r in read_layer(spark, bronze_path, bronze._with_version())
-             .groupBy(VERSION).count().collect()}
-    rows = []
-    for v, run in zip(versions, runs):
-        check = checks.get(v)
-        rows.append((v, int(run[RUN]), run[STAMP].isoformat(sep=" "), int(sizes.get(v, 0)),
-                     int(check["rows"]) if check else 0, int(check["invalid"]) if check else 0,
-                     v in groups, groups.get(v), bronze_path, silver_path,
-                     gold_path if v in groups else None))
+        ev = silver_back.select(*spec.LOCATION, F.col(FROM).alias("_v"), F.lit(1).alias("_d")).unionByName(
+            silver_back.select(*spec.LOCATION, (F.col(TO) + 1).alias("_v"), F.lit(-1).alias("_d")))
+        steps = ev.groupBy(*spec.LOCATION, "_v").agg(F.sum("_d").alias("_d"))
+        along = Window.partitionBy(*spec.LOCATION).orderBy("_v")
+        held = steps.withColumn("_n", F.sum("_d").over(along.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+            "_next", F.lead("_v").over(along)).where(F.col("_n") > 0)
+        ok = F.array(*[F.lit(p) for p in passing])
+        each = F.filter(F.sequence("_v", F.coalesce(F.col("_next"), F.lit(final_version + 1)) - 1),
+                        lambda x: F.array_contains(ok, x))
+        gold_rows = held.select(*spec.LOCATION, F.col("_n").cast("long").alias("count"),
+                                F.explode(each).alias("_g")).select(
+            *spec.LOCATION, "count", F.col("_g").alias(FROM), F.col("_g").alias(TO))
+        gold_path = gold.write_states(gold_rows, first, final_version)
+        groups = {k: c for k, (c, _) in per_version_counts(
+            gold.states(gold_path), first, final_version).items() if k in passing}
+    sizes = per_version_counts(bronze.states(bronze_path), first, final_version)
+    records = []
+    for k, run in zip(range(first, final_version + 1), runs):
+        total, bad = checks[k]
+        records.append((k, int(run[RUN]), run[STAMP].isoformat(sep=" "), sizes[k][0], total, bad,
+                        k in groups, groups.get(k), bronze_path, silver_path,
+                        gold_path if k in groups else None))
     record = spark.createDataFrame(
-        rows, f"{VERSION} int, {RUN} long, _s string, bronze_rows long, silver_rows long, invalid_rows long, "
-              "gold_written boolean, gold_groups long, bronze_path string, silver_path string, gold_path string")
+        records, f"{VERSION} int, {RUN} long, _s string, bronze_rows long, silver_rows long, invalid_rows long, "
+                 "gold_written boolean, gold_groups long, bronze_path string, silver_path string, gold_path string")
     log.commit(record.select(
         VERSION, RUN, F.col("_s").cast(_NTZ).alias("loaded_at"), *RUN_RECORD_SCHEMA.fieldNames()[2:],
         "bronze_path", "silver_path", "gold_path"))
