@@ -3,8 +3,9 @@
 Any DataFrame with the run-log columns works, including one read over JDBC
 from the orchestrator's database. Per-pipeline figures use hash aggregation
 with partial aggregation, so a pipeline holding a large share of the runs
-does not pile up in one task; only the order-dependent figures (streaks,
-concurrency) need the runs of one pipeline in sequence.
+does not pile up in one task; the order-dependent figures (streaks,
+concurrency) order runs only within (pipeline, day) buckets and join the
+buckets through small per-pipeline summaries.
 """
 
 from __future__ import annotations
@@ -108,20 +109,49 @@ def daily_success_rate(runs: DataFrame) -> DataFrame:
 def failure_streaks(runs: DataFrame) -> DataFrame:
     """Longest run of consecutive failures per pipeline, ordered by
     (execution_date, id), with the first and last date of the earliest
-    longest streak. Any other state, null included, ends a streak."""
-    ordered = Window.partitionBy(_DAG).orderBy(_EXEC, _ID)
+    longest streak. Any other state, null included, ends a streak.
+
+    Runs are ordered within (pipeline, day) buckets only, so a pipeline
+    with a large share of the log is spread over many tasks. Streaks inside
+    a bucket are found directly; a streak crossing buckets is the failing
+    tail of one bucket, the all-failed buckets after it and the failing head
+    of the next, joined by a window over each pipeline's buckets."""
     failed = F.coalesce(F.col(_STATE) == "failed", F.lit(False))
+    pos = F.struct(F.col(_EXEC).alias("t"), F.col(_ID).alias("i"))
+    day = F.to_date(F.col(_EXEC))
+    in_day = Window.partitionBy(_DAG, "_day").orderBy(_EXEC, _ID)
     marked = runs.where(F.col(_EXEC).isNotNull()).select(
-        _DAG, _EXEC, failed.alias("_failed"),
-        F.sum(F.when(failed, 0).otherwise(1)).over(ordered).alias("_streak"),
-    )
-    streaks = marked.where("_failed").groupBy(_DAG, "_streak").agg(
-        F.count(F.lit(1)).alias("_len"), F.min(_EXEC).alias("_from"), F.max(_EXEC).alias("_to"))
+        _DAG, _EXEC, _ID, day.alias("_day"), failed.alias("_f"), pos.alias("_pos"),
+    ).withColumn("_brk", F.sum(F.when(F.col("_f"), 0).otherwise(1)).over(
+        in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    buckets = marked.groupBy(_DAG, "_day").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("_brk").alias("_last_brk"),
+        F.max(F.struct("_pos", "_f")).alias("_tail"))
+    islands = marked.where("_f").groupBy(_DAG, "_day", "_brk").agg(
+        F.count(F.lit(1)).alias("_len"), F.min("_pos").alias("_from"), F.max("_pos").alias("_to"))
+    j = islands.join(buckets, [_DAG, "_day"])
+    all_failed = F.col("_last_brk") == 0
+    head = (F.col("_brk") == 0) & ~all_failed
+    tail = (F.col("_brk") == F.col("_last_brk")) & F.col("_tail._f") & ~all_failed
+    # For each bucket, the last earlier bucket that is not all failures.
+    order = Window.partitionBy(_DAG).orderBy("_day")
+    seq = buckets.select(
+        _DAG, "_day",
+        F.coalesce(F.max(F.when(F.col("_last_brk") > 0, F.col("_day"))).over(
+            order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(None).cast("date")).alias("_prev"))
+    parts = j.join(seq, [_DAG, "_day"])
+    chain = (F.when(tail, F.col("_day"))
+             .when(head | all_failed, F.coalesce(F.col("_prev"), F.lit("0001-01-01").cast("date"))))
+    inside = parts.where(~head & ~tail & ~all_failed).select(_DAG, "_len", "_from", "_to")
+    joined = parts.where(head | tail | all_failed).groupBy(_DAG, chain.alias("_chain")).agg(
+        F.sum("_len").alias("_len"), F.min("_from").alias("_from"), F.max("_to").alias("_to")).drop("_chain")
+    streaks = inside.unionByName(joined)
     best = streaks.groupBy(_DAG).agg(
-        F.max(F.struct(F.col("_len"), (-F.col("_streak")).alias("_neg"), "_from", "_to")).alias("_b"))
+        F.max(F.struct(F.col("_len"), (-epoch_micros(F.col("_from.t"))).alias("_t"),
+                       (-F.col("_from.i")).alias("_i"), "_from", "_to")).alias("_b"))
     return best.select(
-        _DAG, F.col("_b._len").alias("longest_streak"),
-        F.col("_b._from").alias("streak_start"), F.col("_b._to").alias("streak_end"))
+        _DAG, F.col("_b._len").cast("long").alias("longest_streak"),
+        F.col("_b._from.t").alias("streak_start"), F.col("_b._to.t").alias("streak_end"))
 
 
 def failing_now(runs: DataFrame, dags: DataFrame) -> DataFrame:
@@ -155,7 +185,11 @@ def late_runs(runs: DataFrame, days: int = 2) -> DataFrame:
 
 def concurrency_peak(runs: DataFrame) -> DataFrame:
     """Most runs of a pipeline occupying one instant ([start, end)) and the
-    earliest instant reaching it. Ends sort before starts at equal times."""
+    earliest instant reaching it. Ends sort before starts at equal times.
+
+    The running count is a prefix sum of +1/-1 events. It is computed per
+    (pipeline, day) and offset by the net change of the pipeline's earlier
+    days, so no task holds more than one day of one pipeline's events."""
     done = runs.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
     events = done.select(
         _DAG, F.explode(F.array(
@@ -163,9 +197,13 @@ def concurrency_peak(runs: DataFrame) -> DataFrame:
             F.struct(F.col("end_date").alias("t"), F.lit(-1).alias("d")),
         )).alias("e")
     ).select(_DAG, "e.t", "e.d")
-    step = events.groupBy(_DAG, "t").agg(F.sum("d").alias("d"))
-    running = Window.partitionBy(_DAG).orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    level = step.withColumn("level", F.sum("d").over(running))
+    step = events.groupBy(_DAG, "t").agg(F.sum("d").alias("d")).withColumn("_day", F.to_date("t"))
+    days = step.groupBy(_DAG, "_day").agg(F.sum("d").alias("_net"))
+    before = Window.partitionBy(_DAG).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select(_DAG, "_day", F.coalesce(F.sum("_net").over(before), F.lit(0)).alias("_base"))
+    in_day = Window.partitionBy(_DAG, "_day").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    level = step.join(offsets, [_DAG, "_day"]).withColumn(
+        "level", F.col("_base") + F.sum("d").over(in_day))
     best = level.groupBy(_DAG).agg(
         F.max(F.struct("level", (-epoch_micros(F.col("t"))).alias("_neg"), "t")).alias("_b"))
     return best.select(_DAG, F.col("_b.level").cast("long").alias("peak"), F.col("_b.t").alias("peak_at"))

@@ -189,3 +189,40 @@ def test_layer_scan_round_trips_history(spark, small):
     stored = [r.asDict() for r in bronze._history(spark, small).collect()]
     got = [r.asDict() for r in bronze.layer_scan(spark, small).collect()]
     assert multiset(got, BRONZE_COLS) == multiset(stored, BRONZE_COLS)
+
+
+def _runlog(spark, rows):
+    schema = ("id long, dag_id string, run_id string, run_type string, execution_date timestamp_ntz, "
+              "state string, external_trigger boolean, queued_at timestamp_ntz, start_date timestamp_ntz, "
+              "end_date timestamp_ntz, conf string")
+    return spark.createDataFrame(
+        [(i, d, f"r{i}", "scheduled", t, st, False, None, s, e, None) for i, d, t, st, s, e in rows], schema)
+
+
+def test_streaks_and_concurrency_across_days(spark):
+    import datetime as dt
+    from strata.operators.monitoring import concurrency_peak, failure_streaks
+
+    def at(day, hour):
+        return dt.datetime(2026, 6, day, hour)
+
+    states = [(1, 1, "success"), (1, 5, "failed"), (1, 9, "failed"), (2, 3, "failed"), (2, 4, "failed"),
+              (3, 1, "failed"), (3, 2, None), (3, 7, "failed"), (4, 2, "failed"), (4, 3, "failed"),
+              (4, 4, "failed"), (5, 1, "running"), (5, 2, "failed"), (5, 3, "failed"), (5, 4, "failed"),
+              (5, 5, "failed"), (5, 6, "failed")]
+    rows = [(i, "d", at(day, h), st, at(day, h), at(day, h) + dt.timedelta(hours=30))
+            for i, (day, h, st) in enumerate(states)]
+    rows += [(100, "e", at(9, 0), "failed", None, None), (101, "e", at(9, 0), "failed", None, None)]
+    got = {r["dag_id"]: (r["longest_streak"], r["streak_start"], r["streak_end"])
+           for r in failure_streaks(_runlog(spark, rows)).collect()}
+    # days 1-3 give 5 in a row from day 1 05:00; day 3 07:00 to day 4 gives 4; day 5 gives 5 (a tie, later)
+    assert got["d"] == (5, at(1, 5), at(3, 1))
+    assert got["e"] == (2, at(9, 0), at(9, 0))
+    peak = {r["dag_id"]: (r["peak"], r["peak_at"]) for r in concurrency_peak(_runlog(spark, rows)).collect()}
+    # every run lasts 30 hours, so runs of consecutive days overlap
+    occupied = []
+    for _, d, _, _, s, e in rows:
+        if d == "d":
+            occupied.append((s, e))
+    best = max(((sum(1 for a, b in occupied if a <= s < b), -s.timestamp(), s) for s, _ in occupied))
+    assert peak["d"] == (best[0], best[2])
