@@ -43,29 +43,34 @@ def _model(tables_dir):
     return history, silver_rows, per_run
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def model(tiny):
-    return _model(tiny)
+def model(tables):
+    return _model(tables)
 
 
-def test_bronze_history_load_matches_run_by_run(spark, tiny, model):
-    got = [r.asDict() for r in bronze.bronze_history_load(spark, tiny).collect()]
+def test_bronze_history_load_matches_run_by_run(spark, tables, model):
+    got = [r.asDict() for r in bronze.bronze_history_load(spark, tables).collect()]
     assert multiset(got, BRONZE_COLS) == multiset(model[0], BRONZE_COLS)
 
 
-def test_silver_current_upsert_matches_run_by_run(spark, tiny, model):
-    got = [r.asDict() for r in silver.silver_current_upsert(spark, tiny).collect()]
+def test_silver_current_upsert_matches_run_by_run(spark, tables, model):
+    got = [r.asDict() for r in silver.silver_current_upsert(spark, tables).collect()]
     assert multiset(got, SILVER_COLS) == multiset(model[1], SILVER_COLS)
 
 
-def test_daily_refresh_records_every_run(spark, tiny, model):
-    got = sorted(tuple(r) for r in refresh.medallion_daily_refresh(spark, tiny).collect())
+def test_daily_refresh_records_every_run(spark, tables, model):
+    got = sorted(tuple(r) for r in refresh.medallion_daily_refresh(spark, tables).collect())
     assert got == sorted(model[2])
 
 
-def test_daily_change_summary_matches_model(spark, tiny):
-    feed = _rows(tiny, "feed_records")
-    history = [dict(r) for r in _rows(tiny, "brewery_history")]
+def test_daily_change_summary_matches_model(spark, tables):
+    feed = _rows(tables, "feed_records")
+    history = [dict(r) for r in _rows(tables, "brewery_history")]
     expected = []
     for run_id, stamp in _runs(feed):
         recs = run_records([r for r in feed if r["run_id"] == run_id])
@@ -93,7 +98,7 @@ def test_daily_change_summary_matches_model(spark, tiny):
         expected.append((run_id, stamp, counts["new"], counts["changed"], counts["reopened"],
                          counts["unchanged"], absent, nulls))
         history = bronze_step(history, recs, stamp)
-    got = sorted(tuple(r) for r in bronze.daily_change_summary(spark, tiny).collect())
+    got = sorted(tuple(r) for r in bronze.daily_change_summary(spark, tables).collect())
     assert got == sorted(expected)
 
 
