@@ -112,3 +112,37 @@ def test_conflicting_records_fail_the_load(spark, data_root):
 
 def test_attribute_list_is_the_feed_minus_key():
     assert ATTRS == FEED[1:] and len(ATTRS) == 15
+
+
+def test_daily_refresh_writes_gold_when_silver_passes(spark, tiny, tmp_path):
+    """Input built for the test from the small tables: rows missing a required
+    field are left out everywhere, so every silver version passes its check."""
+    import pyarrow as pa
+
+    def keep(r):
+        return all(r[c] is not None for c in REQUIRED)
+
+    folder = tmp_path / "clean"
+    folder.mkdir()
+    for name in ("feed_records", "brewery_history", "brewery_current"):
+        table = pq.read_table(os.path.join(tiny, f"{name}.parquet"))
+        rows = [r for r in table.to_pylist() if keep(r)]
+        pq.write_table(pa.Table.from_pylist(rows, schema=table.schema), str(folder / f"{name}.parquet"))
+    history, silver_rows, per_run = _model(str(folder))
+    assert all(written for *_, written, _ in per_run)
+    got = sorted(tuple(r) for r in refresh.medallion_daily_refresh(spark, str(folder)).collect())
+    assert got == sorted(per_run)
+    from strata.plans.jobs import current_gold, refresh as refresh_job
+    from strata.sources.layers import new_scratch_path
+    from strata.sources.tables import read_table
+    from strata import spec
+    root = new_scratch_path(spark, "refresh")
+    refresh_job(spark, read_table(spark, str(folder), "feed_records"),
+                read_table(spark, str(folder), "brewery_history").select(*spec.BRONZE_SCHEMA.fieldNames()),
+                read_table(spark, str(folder), "brewery_current").select(*spec.SILVER_COLUMNS), root)
+    want = {}
+    for r in silver_rows:
+        k = tuple(r[c] for c in ["country", "state", "city", "brewery_type"])
+        want[k] = want.get(k, 0) + 1
+    gold = {tuple(r[:4]): r[4] for r in current_gold(spark, root).collect()}
+    assert gold == want
