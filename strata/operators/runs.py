@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import spec
+from strata.functions.stamps import ts_lit
 
 RUN, STAMP, SEQ = "run_id", "stamp", "run_seq"
 
@@ -32,8 +33,21 @@ def pick_run(feed: DataFrame, last: bool = False) -> DataFrame:
 
 
 def run_rows(feed: DataFrame, run: DataFrame) -> DataFrame:
-    """Rows of the chosen run as delivered (repeats kept), with its stamp."""
-    return feed.drop("loaded_at").join(F.broadcast(run.select(RUN, STAMP)), RUN)
+    """Rows of the chosen run as delivered (repeats kept), with its stamp.
+
+    The run (one row) is fetched first and applied as a literal filter, so a
+    feed stored partitioned by run reads only that run's files."""
+    chosen = run.select(RUN, STAMP).first()
+    if chosen is None:
+        return feed.drop("loaded_at").withColumn(STAMP, F.col("loaded_at")).limit(0)
+    return of_runs(feed, [chosen[RUN]]).drop("loaded_at").withColumn(
+        STAMP, ts_lit(chosen[STAMP]))
+
+
+def of_runs(feed: DataFrame, run_ids: list) -> DataFrame:
+    """Feed rows of the listed runs (a short list: one entry per run), as a
+    literal filter that prunes a feed stored partitioned by run."""
+    return feed.where(F.col(RUN).isin([int(r) for r in run_ids]))
 
 
 def distinct_records(feed_rows: DataFrame, keep=(RUN, STAMP)) -> DataFrame:

@@ -30,7 +30,7 @@ from strata.functions.stamps import ts_lit
 from strata.operators.aggregate import count_by
 from strata.operators.quality import check_non_empty, missing_any, require
 from strata.operators.runs import (
-    RUN, SEQ, STAMP, conflicting_keys, landing_runs, require_unique_keys, staged_records,
+    RUN, SEQ, STAMP, conflicting_keys, landing_runs, of_runs, require_unique_keys, staged_records,
 )
 from strata.operators.scd1 import check_run_sources, scd1_replay
 from strata.operators.scd2 import scd2_replay
@@ -168,7 +168,7 @@ def stage(feed: DataFrame, runs: list) -> DataFrame:
     The run list has one row per run, so broadcasting it is safe."""
     spark = feed.sparkSession
     chosen = F.broadcast(runs_frame(spark, runs))
-    staged = materialize(staged_records(feed.join(chosen.select(RUN), RUN, "left_semi"), chosen), "staged")
+    staged = materialize(staged_records(of_runs(feed, [r[RUN] for r in runs]), chosen), "staged")
     require_unique_keys(staged)
     return staged
 
@@ -274,7 +274,7 @@ def refresh(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
     if runs:
         chosen = F.broadcast(runs_frame(spark, runs))
         staged = materialize(
-            staged_records(feed.join(chosen.select(RUN), RUN, "left_semi"), chosen), "staged")
+            staged_records(of_runs(feed, [r[RUN] for r in runs]), chosen), "staged")
         bad = first_conflict(staged)
         usable = runs if bad is None else runs[: bad - 1]
         if usable:
