@@ -91,3 +91,18 @@ def change_counts(history: DataFrame) -> DataFrame:
     return change_log(history).groupBy(
         F.to_date("changed_at").alias("day"), "attribute"
     ).agg(F.count(F.lit(1)).alias("changes"))
+
+
+def version_durations(history: DataFrame) -> DataFrame:
+    """Per non-null id: versions (rows), closed versions with a positive
+    interval, their mean and longest duration in hours, and the start of the
+    newest open version (null when none is open)."""
+    hours = F.timestamp_diff("MICROSECOND", F.col(START), F.col(END)).cast("double") / 3.6e9
+    closed = F.col(END).isNotNull() & (F.col(END) > F.col(START))
+    return history.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_if(closed).cast("long").alias("closed_versions"),
+        F.avg(F.when(closed, hours)).alias("mean_hours"),
+        F.max(F.when(closed, hours)).alias("max_hours"),
+        F.max(F.when(F.col(END).isNull(), F.col(START))).alias("open_since"),
+    )

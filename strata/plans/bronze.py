@@ -81,6 +81,16 @@ SELECT id, changed_at, attribute, old_value, new_value FROM x
 WHERE old_value IS DISTINCT FROM new_value
 """
 
+VERSION_DURATIONS_SQL = """
+SELECT id, count(*)::BIGINT AS versions,
+       count(*) FILTER (WHERE end_timestamp > start_timestamp)::BIGINT AS closed_versions,
+       avg(epoch_us(end_timestamp) - epoch_us(start_timestamp)) FILTER (WHERE end_timestamp > start_timestamp) / 3.6e9
+         AS mean_hours,
+       max(epoch_us(end_timestamp) - epoch_us(start_timestamp)) FILTER (WHERE end_timestamp > start_timestamp) / 3.6e9
+         AS max_hours,
+       max(start_timestamp) FILTER (WHERE end_timestamp IS NULL) AS open_since
+FROM brewery_history WHERE id IS NOT NULL GROUP BY id
+"""
 ATTRIBUTE_CHANGE_COUNTS_SQL = f"""
 SELECT CAST(changed_at AS DATE) AS day, attribute, count(*)::BIGINT AS changes
 FROM ({ATTRIBUTE_CHANGE_LOG_SQL}) GROUP BY ALL
@@ -178,6 +188,11 @@ def bronze_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.integrity_issues(_history(spark, tables_dir))
 
 
+def version_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each brewery's stored versions stayed current."""
+    return hist.version_durations(_history(spark, tables_dir))
+
+
 def bronze_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landing run applied in order to the stored history; bronze is
     written partitioned by country to a fresh folder."""
