@@ -155,6 +155,17 @@ def pending_runs(feed: DataFrame, after: tuple | None) -> list:
     return sorted(runs.collect(), key=lambda r: r[SEQ])
 
 
+# Largest run catalogue broadcast to every task (one row of three small
+# fields per run); longer lists are joined without the hint.
+BROADCAST_RUNS = 100_000
+
+
+def runs_side(spark: SparkSession, runs: list) -> DataFrame:
+    """The chosen runs for a join: broadcast when the list is short enough."""
+    df = runs_frame(spark, runs)
+    return F.broadcast(df) if len(runs) <= BROADCAST_RUNS else df
+
+
 def runs_frame(spark: SparkSession, runs: list) -> DataFrame:
     """The chosen runs as a DataFrame with run_seq renumbered 1..n."""
     rows = [(int(r[RUN]), r[STAMP].isoformat(sep=" "), i + 1) for i, r in enumerate(runs)]
@@ -167,7 +178,7 @@ def stage(feed: DataFrame, runs: list) -> DataFrame:
     written once to the scratch folder, since the merge reads them twice.
     The run list has one row per run, so broadcasting it is safe."""
     spark = feed.sparkSession
-    chosen = F.broadcast(runs_frame(spark, runs))
+    chosen = runs_side(spark, runs)
     staged = materialize(staged_records(of_runs(feed, [r[RUN] for r in runs]), chosen), "staged")
     require_unique_keys(staged)
     return staged
@@ -272,7 +283,7 @@ def refresh(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
     runs = pending_runs(feed, _applied(log))
     bad = None
     if runs:
-        chosen = F.broadcast(runs_frame(spark, runs))
+        chosen = runs_side(spark, runs)
         staged = materialize(
             staged_records(of_runs(feed, [r[RUN] for r in runs]), chosen), "staged")
         bad = first_conflict(staged)
