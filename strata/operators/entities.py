@@ -2,6 +2,7 @@
 
 Shared-value links are expressed as stars: every id of a group points to the
 group's smallest id, so a value shared by n ids costs n edges, never n^2.
+Proximity links use the same idea on small cubes of the sphere.
 Groups are the connected components of the link graph, found by iterated
 minimum-label propagation with pointer jumping; each round's labels are
 checkpointed to the session's checkpoint folder, which keeps the plan short
@@ -10,12 +11,13 @@ and lets a lost executor recompute only the last round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.geo import in_range
+from strata.functions.geo import haversine_m, in_range, unit_vector
 from strata.functions.text import digit_count, name_key, website_host
-from strata.operators.geo import pairs_within
 from strata.sources.layers import scratch_dir
 
 
@@ -64,6 +66,60 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
+def proximity_edges(located: DataFrame, radius_m: float) -> DataFrame:
+    """Edges (src, dst) whose connected components equal those of "lies
+    within ``radius_m``" over distinct (id, latitude, longitude) points,
+    without comparing every close pair.
+
+    Points are bucketed in cubes small enough that any two points of one cube
+    are within the radius (side radius / sqrt(3), less a margin); each cube is
+    a star to its smallest id. Two cubes are linked when some point of one has
+    a point of the other within the radius: each point probes only the cubes
+    its radius can reach, and a semi-join stops at the first hit."""
+    side = radius_m / math.sqrt(3.0) * 0.99
+    reach = math.ceil(radius_m / side)
+    x, y, z = unit_vector(F.col("latitude"), F.col("longitude"))
+    pts = located.select("id", "latitude", "longitude", x.alias("_x"), y.alias("_y"), z.alias("_z")).withColumns({
+        "_cx": F.floor(F.col("_x") / side), "_cy": F.floor(F.col("_y") / side),
+        "_cz": F.floor(F.col("_z") / side)})
+    cells = pts.groupBy("_cx", "_cy", "_cz").agg(F.min("id").alias("_rep"))
+    members = pts.join(cells, ["_cx", "_cy", "_cz"]).where(F.col("id") != F.col("_rep")).select(
+        F.col("id").alias("src"), F.col("_rep").alias("dst"))
+    offsets = [(dx, dy, dz) for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)
+               for dz in range(-reach, reach + 1) if (dx, dy, dz) != (0, 0, 0)]
+
+    def gap(coord: str, cell: str, d) -> Column:
+        lo = (F.col(cell) + d) * side
+        return F.greatest(lo - F.col(coord), F.col(coord) - (lo + side), F.lit(0.0))
+
+    reachable = F.filter(
+        F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
+                  for dx, dy, dz in offsets]),
+        lambda o: (F.pow(gap("_x", "_cx", o["dx"]), 2) + F.pow(gap("_y", "_cy", o["dy"]), 2)
+                   + F.pow(gap("_z", "_cz", o["dz"]), 2)) <= radius_m * radius_m)
+    probes = pts.select(
+        "_cx", "_cy", "_cz", F.col("latitude").alias("_la"), F.col("longitude").alias("_lo"),
+        F.explode(reachable).alias("_o"),
+    ).select(
+        F.col("_cx").alias("_ax"), F.col("_cy").alias("_ay"), F.col("_cz").alias("_az"), "_la", "_lo",
+        (F.col("_cx") + F.col("_o.dx")).alias("_bx"), (F.col("_cy") + F.col("_o.dy")).alias("_by"),
+        (F.col("_cz") + F.col("_o.dz")).alias("_bz"))
+    targets = pts.select(F.col("_cx").alias("_tx"), F.col("_cy").alias("_ty"), F.col("_cz").alias("_tz"),
+                         F.col("latitude").alias("_tla"), F.col("longitude").alias("_tlo"))
+    hit = probes.join(
+        targets,
+        (F.col("_bx") == F.col("_tx")) & (F.col("_by") == F.col("_ty")) & (F.col("_bz") == F.col("_tz"))
+        & (haversine_m(F.col("_la"), F.col("_lo"), F.col("_tla"), F.col("_tlo")) <= radius_m),
+        "left_semi",
+    ).select("_ax", "_ay", "_az", "_bx", "_by", "_bz").distinct()
+    a = cells.select(F.col("_cx").alias("_ax"), F.col("_cy").alias("_ay"), F.col("_cz").alias("_az"),
+                     F.col("_rep").alias("src"))
+    b = cells.select(F.col("_cx").alias("_bx"), F.col("_cy").alias("_by"), F.col("_cz").alias("_bz"),
+                     F.col("_rep").alias("dst"))
+    linked = hit.join(a, ["_ax", "_ay", "_az"]).join(b, ["_bx", "_by", "_bz"]).select("src", "dst")
+    return members.unionByName(linked)
+
+
 def entity_groups(df: DataFrame, radius_m: float = 100.0, min_phone_digits: int = 8) -> DataFrame:
     """Ids linked by a shared phone (at least ``min_phone_digits`` digits),
     a shared website host or locations within ``radius_m``, closed
@@ -75,12 +131,8 @@ def entity_groups(df: DataFrame, radius_m: float = 100.0, min_phone_digits: int
         F.col("_k").isNotNull() & (F.col("_k") != ""))
     located = rows.where(in_range(F.col("latitude"), F.col("longitude"))).select(
         "id", "latitude", "longitude").distinct()
-    spot = located.select("id", F.struct("latitude", "longitude").alias("_k"))
-    points = located.groupBy("latitude", "longitude").agg(F.min("id").alias("_rep"))
-    near = pairs_within(points, "_rep", radius_m).select(
-        F.col("_rep_a").alias("src"), F.col("_rep_b").alias("dst"))
     edges = (star_edges(phones, "_k").unionByName(star_edges(hosts, "_k"))
-             .unionByName(star_edges(spot, "_k")).unionByName(near))
+             .unionByName(proximity_edges(located, radius_m)))
     comp = connected_components(edges)
     sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "label").select(
