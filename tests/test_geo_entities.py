@@ -35,6 +35,9 @@ def _extra():
     pts = [("p1", 10.0, 20.0), ("p2", 10.0 + 0.99 * d, 20.0), ("p3", 10.0 + 1.01 * d, 20.0),
            ("p4", 0.0, 179.9995), ("p5", 0.0, -179.9997), ("p6", 89.9999, 0.0), ("p7", 89.9999, 90.0),
            ("p8", 10.0, 20.0), ("p8", 10.0, 20.0), ("p9", float("nan"), 1.0), ("p10", 95.0, 1.0)]
+    # a chain of points 80 m apart, and a dense cluster of distinct points
+    pts += [(f"c{i:02d}", 40.0 + i * 0.8 * d, -3.0) for i in range(15)]
+    pts += [(f"k{i:02d}", -33.0 + (i % 6) * 0.05 * d, 151.0 + (i // 6) * 0.07 * d) for i in range(30)]
     return [{**base, "id": i, "latitude": la, "longitude": lo} for i, la, lo in pts]
 
 
