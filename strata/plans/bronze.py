@@ -164,7 +164,7 @@ def current_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored versions valid at the fixed moment ``AS_OF``."""
+    """Stored versions valid at the fixed moment 2026-01-01 00:00:00 (``AS_OF``)."""
     return hist.as_of(_history(spark, tables_dir), AS_OF)
 
 

@@ -100,7 +100,7 @@ def geo_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearby_brewery_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of different breweries within ``NEARBY_M`` metres."""
+    """Pairs of different breweries within 100 metres (``NEARBY_M``)."""
     return geo.nearby_pairs(_silver(spark, tables_dir), NEARBY_M)
 
 

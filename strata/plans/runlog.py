@@ -139,7 +139,7 @@ def latest_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failed_runs_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failed runs per execution time, newest ``PANEL_LIMIT`` times."""
+    """Failed runs per execution time, newest 50 times (``PANEL_LIMIT``)."""
     return mon.runs_by_state(_runs(spark, tables_dir), "failed", "fail", PANEL_LIMIT)
 
 
@@ -154,7 +154,7 @@ def run_outcome_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dag_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first ``PANEL_LIMIT`` pipelines by dag_id."""
+    """The first 50 pipelines by dag_id (``PANEL_LIMIT``)."""
     return mon.list_pipelines(_dags(spark, tables_dir), PANEL_LIMIT)
 
 
