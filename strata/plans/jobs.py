@@ -197,7 +197,8 @@ def bronze_load(spark: SparkSession, feed: DataFrame, stored: DataFrame, root: s
     version partitioned by country and return the history as computed.
 
     The history starts from ``stored`` on the first call and from the last
-    committed version afterwards."""
+    committed version afterwards. The returned DataFrame is persisted (it was
+    just computed for the write); call ``unpersist()`` when done with it."""
     layer = VersionedLayer(spark, root, spec.BRONZE_SCHEMA)
     last = layer.latest()
     base = stored if last is None else layer.read(last)
@@ -220,7 +221,8 @@ def _commit_runs(layer: VersionedLayer, n: int, runs: list, path: str) -> None:
 def silver_load(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
                 stored_silver: DataFrame, root: str) -> DataFrame:
     """Bronze and silver after every pending feed run, one silver upsert per
-    run with the freshness guard; writes both layers and returns silver."""
+    run with the freshness guard; writes both layers and returns silver,
+    persisted as it was computed for the write (``unpersist()`` when done)."""
     bronze_layer = VersionedLayer(spark, f"{root}/bronze", spec.BRONZE_SCHEMA)
     silver_layer = VersionedLayer(spark, f"{root}/silver", spec.SILVER_SCHEMA)
     last = silver_layer.latest()
