@@ -39,7 +39,7 @@ def run_rows(feed: DataFrame, run: DataFrame) -> DataFrame:
     feed stored partitioned by run reads only that run's files."""
     chosen = run.select(RUN, STAMP).first()
     if chosen is None:
-        return feed.drop("loaded_at").withColumn(STAMP, F.col("loaded_at")).limit(0)
+        return feed.where(F.lit(False)).withColumn(STAMP, F.col("loaded_at")).drop("loaded_at")
     return of_runs(feed, [chosen[RUN]]).drop("loaded_at").withColumn(
         STAMP, ts_lit(chosen[STAMP]))
 
