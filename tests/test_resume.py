@@ -46,3 +46,10 @@ def test_bronze_load_resumes_and_ignores_replays(spark, tiny):
     bronze_load(spark, feed, history, stopped)
     bronze_load(spark, feed, history, stopped)
     assert _bag(VersionedLayer(spark, stopped, spec.BRONZE_SCHEMA).read()) == want
+
+
+def test_jobs_with_no_landed_runs_change_nothing(spark, tiny):
+    feed, history, silver = _inputs(spark, tiny)
+    empty = feed.where(F.lit(False))
+    assert _bag(bronze_load(spark, empty, history, new_scratch_path(spark, "bronze"))) == _bag(history)
+    assert refresh(spark, empty, history, silver, new_scratch_path(spark, "refresh")).count() == 0
