@@ -3,10 +3,7 @@
 Shared-value links are expressed as stars: every id of a group points to the
 group's smallest id, so a value shared by n ids costs n edges, never n^2.
 Proximity links use the same idea on small cubes of the sphere.
-Groups are the connected components of the link graph, found by iterated
-minimum-label propagation with pointer jumping; each round's labels are
-checkpointed to the session's checkpoint folder, which keeps the plan short
-and lets a lost executor recompute only the last round.
+Groups are the connected components of the link graph.
 """
 
 from __future__ import annotations
@@ -18,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.geo import haversine_m, in_range, unit_vector
 from strata.functions.text import digit_count, name_key, website_host
-from strata.sources.layers import scratch_dir
+from strata.operators.components import connected_components
 
 
 def same_name_and_postcode(df: DataFrame) -> DataFrame:
@@ -39,33 +36,6 @@ def star_edges(keyed: DataFrame, key: str) -> DataFrame:
         F.col("id").alias("src"), F.col("_hub").alias("dst"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label) with label the smallest node of its component, for every
-    node touching an edge. Edges are undirected; self-loops are ignored."""
-    spark = edges.sparkSession
-    scratch_dir(spark)
-    e = edges.where(F.col("src") != F.col("dst"))
-    both = e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        spread = both.join(labels, both["dst"] == labels["node"]).groupBy("src").agg(
-            F.min("label").alias("_nbr"))
-        merged = labels.join(spread, labels["node"] == spread["src"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_nbr"), F.col("label"))).alias("label"))
-        hop = merged.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
-        jumped = merged.join(hop, merged["label"] == hop["_n"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.select("node", F.col("label").alias("_old")), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
 def proximity_edges(located: DataFrame, radius_m: float) -> DataFrame:
     """Edges (src, dst) whose connected components equal those of "lies
     within ``radius_m``" over distinct (id, latitude, longitude) points,
