@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts handled at once; a single longer text is handled alone.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
