@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm import spans
@@ -31,7 +31,7 @@ from strata.sources.layers import scratch_dir
 from strata.sources.tables import read_table
 
 #: Ranges shared by up to this many classes have all their pairs compared.
-FEW = 8
+FEW = 3
 #: Classes of one side of a block comparison.
 BLOCK = 1000
 
@@ -177,46 +177,30 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-class _Links:
-    """Compares pairs of classes and keeps the groups that links make."""
-
-    def __init__(self, classes: DataFrame, texts: DataFrame, width: int, percent: int):
-        self.percent = percent
-        self.sketches = classes.select("node", "n", "bits")
-        self.texts = texts.select(F.col("doc_id").alias("node"), "text")
-        self.similar = F.arrow_udf(lambda one, other: _similar(one, other, width, percent), "boolean")
-        self.links: DataFrame | None = None
-        self.groups: DataFrame | None = None
-
-    def _with(self, pairs: DataFrame, table: DataFrame) -> DataFrame:
-        for end in ("a", "b"):
-            pairs = pairs.join(table.select(*[F.col(c).alias(end if c == "node" else f"{end}_{c}") for c in table.columns]), end)
-        return pairs
-
-    def likely(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose sketches leave it open that they are similar."""
-        apart = F.arrow_udf(_least_differences, "bigint")(F.col("a_bits"), F.col("b_bits"))
-        sized = self._with(pairs, self.sketches).where(
-            100 * F.least("a_n", "b_n") >= self.percent * F.greatest("a_n", "b_n"))
-        return sized.withColumn("apart", apart).where(
-            _close(F.col("a_n"), F.col("b_n"), F.col("apart"), self.percent)).select("a", "b", "apart").checkpoint()
-
-    def verify(self, pairs: DataFrame) -> None:
-        """Adds the links among the pairs."""
-        found = self._with(pairs.select("a", "b"), self.texts).where(
-            self.similar(F.col("a_text"), F.col("b_text"))).select("a", "b").distinct()
-        self.links = (found if self.links is None else self.links.unionByName(found)).checkpoint()
-        self.groups = connected_components(self.links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).checkpoint()
-
-    def grouped(self, table: DataFrame, node: str, group: str) -> DataFrame:
-        """``table`` with the group of its column ``node``."""
-        named = self.groups.select(F.col("node").alias(node), F.col("label").alias("_label"))
-        return table.join(named, node, "left").withColumn(group, F.coalesce("_label", node)).drop("_label")
-
-    def apart(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that lie in different groups."""
-        both = self.grouped(self.grouped(pairs, "a", "_ga"), "b", "_gb")
-        return both.where(F.col("_ga") != F.col("_gb")).drop("_ga", "_gb")
+def _with(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """``pairs`` with the columns of ``table`` for both ends."""
+    for end in ("a", "b"):
+        pairs = pairs.join(table.select(*[F.col(c).alias(end if c == "node" else f"{end}_{c}") for c in table.columns]), end)
+    return pairs
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches leave it open that they are similar."""
+    sized = _with(pairs, sketches).where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+    apart = F.arrow_udf(_least_differences, "bigint")(F.col("a_bits"), F.col("b_bits"))
+    return sized.where(_close(F.col("a_n"), F.col("b_n"), apart, percent)).select("a", "b")
+
+
+def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs that are similar, as (src, dst)."""
+    similar = F.arrow_udf(lambda one, other: _similar(one, other, width, percent), "boolean")
+    return _with(pairs, texts).where(similar(F.col("a_text"), F.col("b_text"))).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+
+
+def _grouped(table: DataFrame, groups: DataFrame, node: str, group: str) -> DataFrame:
+    """``table`` with the group of its column ``node``, which is alone if it has none."""
+    named = groups.select(F.col("node").alias(node), F.col("label").alias("_label"))
+    return table.join(named, node, "left").withColumn(group, F.coalesce("_label", node)).drop("_label")
 
 
 def _first_pairs(shared: DataFrame) -> DataFrame:
@@ -229,36 +213,42 @@ def _first_pairs(shared: DataFrame) -> DataFrame:
     return _ordered(others.select("a", F.explode("_b").alias("b")))
 
 
-def _hub_pairs(links: _Links, many: DataFrame) -> DataFrame:
-    """In each range, the class with most links so far with those outside its group."""
-    ends = links.links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("_links"))
-    hubs = many.join(ends, "node").groupBy("key").agg(F.max_by("node", F.struct("_links", "node")).alias("b"))
-    return links.apart(_ordered(many.select("key", F.col("node").alias("a")).join(hubs, "key").select("a", "b")))
-
-
-def _stray_pairs(links: _Links, many: DataFrame) -> DataFrame:
-    """Likely pairs in ranges that still hold several groups: every class
-    outside a range's largest group with all classes of other groups."""
-    rows = links.grouped(many.select("key", "node"), "node", "group")
+def _stray_pairs(many: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs in ranges that hold several groups: every class outside a
+    range's largest group with all classes of other groups, in blocks."""
+    rows = _grouped(many.select("key", "node"), groups, "node", "group")
     sizes = rows.groupBy("key", "group").agg(F.count("*").alias("_n"))
-    keys = sizes.groupBy("key").agg(F.max_by("group", F.struct("_n", "group")).alias("_top"), F.count("*").alias("_groups"), F.sum("_n").alias("_all"),
-                                    F.max("_n").alias("_most")).where(F.col("_groups") > 1)
+    keys = sizes.groupBy("key").agg(
+        F.max_by("group", F.struct("_n", "group")).alias("_top"), F.count("*").alias("_groups"), F.sum("_n").alias("_all"), F.max("_n").alias("_most")
+    ).where(F.col("_groups") > 1)
     rows = rows.join(keys, "key").withColumns({
         "_blocks": F.ceil(F.col("_all") / BLOCK).cast("int"), "_parts": F.ceil((F.col("_all") - F.col("_most")) / BLOCK).cast("int")})
-    spot = F.xxhash64("node")
-    one = rows.where(F.col("group") != F.col("_top")).select(
-        "key", "node", "group", F.lit(True).alias("stray"), F.pmod(spot, "_parts").cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("block"))
-    other = rows.select(
-        "key", "node", "group", F.lit(False).alias("stray"), F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("part"), F.pmod(spot, "_blocks").cast("int").alias("block"))
-    percent = links.percent
+    own = F.pmod(F.xxhash64("node"), "_parts").cast("int"), F.pmod(F.xxhash64("node"), "_blocks").cast("int")
+    stray = rows.where(F.col("group") != F.col("_top")).select(
+        "key", "node", "group", F.lit(True).alias("stray"), own[0].alias("part"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("block"))
+    every = rows.select(
+        "key", "node", "group", F.lit(False).alias("stray"), F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("part"), own[1].alias("block"))
 
     def compare(block: pa.Table) -> pa.Table:
         return _block_pairs(block, percent)
 
-    sides = one.unionByName(other).join(links.sketches, "node")
+    sides = stray.unionByName(every).join(sketches, "node")
     return _ordered(sides.groupBy("key", "part", "block").applyInArrow(compare, "a bigint, b bigint"))
 
 
+def _all_groups(shared: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, label) of every class that is linked to another one."""
+    pairs = _likely(_first_pairs(shared), sketches, percent).checkpoint()
+    many = shared.where(F.col("size") > FEW + 1)
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(many.select("node")).distinct()
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(needed, "node", "left_semi").checkpoint()
+    groups = connected_components(_links(pairs, texts, width, percent))
+    more = _links(_stray_pairs(many, groups, sketches, percent), texts, width, percent)
+    joined = connected_components(_grouped(_grouped(more, groups, "src", "_a"), groups, "dst", "_b").select(F.col("_a").alias("src"), F.col("_b").alias("dst")))
+    alone = joined.join(groups, "node", "left_anti").select("node", F.col("node").alias("label"))
+    return _grouped(groups.unionByName(alone), joined, "label", "_last").select("node", F.col("_last").alias("label"))
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -277,19 +267,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     rows = docs.select("doc_id", sketch(F.col("text")).alias("_s")).select("doc_id", "_s.*").checkpoint()
     same = rows.where((F.col("n") > 0) & F.col("doc_id").isNotNull()).groupBy("n", "hi", "lo").agg(F.min("doc_id").alias("node")).checkpoint()
     classes = rows.join(same.select("node"), F.col("doc_id") == F.col("node"), "left_semi").withColumnRenamed("doc_id", "node")
-    links = _Links(classes, docs, width, percent)
-
     keyed = classes.select(F.explode("keys").alias("key"), "node")
     shared = keyed.withColumn("size", F.count("*").over(Window.partitionBy("key"))).where(F.col("size") > 1).checkpoint()
-    pairs = links.likely(_first_pairs(shared))
-    nearest = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "apart")).groupBy("a").agg(
-        F.min(F.struct("apart", "b")).alias("_near")).select("a", F.col("_near.b").alias("b"))
-    links.verify(_ordered(nearest))
-    many = shared.where(F.col("size") > FEW + 1)
-    links.verify(_ordered(links.apart(pairs).unionByName(links.likely(_hub_pairs(links, many))).select("a", "b")))
-    links.verify(_stray_pairs(links, many))
-
-    grouped = links.grouped(same, "node", "component_id").select("n", "hi", "lo", "component_id")
+    groups = _all_groups(shared, classes.select("node", "n", "bits"), docs, width, percent)
+    grouped = _grouped(same, groups, "node", "component_id").select("n", "hi", "lo", "component_id")
     return rows.join(grouped, ["n", "hi", "lo"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 

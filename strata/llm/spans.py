@@ -46,8 +46,9 @@ class Words:
         return range_hashes(self.data, self.start, self.end)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices whose texts have about ``size`` bytes."""
+def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES, rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of at most ``rows`` whose texts have
+    about ``size`` bytes."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -55,7 +56,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
         at = 0
         while at < batch.num_rows:
             base = ends[at - 1] if at else _offsets(batch.column(column))[0]
-            stop = max(at + 1, int(np.searchsorted(ends, base + size, "right")))
+            stop = min(at + rows, max(at + 1, int(np.searchsorted(ends, base + size, "right"))))
             yield batch.slice(at, stop - at)
             at = stop
 
