@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
     before, now = None, _mark(stars)
     while now != before and now[0]:
-        stars = _small(_large(stars).distinct()).distinct().checkpoint()
+        stars = _small(_large(stars)).distinct().checkpoint()
         before, now = now, _mark(stars)
     nodes = stars.select(F.col("src").alias("node"), F.col("dst").alias("label"))
     return nodes.unionByName(stars.select(F.col("dst").alias("node"), F.col("dst").alias("label")).distinct())
