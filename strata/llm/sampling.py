@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.sources.layers import scratch_dir
+
 _PARTS = 1 << 30
 
 
@@ -20,3 +22,11 @@ def about(rows: DataFrame, key: str, size: int) -> DataFrame:
     if total <= size:
         return rows
     return rows.where(F.pmod(F.xxhash64(key), F.lit(_PARTS)) < int(_PARTS * size / total))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, key: str, size: int) -> DataFrame:
+    """``docs`` (with ``text``) joined to about ``size`` of ``labels`` at most.
+    The chosen labels are few enough to go to every task, so documents are
+    read once and not shuffled."""
+    scratch_dir(docs.sparkSession)
+    return docs.select(key, "text").join(F.broadcast(about(labels, key, size)), key).checkpoint()

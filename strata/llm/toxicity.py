@@ -171,11 +171,11 @@ class Classifier:
     weights: np.ndarray
 
 
-def fit(labelled: DataFrame, key: str = "doc_id", rows: int = TRAINING_ROWS) -> Classifier:
-    """Learns from ``labelled`` (text, toxic), from about ``rows`` documents at
-    most. Rows with a null label are left out; without labels, the given
-    insults alone decide."""
-    chosen = sampling.about(labelled.where(F.col("toxic").isNotNull()), key, rows).select("text", "toxic").repartition(16)
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", rows: int = TRAINING_ROWS) -> Classifier:
+    """Learns from the texts of ``docs`` with their ``toxic`` in ``labels``, from
+    about ``rows`` of them at most. Null labels are left out; without labels,
+    the given insults alone decide."""
+    chosen = sampling.labelled_texts(docs, labels.where(F.col("toxic").isNotNull()).select(key, "toxic"), key, rows)
     stems = Stems([*{*INSULTS, *telling_stems(chosen)}])
 
     def look(batches):
@@ -218,6 +218,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     ones: doc_id, held_out, score and predicted."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = sampling.fold(F.col("doc_id"), 5) == 0
-    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit(docs.join(labels, "doc_id")))
+    scored = score_toxicity(docs, fit(docs, read_table(spark, tables_dir, "labels").where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
