@@ -148,11 +148,11 @@ def learn_rules(statistics: list[dict], thresholds: dict[str, list[float]]) -> l
         rows = left
 
 
-def fit_rules(labelled: DataFrame, key: str = "doc_id", rows: int = TRAINING_ROWS) -> list[Rule]:
-    """Learns rules from ``labelled`` (text, quality), from about ``rows`` of
-    its documents at most. Rows with a null label are left out; without any
-    label there are no rules, which keeps everything."""
-    chosen = text_counts(sampling.about(labelled.where(F.col("quality").isNotNull()), key, rows).select(key, "text", "quality"))
+def fit_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", rows: int = TRAINING_ROWS) -> list[Rule]:
+    """Learns rules from the texts of ``docs`` with their ``quality`` in
+    ``labels``, from about ``rows`` of them at most. Null labels are left out;
+    without any label there are no rules, which keeps everything."""
+    chosen = text_counts(sampling.labelled_texts(docs, labels.where(F.col("quality").isNotNull()).select(key, "quality"), key, rows))
     values = measures(F.col("counts"))
     table = chosen.select((F.col("quality") == 0).cast("int").alias("bad"), F.pmod(F.xxhash64(key), F.lit(3)).alias("part"), *[
         F.round(value, 3).alias(name) for name, value in values.items()]).groupBy("bad", "part", *values).agg(F.count("*").alias("n"))
@@ -191,6 +191,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counts of every document and whether it is kept, by rules learned
     from the labelled ones."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    rules = fit_rules(docs.join(labels, "doc_id"))
+    rules = fit_rules(docs, read_table(spark, tables_dir, "labels"))
     return judge(docs, rules).select("doc_id", "counts.*", "base_failed", "kept", "rejected_by")
