@@ -52,8 +52,8 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     r = sub.add_parser("refresh", help="apply every landed feed run not yet applied")
     r.add_argument("--feed", required=True, help="landed feed records (Parquet)")
-    r.add_argument("--bronze", required=True, help="stored bronze history (Parquet), used on the first run")
-    r.add_argument("--silver", required=True, help="stored silver table (Parquet), used on the first run")
+    r.add_argument("--bronze", help="stored bronze history (Parquet), used on the first run; without it, bronze starts empty")
+    r.add_argument("--silver", help="stored silver table (Parquet), used on the first run; without it, silver starts empty")
     r.add_argument("--root", required=True, help="folder of the versioned layers and their commit log")
     args = parser.parse_args(argv)
 
@@ -76,11 +76,11 @@ def main(argv: list[str] | None = None) -> int:
     records = refresh_job(
         spark,
         spark.read.parquet(args.feed),
-        spark.read.parquet(args.bronze).select(*spec.BRONZE_SCHEMA.fieldNames()),
-        spark.read.parquet(args.silver).select(*spec.SILVER_COLUMNS),
+        spark.read.parquet(args.bronze).select(*spec.BRONZE_SCHEMA.fieldNames()) if args.bronze else None,
+        spark.read.parquet(args.silver).select(*spec.SILVER_COLUMNS) if args.silver else None,
         args.root,
     )
-    records.orderBy("loaded_at").show(1000, truncate=False)
+    records.orderBy("loaded_at", "run_id").show(max(1, records.count()), truncate=False)
     return 0
 
 

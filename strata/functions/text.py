@@ -13,10 +13,11 @@ def name_key(c: Column) -> Column:
 
 
 def website_host(c: Column) -> Column:
-    """Host of a URL: lower-cased, text after '://' up to the next '/',
+    """Host of a URL: lower-cased, text after the first '://' up to the next '/',
     without a leading 'www.'. Null when there is no '://'."""
     lower = F.lower(c)
-    after = F.when(F.instr(lower, "://") > 0, F.substring_index(lower, "://", -1))
+    at = F.instr(lower, "://")
+    after = F.when(at > 0, F.substring(lower, at + 3, F.length(lower)))
     host = F.substring_index(after, "/", 1)
     return F.regexp_replace(host, "^www\\.", "")
 

@@ -109,7 +109,8 @@ def timeline(history: DataFrame, staged: DataFrame, include_closed: bool = False
     open), ``_first`` (the id's first run), ``_t1`` (its stamp), ``_append``
     (the record starts a version), ``_stored_differ`` / ``_stored_match``
     (an open stored row differs from / equals the first record) and
-    ``_next_change`` (stamp of the first change after the first run)."""
+    ``_next_change`` and ``_next_change_seq`` (stamp and run_seq of the first
+    change after the first run)."""
     stored = history.where(F.col("id").isNotNull())
     if not include_closed:
         stored = stored.where(F.col(END).isNull())
@@ -148,6 +149,7 @@ def timeline(history: DataFrame, staged: DataFrame, include_closed: bool = False
                      .when(is_r, F.col("_key") != F.col("_prev_key"))
                      .otherwise(F.lit(False)))
         .withColumn("_next_change", F.min(F.when(later_change, F.col(STAMP))).over(by_id))
+        .withColumn("_next_change_seq", F.min(F.when(later_change, F.col(SEQ))).over(by_id))
     )
 
 
@@ -159,10 +161,13 @@ def scd2_replay(history: DataFrame, staged: DataFrame, provenance: bool = False)
     id per run (see ``strata.operators.runs.require_unique_keys``). With
     ``provenance``, two flags tell which stamps the runs set: ``_run_start``
     (the row was appended by a run) and ``_run_end`` (a run closed it); see
-    ``rewind``."""
+    ``rewind``. ``_start_seq`` and ``_end_seq`` have these runs' run_seq, which
+    tells runs with equal stamps apart."""
     line = timeline(history, staged)
     later = Window.partitionBy("id").orderBy(SEQ).rowsBetween(1, Window.unboundedFollowing)
-    line = line.withColumn("_next_append", F.min(F.when(F.col("_append"), F.col(STAMP))).over(later))
+    line = line.withColumns({
+        "_next_append": F.min(F.when(F.col("_append"), F.col(STAMP))).over(later),
+        "_next_append_seq": F.min(F.when(F.col("_append"), F.col(SEQ))).over(later)})
     is_s = F.col("_src") == "S"
     rebuilt = line.where(is_s | F.col("_append")).select(
         *spec.FEED_COLUMNS,
@@ -173,14 +178,21 @@ def scd2_replay(history: DataFrame, staged: DataFrame, provenance: bool = False)
         .otherwise(F.col("_next_change")).alias(END),
         (~is_s).alias("_run_start"),
         (~is_s | F.col("_t1").isNotNull()).alias("_run_end"),
+        F.when(~is_s, F.col(SEQ)).alias("_start_seq"),
+        F.when(~is_s, F.col("_next_append_seq"))
+        .when(F.col("_key") != F.col("_k1"), F.col("_first_seq"))
+        .otherwise(F.col("_next_change_seq")).alias("_end_seq"),
     )
+    none = F.lit(None).cast("int")
     untouched = history.where(F.col("id").isNull() | F.col(END).isNotNull()).select(
-        *BRONZE_COLUMNS, F.lit(False).alias("_run_start"), F.lit(False).alias("_run_end"))
+        *BRONZE_COLUMNS, F.lit(False).alias("_run_start"), F.lit(False).alias("_run_end"),
+        none.alias("_start_seq"), none.alias("_end_seq"))
     null_ids = staged.where(F.col("id").isNull()).select(
         *spec.FEED_COLUMNS, F.col(STAMP).cast(_NTZ).alias(START), _null_ts().alias(END),
-        F.lit(True).alias("_run_start"), F.lit(True).alias("_run_end"))
+        F.lit(True).alias("_run_start"), F.lit(True).alias("_run_end"),
+        F.col(SEQ).cast("int").alias("_start_seq"), none.alias("_end_seq"))
     out = untouched.unionByName(rebuilt).unionByName(null_ids)
-    return out if provenance else out.drop("_run_start", "_run_end")
+    return out if provenance else out.select(*BRONZE_COLUMNS)
 
 
 def rewind(replayed: DataFrame, stamp) -> DataFrame:

@@ -202,7 +202,7 @@ def feed_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
     """Landed rows failing the required fields, with reasons. Passing and
     failing rows are written to separate outputs; the failing ones are
     returned as written."""
-    passing, failing = split_valid(_feed(spark, tables_dir))
+    passing, failing = split_valid(_feed(spark, tables_dir), ["id", "country", "state", "city", "brewery_type"])
     root = new_scratch_path(spark, "quarantine")
     passing.write.parquet(f"{root}/passed")
     failing.select(RUN, "page", "id", "name", "reason").write.parquet(f"{root}/failed")

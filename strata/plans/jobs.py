@@ -76,6 +76,11 @@ class VersionedLayer:
         n = records.agg(F.max(VERSION)).first()[0]
         return None if n is None else int(n)
 
+    def following(self) -> int:
+        """The number of the next version."""
+        n = self.latest()
+        return 0 if n is None else n + 1
+
     def states(self, path: str) -> DataFrame:
         """The row states stored in folder ``path``."""
         return read_layer(self.spark, path, self.with_range())
@@ -135,35 +140,47 @@ def per_version_counts(states: DataFrame, first: int, last: int, flag: Column |
     return out
 
 
-def _applied(layer: VersionedLayer, before: int | None = None) -> tuple:
-    """(stamp, run_id) of the last run a layer has applied, or None."""
-    c = layer.log(before)
-    if c is None:
-        return None
-    row = c.agg(F.max(F.struct(F.col("loaded_at"), F.col(RUN))).alias("m")).first()["m"]
-    return None if row is None else (row["loaded_at"], row[RUN])
-
-
-def pending_runs(feed: DataFrame, after: tuple | None) -> list:
-    """Runs after (stamp, run_id) ``after``, in order: small rows of
-    (run_id, stamp, run_seq). One row per run, so collecting is cheap."""
-    runs = landing_runs(feed)
-    if after is not None:
-        stamp, run_id = after
-        t = ts_lit(stamp)
-        runs = runs.where((F.col(STAMP) > t) | ((F.col(STAMP) == t) & (F.col(RUN) > F.lit(run_id))))
-    return sorted(runs.collect(), key=lambda r: r[SEQ])
-
-
-# Largest run catalogue broadcast to every task (one row of three small
-# fields per run); longer lists are joined without the hint.
-BROADCAST_RUNS = 100_000
-
-
-def runs_side(spark: SparkSession, runs: list) -> DataFrame:
-    """The chosen runs for a join: broadcast when the list is short enough."""
-    df = runs_frame(spark, runs)
-    return F.broadcast(df) if len(runs) <= BROADCAST_RUNS else df
+def _order(run) -> tuple:
+    """Runs apply in ascending (stamp, run_id)."""
+    return run[STAMP], run[RUN]
+
+
+def lineage(layer: VersionedLayer, before: int | None = None) -> dict[int, list]:
+    """The versions that led to the latest one, newest first, each with the
+    runs it applied. A version that was replaced because a run landed late is
+    not among them."""
+    records = layer.log(before)
+    by_version: dict[int, list] = {}
+    if records is not None:
+        for r in records.select(VERSION, RUN, F.col("loaded_at").alias(STAMP)).collect():
+            by_version.setdefault(int(r[VERSION]), []).append(r)
+    kept: dict[int, list] = {}
+    oldest = None
+    for version in sorted(by_version, reverse=True):
+        runs = by_version[version]
+        if oldest is None or max(map(_order, runs)) < oldest:
+            kept[version], oldest = runs, min(map(_order, runs))
+    return kept
+
+
+def pending_runs(feed: DataFrame, layer: VersionedLayer, before: int | None = None) -> tuple[int | None, list]:
+    """The version to start from and the runs to apply to it, in order.
+
+    Pending are the landed runs that the commit log does not have. Usually
+    they follow the latest version. When one landed late, the start is the
+    last version without any later run, and those later runs are applied
+    again; if the feed no longer has one of them, this is an error."""
+    versions = lineage(layer, before)
+    landed = sorted(landing_runs(feed).collect(), key=_order)
+    applied = {r[RUN] for runs in versions.values() for r in runs}
+    missing = [r for r in landed if r[RUN] not in applied]
+    if not missing:
+        return max(versions, default=None), []
+    base = next((v for v, runs in versions.items() if max(map(_order, runs)) < _order(missing[0])), None)
+    again = {r[RUN] for v, runs in versions.items() if base is None or v > base for r in runs}
+    if gone := again - {r[RUN] for r in landed}:
+        raise ValueError(f"run {missing[0][RUN]} landed late and the feed no longer has the later runs {sorted(gone)}")
+    return base, [r for r in landed if r[RUN] not in applied or r[RUN] in again]
 
 
 def runs_frame(spark: SparkSession, runs: list) -> DataFrame:
@@ -175,11 +192,8 @@ def runs_frame(spark: SparkSession, runs: list) -> DataFrame:
 
 def stage(feed: DataFrame, runs: list) -> DataFrame:
     """Distinct records of the chosen runs, checked for conflicting ids and
-    written once to the scratch folder, since the merge reads them twice.
-    The run list has one row per run, so broadcasting it is safe."""
-    spark = feed.sparkSession
-    chosen = runs_side(spark, runs)
-    staged = materialize(staged_records(of_runs(feed, [r[RUN] for r in runs]), chosen), "staged")
+    written once to the scratch folder, since the merge reads them twice."""
+    staged = materialize(staged_records(of_runs(feed, [r[RUN] for r in runs]), runs_frame(feed.sparkSession, runs)), "staged")
     require_unique_keys(staged)
     return staged
 
@@ -200,13 +214,12 @@ def bronze_load(spark: SparkSession, feed: DataFrame, stored: DataFrame, root: s
     committed version afterwards. The returned DataFrame is persisted (it was
     just computed for the write); call ``unpersist()`` when done with it."""
     layer = VersionedLayer(spark, root, spec.BRONZE_SCHEMA)
-    last = layer.latest()
-    base = stored if last is None else layer.read(last)
-    runs = pending_runs(feed, _applied(layer))
+    start, runs = pending_runs(feed, layer)
+    base = stored if start is None else layer.read(start)
     if not runs:
         return base
     history = scd2_replay(base, stage(feed, runs)).persist(StorageLevel.MEMORY_AND_DISK)
-    n = 0 if last is None else last + 1
+    n = layer.following()
     _commit_runs(layer, n, runs, layer.write(history, n))
     return history
 
@@ -225,15 +238,14 @@ def silver_load(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
     persisted as it was computed for the write (``unpersist()`` when done)."""
     bronze_layer = VersionedLayer(spark, f"{root}/bronze", spec.BRONZE_SCHEMA)
     silver_layer = VersionedLayer(spark, f"{root}/silver", spec.SILVER_SCHEMA)
-    last = silver_layer.latest()
-    bronze = stored_bronze if last is None else bronze_layer.read(last)
-    silver = stored_silver if last is None else silver_layer.read(last)
-    runs = pending_runs(feed, _applied(silver_layer))
+    start, runs = pending_runs(feed, silver_layer)
+    bronze = stored_bronze if start is None else bronze_layer.read(start)
+    silver = stored_silver if start is None else silver_layer.read(start)
     if not runs:
         return silver
-    n = 0 if last is None else last + 1
-    bronze_path = bronze_layer.write(scd2_replay(bronze, stage(feed, runs)), n)
-    bronze_after = bronze_layer.read_from(bronze_path, n)
+    n = silver_layer.following()
+    bronze_after = materialize(scd2_replay(bronze, stage(feed, runs), provenance=True), "history")
+    bronze_path = bronze_layer.write(bronze_after.select(*spec.BRONZE_SCHEMA.fieldNames()), n)
     stamps = [r[STAMP] for r in runs]
     check_run_sources(bronze_after, stamps[0])
     silver_after = scd1_replay(silver, bronze_after, stamps, checked=True).persist(StorageLevel.MEMORY_AND_DISK)
@@ -263,14 +275,13 @@ def first_conflict(staged: DataFrame) -> int | None:
     return None if bad is None else int(bad)
 
 
-
-
-def refresh(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
-            stored_silver: DataFrame, root: str) -> DataFrame:
+def refresh(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame | None,
+            stored_silver: DataFrame | None, root: str) -> DataFrame:
     """The daily job, run for every landed feed run not yet applied: bronze
     merge, silver upsert, the required-fields check on silver as read back,
     then gold when the check passes. A failed check keeps the previous gold
-    and does not stop later runs. Returns one record per applied run.
+    and does not stop later runs. Returns one record per applied run. Without
+    stored tables, the first run loads bronze and silver from nothing.
 
     Every run gets its own bronze, silver and gold version, stamped with the
     run's loaded_at. Rather than looping over runs on the driver, the pending
@@ -281,40 +292,39 @@ def refresh(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
     A run with two different records for one id stops the job; the runs
     before it are applied."""
     log = VersionedLayer(spark, f"{root}/runs", RUN_RECORD_SCHEMA)
-    last = log.latest()
-    runs = pending_runs(feed, _applied(log))
+    stored_bronze = spark.createDataFrame([], spec.BRONZE_SCHEMA) if stored_bronze is None else stored_bronze
+    stored_silver = spark.createDataFrame([], spec.SILVER_SCHEMA) if stored_silver is None else stored_silver
+    start, runs = pending_runs(feed, log)
     bad = None
     if runs:
-        chosen = runs_side(spark, runs)
-        staged = materialize(
-            staged_records(of_runs(feed, [r[RUN] for r in runs]), chosen), "staged")
+        staged = materialize(staged_records(of_runs(feed, [r[RUN] for r in runs]), runs_frame(spark, runs)), "staged")
         bad = first_conflict(staged)
         usable = runs if bad is None else runs[: bad - 1]
         if usable:
-            _apply_runs(spark, root, usable, staged.where(F.col(SEQ) <= len(usable)), last, log,
+            _apply_runs(spark, root, usable, staged.where(F.col(SEQ) <= len(usable)), start, log,
                         stored_bronze, stored_silver)
     if bad is not None:
         raise ValueError(f"run {runs[bad - 1][RUN]} has two different records for one id")
     records = log.log()
     if records is None:
         return spark.createDataFrame([], RUN_RECORD_SCHEMA)
-    return records.select(*RUN_RECORD_SCHEMA.fieldNames())
+    return records.where(F.col(VERSION).isin(list(lineage(log)))).select(*RUN_RECORD_SCHEMA.fieldNames())
 
 
-def _apply_runs(spark: SparkSession, root: str, runs: list, staged: DataFrame, last: int | None,
+def _apply_runs(spark: SparkSession, root: str, runs: list, staged: DataFrame, start: int | None,
                 log: VersionedLayer, stored_bronze: DataFrame, stored_silver: DataFrame) -> None:
     bronze = VersionedLayer(spark, f"{root}/bronze", spec.BRONZE_SCHEMA)
     silver = VersionedLayer(spark, f"{root}/silver", spec.SILVER_SCHEMA)
     gold = VersionedLayer(spark, f"{root}/gold", spec.GOLD_SCHEMA)
     n = len(runs)
-    first = 0 if last is None else last + 1
+    first = log.following()
     final_version = first + n - 1
-    if last is None:
+    if start is None:
         base_bronze, base_silver = stored_bronze, stored_silver
     else:
-        prev = log.log().where(F.col(VERSION) == last).first()
-        base_bronze = bronze.read_from(prev["bronze_path"], last)
-        base_silver = silver.read_from(prev["silver_path"], last)
+        prev = log.log().where(F.col(VERSION) == start).first()
+        base_bronze = bronze.read_from(prev["bronze_path"], start)
+        base_silver = silver.read_from(prev["silver_path"], start)
     final = materialize(scd2_replay(base_bronze, staged, provenance=True), "history")
     stamps = F.array(*[ts_lit(r[STAMP]) for r in runs])
     t1 = ts_lit(runs[0][STAMP])
@@ -324,9 +334,9 @@ def _apply_runs(spark: SparkSession, root: str, runs: list, staged: DataFrame, l
         return (k - 1 + F.lit(first)).cast("int")
 
     # Run index of a row's first version, and of the run that closed it.
-    k_from = F.when(F.col("_run_start"), F.array_position(stamps, F.col(spec.START))).otherwise(1).cast("int")
+    k_from = F.when(F.col("_run_start"), F.col("_start_seq")).otherwise(1).cast("int")
     closed = F.col("_run_end") & F.col(spec.END).isNotNull()
-    k_close = F.when(closed, F.array_position(stamps, F.col(spec.END))).cast("int")
+    k_close = F.when(closed, F.col("_end_seq")).cast("int")
     rows = final.withColumns({"_a": k_from, "_c": k_close})
 
     # Bronze: a row closed by a run is open in the versions before that run.

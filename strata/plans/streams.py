@@ -35,7 +35,7 @@ def streaming_bronze_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze history kept current while feed runs stream in."""
     root = new_scratch_path(spark, "stream-bronze")
     q = bronze_stream(spark, _stream(spark, tables_dir, "feed_records"), _history(spark, tables_dir),
-                      f"{root}/bronze", f"{root}/checkpoint")
+                      f"{root}/bronze", f"{root}/checkpoint", feed=read_table(spark, tables_dir, "feed_records"))
     q.awaitTermination()
     return VersionedLayer(spark, f"{root}/bronze", spec.BRONZE_SCHEMA).read()
 
@@ -47,7 +47,7 @@ def streaming_gold_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = layers_stream(
         spark, _stream(spark, tables_dir, "feed_records"), _history(spark, tables_dir),
         read_table(spark, tables_dir, "brewery_current").select(*spec.SILVER_COLUMNS),
-        f"{root}/layers", f"{root}/checkpoint")
+        f"{root}/layers", f"{root}/checkpoint", feed=read_table(spark, tables_dir, "feed_records"))
     q.awaitTermination()
     silver = VersionedLayer(spark, f"{root}/layers/silver", spec.SILVER_SCHEMA).read()
     return count_by(silver, spec.LOCATION)

@@ -52,7 +52,6 @@ class http_fetcher:
 def _fetch_pages(fetch: Fetch, per_page: int, attempts: int, params: dict):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for page in batch["id"].tolist():
                 ok, n_rows, body, error, tries = False, None, None, None, 0
                 while tries < attempts and not ok:
@@ -65,8 +64,7 @@ def _fetch_pages(fetch: Fetch, per_page: int, attempts: int, params: dict):
                         ok, n_rows, body, error = True, len(parsed), text, None
                     except Exception as exc:
                         error = f"{type(exc).__name__}: {exc}"
-                out.append((page, ok, n_rows, tries, body, error))
-            yield pd.DataFrame(out, columns=["page", "ok", "n_rows", "tries", "body", "error"])
+                yield pd.DataFrame([(page, ok, n_rows, tries, body, error)], columns=["page", "ok", "n_rows", "tries", "body", "error"])
 
     return run
 
@@ -90,7 +88,6 @@ def read_pages(
     attempts: int = 3,
     params: dict | None = None,
     first_wave: int = 16,
-    max_pages: int = 10_000_000,
 ) -> DataFrame:
     """All records of the pages before the first empty page, as rows of ``schema``.
 
@@ -103,9 +100,7 @@ def read_pages(
     start, size = 1, first_wave
     end_page = None
     while end_page is None:
-        if start > max_pages:
-            raise RuntimeError(f"no empty page within {max_pages} pages")
-        stop = min(start + size, max_pages + 1)
+        stop = start + size
         parallelism = max(1, min(stop - start, spark.sparkContext.defaultParallelism))
         fetched = (
             spark.range(start, stop, numPartitions=parallelism)

@@ -1,9 +1,11 @@
 """Bronze (and silver) kept current from a stream of landed feed runs.
 
-Runs must arrive whole and in ascending (loaded_at, run_id); one micro-batch
-may carry several. Each batch applies its runs not yet applied, in order, with
-the one-pass merges of ``strata.operators``, and writes the new layer
-versions numbered by the batch id. A batch replayed after a restart starts
+A batch says that something landed; the landed table ``feed`` says what. Each
+batch applies every landed run not yet applied, whole and in order, with the
+one-pass merges of ``strata.operators``, and writes the new layer versions
+numbered by the batch id. So it does not matter how runs are spread over files,
+or in which order these arrive. Without ``feed``, the batches themselves have
+to hold whole runs in order. A batch replayed after a restart starts
 again from the last version committed before it, so it neither repeats nor
 skips a run.
 """
@@ -17,22 +19,22 @@ from strata import spec
 from strata.operators.runs import STAMP
 from strata.operators.scd1 import check_run_sources, scd1_replay
 from strata.operators.scd2 import scd2_replay
-from strata.plans.jobs import VersionedLayer, _applied, _commit_runs, pending_runs, stage
+from strata.plans.jobs import VersionedLayer, _commit_runs, materialize, pending_runs, stage
 
 
 def bronze_stream(spark: SparkSession, feed_stream: DataFrame, stored: DataFrame, root: str,
-                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                  checkpoint: str, available_now: bool = True, feed: DataFrame | None = None) -> StreamingQuery:
     """Start a stream merging each arriving run into the bronze history kept
     under ``root`` (starting from ``stored``)."""
     layer = VersionedLayer(spark, root, spec.BRONZE_SCHEMA)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        base_n = layer.latest(before=epoch)
-        base = stored if base_n is None else layer.read(base_n)
-        runs = pending_runs(batch, _applied(layer, before=epoch))
+        landed = batch if feed is None else feed
+        base_n, runs = pending_runs(landed, layer, before=epoch)
         if not runs:
             return
-        path = layer.write(scd2_replay(base, stage(batch, runs)), epoch)
+        base = stored if base_n is None else layer.read(base_n)
+        path = layer.write(scd2_replay(base, stage(landed, runs)), epoch)
         _commit_runs(layer, epoch, runs, path)
 
     return _start(feed_stream, apply, checkpoint, available_now)
@@ -40,21 +42,21 @@ def bronze_stream(spark: SparkSession, feed_stream: DataFrame, stored: DataFrame
 
 def layers_stream(spark: SparkSession, feed_stream: DataFrame, stored_bronze: DataFrame,
                   stored_silver: DataFrame, root: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True, feed: DataFrame | None = None) -> StreamingQuery:
     """Start a stream keeping bronze and silver current: every arriving run
     is merged into bronze and upserted into silver with the freshness guard."""
     bronze = VersionedLayer(spark, f"{root}/bronze", spec.BRONZE_SCHEMA)
     silver = VersionedLayer(spark, f"{root}/silver", spec.SILVER_SCHEMA)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        base_n = silver.latest(before=epoch)
-        base_bronze = stored_bronze if base_n is None else bronze.read(base_n)
-        base_silver = stored_silver if base_n is None else silver.read(base_n)
-        runs = pending_runs(batch, _applied(silver, before=epoch))
+        landed = batch if feed is None else feed
+        base_n, runs = pending_runs(landed, silver, before=epoch)
         if not runs:
             return
-        bronze_path = bronze.write(scd2_replay(base_bronze, stage(batch, runs)), epoch)
-        bronze_after = bronze.read_from(bronze_path, epoch)
+        base_bronze = stored_bronze if base_n is None else bronze.read(base_n)
+        base_silver = stored_silver if base_n is None else silver.read(base_n)
+        bronze_after = materialize(scd2_replay(base_bronze, stage(landed, runs), provenance=True), "history")
+        bronze_path = bronze.write(bronze_after.select(*spec.BRONZE_SCHEMA.fieldNames()), epoch)
         stamps = [r[STAMP] for r in runs]
         check_run_sources(bronze_after, stamps[0])
         silver_path = silver.write(scd1_replay(base_silver, bronze_after, stamps, checked=True), epoch)
