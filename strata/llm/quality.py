@@ -50,11 +50,13 @@ def text_counts(docs: DataFrame) -> DataFrame:
     places = F.sort_array(F.filter(F.transform("_order", lambda x, k: F.when(again(x, k), x["i"])), lambda i: i.isNotNull()))
     covered = F.aggregate(places, F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")), lambda s, i: F.struct(
         (s["n"] + F.least(F.lit(3), i - s["last"])).alias("n"), i.alias("last")), lambda s: s["n"])
-    return parts.withColumn("counts", F.struct(
+    counts = F.struct(
         F.size("_w").cast("long").alias("n_words"), F.char_length(F.array_join("_w", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))).drop("_w", "_lines", "_windows", "_order")
+        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    # As a generator's output, the counts are taken once for each row, before any filter that uses them.
+    return parts.drop("counts").select("*", F.explode(F.array(counts)).alias("counts")).drop("_w", "_lines", "_windows", "_order")
 
 
 def measures(counts: Column) -> dict[str, Column]:

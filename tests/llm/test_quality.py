@@ -38,7 +38,7 @@ def test_query_counts_whole_texts_natively(spark, small):
 
 
 def test_rules_are_grown_and_pruned():
-    rows = [{"bad": int(a > 5 and b <= 2), "part": k % 3, "n": 2, "a": float(a), "b": float(b)} for k, (a, b) in enumerate((a, b) for a in range(10) for b in range(6))]
+    rows = [{"bad": int(a > 5 and b <= 2), "part": (a + b) % 3, "n": 2, "a": float(a), "b": float(b)} for a in range(10) for b in range(6)]
     rules = quality.learn_rules(rows, {"a": [float(x) for x in range(10)], "b": [float(x) for x in range(6)]})
     assert len(rules) == 1 and {(c.measure, c.above, c.threshold) for c in rules[0]} == {("a", True, 5.5), ("b", False, 2.5)}
     assert quality.learn_rules([], {}) == []
