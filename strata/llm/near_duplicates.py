@@ -205,12 +205,11 @@ def _grouped(table: DataFrame, groups: DataFrame, node: str, group: str) -> Data
 
 def _first_pairs(shared: DataFrame) -> DataFrame:
     """All pairs of ranges with few classes; in others, each class with the
-    one before it and the first one, in an order that differs by range."""
+    one before it, in an order that differs by range."""
     order = Window.partitionBy("key").orderBy(F.xxhash64("key", "node"), "node")
     before = F.collect_list("node").over(order.rowsBetween(-FEW, -1))
-    some = F.array(F.first("node").over(order), F.coalesce(F.lag("node").over(order), "node"))
-    others = shared.select(F.col("node").alias("a"), F.when(F.col("size") <= FEW + 1, before).otherwise(some).alias("_b"))
-    return _ordered(others.select("a", F.explode("_b").alias("b")))
+    others = shared.select(F.col("node").alias("a"), F.when(F.col("size") <= FEW + 1, before).otherwise(F.slice(before, -1, 1)).alias("_b"))
+    return _ordered(others.where(F.size("_b") > 0).select("a", F.explode("_b").alias("b")))
 
 
 def _stray_pairs(many: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
