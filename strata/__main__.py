@@ -7,6 +7,7 @@ explicit table paths.
     python -m strata refresh --feed /data/feed_records.parquet \\
         --bronze /data/brewery_history.parquet --silver /data/brewery_current.parquet \\
         --root /lake/brewery
+    python -m strata ingest --url https://feed.example/breweries --run-id 1 --root /lake/brewery
 
 Submit it with spark-submit on a cluster; set spark.checkpoint.dir to a
 shared folder for the intermediate tables.
@@ -18,12 +19,15 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import spec
 from strata.plans import bronze, feed, gold, refresh, runlog, silver, streams
+from strata.plans.ingest import ingest
 from strata.plans.jobs import refresh as refresh_job
+from strata.sources.paged import http_fetcher
 
 _MODULES = (gold, bronze, silver, refresh, feed, runlog, streams)
 
@@ -55,6 +59,10 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--bronze", help="stored bronze history (Parquet), used on the first run; without it, bronze starts empty")
     r.add_argument("--silver", help="stored silver table (Parquet), used on the first run; without it, silver starts empty")
     r.add_argument("--root", required=True, help="folder of the versioned layers and their commit log")
+    i = sub.add_parser("ingest", help="fetch the web feed as one run, land it and refresh the layers")
+    i.add_argument("--url", required=True, help="address of the paged feed")
+    i.add_argument("--run-id", required=True, type=int, help="number of this run")
+    i.add_argument("--root", required=True, help="folder of the landed feed, the versioned layers and their commit log")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -73,15 +81,22 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(args.show, truncate=False)
         return 0
-    records = refresh_job(
+    if args.command == "ingest":
+        records = ingest(spark, http_fetcher(args.url), args.run_id, datetime.now(timezone.utc).replace(tzinfo=None), args.root)
+    else:
+        records = _refresh(spark, args)
+    records.orderBy("loaded_at", "run_id").show(max(1, records.count()), truncate=False)
+    return 0
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return refresh_job(
         spark,
         spark.read.parquet(args.feed),
         spark.read.parquet(args.bronze).select(*spec.BRONZE_SCHEMA.fieldNames()) if args.bronze else None,
         spark.read.parquet(args.silver).select(*spec.SILVER_COLUMNS) if args.silver else None,
         args.root,
     )
-    records.orderBy("loaded_at", "run_id").show(max(1, records.count()), truncate=False)
-    return 0
 
 
 if __name__ == "__main__":
