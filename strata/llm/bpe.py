@@ -31,6 +31,8 @@ from strata.sources.tables import read_table
 #: signs and white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _NEVER = 1 << 60
+#: Texts encoded together; the longer, the fewer pieces are encoded twice.
+BLOCK_BYTES = 2 << 20
 
 
 def byte_characters() -> dict[str, int]:
@@ -198,7 +200,7 @@ def encoder(tokenizer: Broadcast) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         merges = _loaded(tokenizer.value)
         out = []
-        for block in spans.blocks(iter([pa.record_batch([texts], ["text"])])):
+        for block in spans.blocks(iter([pa.record_batch([texts], ["text"])]), size=BLOCK_BYTES):
             ids, first = pieces.encode_all(block.column(0), merges.encode_pieces)
             ids = ids.astype("<u4", copy=False)
             out += [ids[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts handled at once; a single longer text is handled alone.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -59,6 +59,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             stop = min(at + rows, max(at + 1, int(np.searchsorted(ends, base + size, "right"))))
             yield batch.slice(at, stop - at)
             at = stop
+        pa.default_memory_pool().release_unused()
 
 
 def _offsets(column: pa.Array) -> np.ndarray:

@@ -100,6 +100,13 @@ def votes(counts: np.ndarray, shouting: np.ndarray) -> np.ndarray:
     return np.hstack([counts > 0, total >= 2, total >= 4, shouting]).astype(np.float64)
 
 
+def _shares(rest: np.ndarray) -> np.ndarray:
+    """How much new evidence each voter has, given how alike voters deviate."""
+    spread = np.sqrt((rest**2).mean(axis=0)) + 1e-9
+    alike = np.abs(rest.T @ rest / max(len(rest), 1) / np.outer(spread, spread))
+    return 1 / np.maximum(1, np.where(alike > 0.1, alike, 0).sum(axis=1))
+
+
 def label_model(fired: np.ndarray, labels: np.ndarray, rounds: int = 30) -> np.ndarray:
     """The probability that each text is toxic, from votes (0 or 1) and
     annotators' labels (0, 1, or NaN where there is none).
@@ -109,7 +116,7 @@ def label_model(fired: np.ndarray, labels: np.ndarray, rounds: int = 30) -> np.n
     much of their evidence is the same; each voter's weight is divided by it.
     """
     share, toxic, clean = 0.1, np.full(fired.shape[1], 0.3), np.full(fired.shape[1], 0.01)
-    right, wrong, weight = 0.95, 0.02, np.ones(fired.shape[1])
+    right, wrong, weight = 0.95, 0.02, _shares(fired - fired.mean(axis=0))
     known = ~np.isnan(labels)
     said = np.where(known, labels, 0)
     chance = np.full(len(fired), share)
@@ -122,11 +129,8 @@ def label_model(fired: np.ndarray, labels: np.ndarray, rounds: int = 30) -> np.n
         clean = ((1 - chance) @ fired + 0.05) / ((1 - chance).sum() + 5)
         right = ((chance * known) @ said + 95) / ((chance * known).sum() + 100)
         wrong = (((1 - chance) * known) @ said + 2) / (((1 - chance) * known).sum() + 100)
-        if turn == rounds // 2 and len(fired) > 2:
-            rest = fired - np.outer(chance, toxic) - np.outer(1 - chance, clean)
-            spread = np.sqrt((rest**2).mean(axis=0)) + 1e-9
-            alike = np.abs(rest.T @ rest / len(rest) / np.outer(spread, spread))
-            weight = 1 / np.maximum(1, np.where(alike > 0.1, alike, 0).sum(axis=1))
+        if turn % 5 == 4:
+            weight = _shares(fired - np.outer(chance, toxic) - np.outer(1 - chance, clean))
     return chance
 
 
@@ -135,11 +139,19 @@ def fit_linear(rows: np.ndarray, chance: np.ndarray, ridge: float = 1.0, steps:
     rows = np.hstack([rows, np.ones((len(rows), 1))])
     weights, penalty = np.zeros(rows.shape[1]), np.full(rows.shape[1], ridge)
     weights[-1], penalty[-1] = -2.0, 0.01
+
+    def loss(weights: np.ndarray) -> float:
+        sums = rows @ weights
+        return float((np.logaddexp(0, sums) - chance * sums).sum() + penalty @ weights**2 / 2)
+
     for _ in range(steps):
         guess = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
         slope = rows.T @ (guess - chance) + penalty * weights
         curve = (rows * (guess * (1 - guess) + 1e-4)[:, None]).T @ rows + np.diag(penalty)
-        weights -= np.linalg.solve(curve, slope)
+        step, size, now = np.linalg.solve(curve, slope), 1.0, loss(weights)
+        while size > 1e-6 and loss(weights - size * step) > now:
+            size /= 2
+        weights -= size * step
     return weights
 
 
@@ -189,11 +201,12 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", rows: int = TRA
     table = np.array([np.frombuffer(r.seen, np.int32) for r in seen]).reshape(-1, n + 3)
     counts, words, shouting = table[:, :n], table[:, n], table[:, n + 1 :]
     labels = np.array([r.toxic for r in seen], np.float64)
-    if not len(table):
+    if len(table):
+        chance = label_model(votes(counts, shouting), labels)
+    else:
         # One made-up text for each insult and a clean one stand in for documents.
         counts, words, labels = np.vstack([np.eye(n, dtype=int) * 2, np.zeros((n, n), int)]), np.full(2 * n, 20), np.repeat([1.0, 0.0], n)
-        shouting = np.zeros((2 * n, 2), int)
-    chance = label_model(votes(counts, shouting), labels)
+        shouting, chance = np.zeros((2 * n, 2), int), labels
     return Classifier(tuple(stems.stems), fit_linear(features(counts, words, shouting), chance))
 
 
