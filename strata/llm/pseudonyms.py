@@ -13,6 +13,8 @@ All of it is built from Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +25,26 @@ ROUNDS = 8
 _FIRST_DAY, _DAYS = "1900-01-01", (17, 4297)
 
 _START, _END = r"(?<![0-9A-Za-z])", r"(?![0-9A-Za-z])"
+#: Digits after the country code, where a country has one length for nearly all numbers.
+_NATIONAL = {8: "45|47|65|852", 9: "27|31|33|34|41|48|61|351|420", 10: "1|7|30|44|52|57|90|91"}
+#: No space here that leads to an address, a date or another number with a form of its own.
+_NO_OTHER = (r"(?! (?:(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])|[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}"
+             r"|[0-9]{3}[-.][0-9]{3}[-.][0-9]{4}))")
+#: No space that leads to a card.
+_NO_CARD = r"(?! [0-9]{4}(?:(?:[ -][0-9]{4}){3}(?![0-9]|[ -][0-9]{4})|[ -][0-9]{6}[ -][0-9]{4}))"
+#: The group before this is no part of a date, an address or a card with longer groups.
+_ALONE = r"(?![0-9A-Za-z]|(?!\3)[./-][0-9]|\3[0-9]{6})"
 #: What each kind of value looks like; the first kind that fits is taken.
 PATTERNS = {
     "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "phone": r"(?<![0-9A-Za-z+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}" + _END
+    "phone": r"(?<![0-9A-Za-z+])\+(?:" + "|".join(rf"(?:{codes})(?: ?\(0\))?(?:{_NO_OTHER}[ ().-]{{0,2}}[0-9]){{{n}}}{_END}" for n, codes in _NATIONAL.items())
+             + rf"|[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)|[0-9]{{1,4}})(?:{_NO_OTHER}{_NO_CARD}[ .-]?[0-9]{{2,4}}){{2,4}}{_END})"
              + r"|(?<![0-9A-Za-z(])\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}" + _END + "|" + _START + r"[0-9]{3}([-.])[0-9]{3}\1[0-9]{4}" + _END,
     "date": _START + r"(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]" + _END + "|" + _START + r"[0-3][0-9]([./])[01][0-9]\2(?:19|20)[0-9]{2}" + _END,
     "social": _START + r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + _END,
     "address": r"(?<![0-9A-Za-z.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])",
-    "card": _START + r"[0-9](?:[ -]?[0-9]){12,18}" + _END,
+    "card": _START + r"(?:[0-9]{13,19}|[0-9]{6}[ -][0-9]{13}|[0-9]{4}([ -])(?:[0-9]{6}\3[0-9]{4,5}|[0-9]{4}\3[0-9]{5}|[0-9]{3}\3[0-9]{3}\3[0-9]{3}"
+            + rf"|[0-9]{{4}}\3[0-9]{{4}}\3[0-9]{{4}}(?:(?=(?:\3[0-9]{{4}}){{4}}(?!\3?[0-9]))|(?:\3[0-9]{{4}}{_ALONE})*(?:\3[0-9]{{1,3}}{_ALONE})?)))" + _END,
     "key": _START + r"AKIA[0-9A-Z]{16}" + _END + r"|(?i:(?<=token = \"|password=|secret=|api_key=))[0-9A-Fa-f]{16,64}" + _END,
 }
 ANY = "|".join(PATTERNS.values())
@@ -102,13 +115,37 @@ def _weighed(digit: Column, place: Column) -> Column:
     return F.when(place % 2 == 1, digit).when(digit > 4, 2 * digit - 9).otherwise(2 * digit)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _card(value: Column, key: str) -> Column:
-    """Keeps the first digit; the last one makes the new number valid."""
-    digits = _only_digits(value)
-    n = F.length(digits)
-    body = F.concat(F.substring(digits, 1, 1), _digits(F.substring(digits, F.lit(2), n - 2), f"{key}/card"))
-    last = F.pmod(-check_sum(F.concat(body, F.lit("0"))), F.lit(10))
-    return F.when(check_sum(digits) % 10 == 0, _refilled(value, F.concat(body, last.cast("string")))).otherwise(value)
+    """Keeps the first digit; the last one makes the new number valid. Null for
+    a number that is not valid."""
+    def other(digits: Column) -> Column:
+        body = F.concat(F.substring(digits, 1, 1), _digits(F.substring(digits, F.lit(2), F.length(digits) - 2), f"{key}/card"))
+        return _with(body, lambda body: _refilled(value, F.concat(body, F.pmod(-check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))))
+
+    return _with(_only_digits(value), lambda digits: F.when(check_sum(digits) % 10 == 0, other(digits)))
+
+
+def _cards(value: Column, key: str) -> Column:
+    """A card number, or a row of groups of four digits. A row may have other
+    numbers before and after a card; the first groups that are valid count."""
+    def state(done: Column, held: Column) -> Column:
+        return F.struct(done.alias("done"), held.alias("held"))
+
+    def step(s: Column, group: Column) -> Column:
+        held, n = F.concat(s["held"], group), F.length(group)
+        size = F.when(n > 5, n).when(group.rlike("[0-9]{4}"), 19).otherwise(19 + n)
+        first = F.length(held) - size
+        card = F.when(first >= 0, _with(F.substring(held, first + 1, size), lambda x: _card(x, key)))
+        return _with(card, lambda card: F.when(card.isNull(), state(s["done"], held)).otherwise(
+            state(F.concat(s["done"], F.substring(held, F.lit(1), first), card), F.lit(""))))
+
+    groups = F.when(value.rlike("^(?:[0-9]{4}[ -]){3}"), F.regexp_extract_all(value, F.lit("[ -]?[0-9]+"), F.lit(0))).otherwise(F.array(value))
+    return F.aggregate(groups, state(F.lit(""), F.lit("")), step, lambda s: F.concat(s["done"], s["held"]))
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -148,7 +185,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), _lettered(F.substring(value, F.lit(5), F.length(value)), [_UPPER, _DIGITS], f"{key}/key")))
         .when(value.rlike("[a-f]"), _lettered(value, ["0123456789abcdef"], f"{key}/key"))
         .when(value.rlike("[A-F]"), _lettered(value, ["0123456789ABCDEF"], f"{key}/key"))
-        .otherwise(_card(value, key)))
+        .otherwise(_cards(value, key)))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
