@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from strata.sources.tables import read_table
 
 MAIN, UNKNOWN, ASIDE = 1, 0, -1
+#: Inside an <article>; aside by a name only, which may tell of the layout around an article.
+ARTICLE, NAMED = 2, -2
 
 _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|select|button|object)\b.*?(?:</\1\s*>|\Z)"
@@ -29,6 +31,8 @@ _ASIDE_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|banners?|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|copyright|disqus|footers?|gdpr"
     r"|legal|login|masthead|menus?|modal|nav|navbar|navigation|newsletters?|notices?|pagination|popups?|promos?|promoted|recommended|related|replies|search|share|sharing"
     r"|sidebars?|signup|social|sponsors?|sponsored|subscribe|subscription|tags|toolbar|topbar|widgets?)(?![a-z])", re.I)
+#: Containers whose articles are comments or teasers of other pages.
+_OTHER_ARTICLES = re.compile(r"(?<![a-z])(?:comments?|disqus|promoted|recommended|related|replies|sponsored)(?![a-z])", re.I)
 _MAIN_NAMES = re.compile(r"(?<![a-z])(?:article|articlebody|content|entry|main|post|story)(?![a-z])", re.I)
 _ASIDE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "head"}
 _INLINE = {
@@ -70,10 +74,14 @@ def _place(tag: str, attributes: str, outside: int) -> int:
         return MAIN
     if tag in ("body", "html"):
         return outside
+    if tag == "article":
+        return ASIDE if outside == ASIDE else ARTICLE
     names = " ".join(_NAMES.findall(attributes)) if "=" in attributes else ""
-    if tag in _ASIDE_TAGS or names and _ASIDE_NAMES.search(names) or tag == "header" and outside != MAIN:
+    if tag in _ASIDE_TAGS or tag == "header" and outside < MAIN:
         return ASIDE
-    if outside == UNKNOWN and (tag == "article" or names and _MAIN_NAMES.search(names)):
+    if names and _ASIDE_NAMES.search(names):
+        return ASIDE if outside in (ARTICLE, ASIDE) or _OTHER_ARTICLES.search(names) else NAMED
+    if outside == UNKNOWN and names and _MAIN_NAMES.search(names):
         return MAIN
     return outside
 
@@ -92,7 +100,7 @@ def text_blocks(page: str) -> list[Block]:
         if text:
             words = text.count(" ") + 1
             inside = len(html.unescape(" ".join(linked)).split())
-            blocks.append(Block(text, words, min(1.0, inside / words), place))
+            blocks.append(Block(text, words, min(1.0, inside / words), max(ASIDE, min(MAIN, place))))
         parts.clear()
         linked.clear()
 

@@ -22,6 +22,14 @@ def test_pages_without_an_article_tag():
     assert html_text.main_text(page) == "\n\n".join(["What happened today", long.strip(), long.strip()])
 
 
+def test_names_of_the_layout_do_not_hide_the_article():
+    article = "<article class='post category-legal tag-search'><h1>The title</h1><p>Short.</p><div class='share'>Send it</div></article>"
+    comment = "<article><p>I like this very much, says a reader of this page to all.</p></article>"
+    for wrapper in ("has-sidebar", "content-sidebar-wrap", "site"):
+        page = f"<div id='content'><div class='{wrapper}'>{article}<div class='sidebar'><p>More of it</p></div><div id='comments'>{comment}</div></div></div>"
+        assert html_text.main_text(page) == "The title\n\nShort."
+
+
 def test_every_page_has_a_row(spark, small):
     got = {r.page_id: r for r in html_text.page_texts(spark, small).collect()}
     pages = spark.read.parquet(f"{small}/pages.parquet").collect()
