@@ -21,6 +21,8 @@ from strata.llm import spans
 #: No pair of tokens has this rank.
 NEVER = np.int64(1 << 38)
 _SLOTS = 1 << 20
+#: Tokens merged together, besides the last word; places must stay below 2^24.
+SLICE = 1 << 22
 
 
 class PairTable:
@@ -59,9 +61,15 @@ class PairTable:
 
     def merge(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Joins pairs in many words at once. ``ids`` has their first tokens in
-        a row, ``sizes`` how many each word has (one at least). In each turn
-        every word joins its first pair of the lowest rank. Returns the tokens
-        left and how many each word has of them."""
+        a row, ``sizes`` how many each word has (one at least, and far fewer
+        than 2^24). In each turn every word joins its first pair of the lowest
+        rank. Returns the tokens left and how many each word has of them."""
+        ends = np.cumsum(sizes)
+        cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, len(ids), SLICE)), len(sizes)))
+        parts = [self._merge(ids[ends[a] - sizes[a] : ends[b - 1]], sizes[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+        return np.concatenate([x for x, _ in parts]), np.concatenate([n for _, n in parts])
+
+    def _merge(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         final = sizes.copy()
         ids = ids.astype(np.int64)
         words, over = np.arange(len(sizes)), []

@@ -55,6 +55,13 @@ def test_blocks_equal_the_library(byte_level, word_level, texts):
             assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_merges_reach_every_word_of_a_very_long_text():
+    table = pieces.PairTable(np.array([[1, 2], [3, 1]]), np.array([3, 4]))
+    rows = (1 << 24) // 5 + 9
+    ids, sizes = table.merge(np.tile(np.array([1, 2, 1, 2, 2]), rows), np.tile([3, 2], rows))
+    assert (sizes.reshape(-1, 2) == [1, 2]).all() and (ids.reshape(-1, 3) == [4, 2, 2]).all()
+
+
 def test_decoder_waits_for_whole_characters(byte_level):
     merges, _ = byte_level
     text = "naïve 日本語 🎈 end"
