@@ -1,4 +1,7 @@
-"""Byte-pair encoding and decoding as transducers with constant memory.
+"""Byte-pair encoding and decoding, with transducers for words of any length.
+
+Words that fit in a short buffer, nearly all, are merged whole, many at once.
+Longer ones are streamed.
 
 Merging pairs by rank seems to need a whole word at once, but a merge can only
 be upset from the right by a chain of earlier ones, each of which starts in
