@@ -14,6 +14,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urljoin
 
@@ -28,6 +29,7 @@ _TAGS = re.compile(r"<[a-z/!?][^>]*(?:>|\Z)", re.I)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)(?:</title|\Z)", re.I | re.S)
 _LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
 _LINKS = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_CHUNK = re.compile(rb"([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 SCHEMA = ("warc_type string, record_id string, refers_to string, target_uri string, warc_date string, content_type string, "
@@ -67,6 +69,43 @@ def plain_text(page: str) -> str:
     return "\n".join(x for line in text.split("\n") if (x := " ".join(line.split())))
 
 
+def _joined(body: bytes) -> bytes:
+    """A body sent in chunks, which may be cut off; others stay."""
+    out, at = [], 0
+    while size := _CHUNK.match(body, at):
+        at = size.end() + int(size[1], 16)
+        out.append(body[size.end() : at])
+        if at == size.end():
+            break
+        at += 2
+    return b"".join(out) if out else body
+
+
+def _inflated(body: bytes) -> bytes:
+    """A body packed with gzip or deflate, with or without zlib's header; it
+    may be cut off. Others stay."""
+    for form in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        out, rest = [], body
+        try:
+            while rest:
+                stream = zlib.decompressobj(form)
+                out.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            pass
+        if out:
+            return b"".join(out)
+    return body
+
+
+def _plain(body: bytes, codings: str) -> bytes:
+    """``body`` without the codings of a header, the last of which comes off first."""
+    undo = {"chunked": _joined, "gzip": _inflated, "x-gzip": _inflated, "deflate": _inflated}
+    for name in reversed(codings.lower().split(",")):
+        body = undo.get(name.strip(), bytes)(body)
+    return body
+
+
 def _decoded(payload: bytes, content_type: str) -> str:
     named = _CHARSET.search(content_type)
     try:
@@ -100,8 +139,10 @@ def derivatives(record: bytes) -> list[dict]:
         return []
     size = names.get("content-length", "")
     status, headers, payload = parse_headers(rest[: int(size)] if size.isdigit() else rest)
-    kind = next((v for k, v in headers.items() if k.lower() == "content-type"), "")
-    page = _decoded(payload, kind)
+    http = {k.lower(): v for k, v in headers.items()}
+    kind = http.get("content-type", "").lower()
+    payload = _plain(payload, http.get("transfer-encoding", ""))
+    page = _decoded(_plain(payload, http.get("content-encoding", "")), kind)
     textual = not kind or "html" in kind or kind.startswith("text/")
     payload_digest = names.get("warc-payload-digest") or digest(payload)
     out = []

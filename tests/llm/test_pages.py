@@ -1,5 +1,7 @@
 import base64
+import gzip
 import hashlib
+import zlib
 
 from strata.llm import html_text, warc
 
@@ -39,8 +41,8 @@ def test_every_page_has_a_row(spark, small):
         assert got[page.page_id].n_chars == len(text) and text and "<" not in text.replace("<>", "") or "&lt;" in page.html
 
 
-def response(payload, headers=""):
-    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nX-A: 1\r\n\r\n" + payload
+def response(payload, headers="", http=b"Content-Type: text/html; charset=utf-8\r\nX-A: 1"):
+    block = b"HTTP/1.1 200 OK\r\n" + http + b"\r\n\r\n" + payload
     return b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Target-URI: http://a.example/x/\r\n" + headers.encode() + b"Content-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n"
 
 
@@ -55,6 +57,19 @@ def test_derivatives_refer_to_their_response():
     assert warc.derivatives(response(payload, "WARC-Payload-Digest: sha1:ABC\r\n"))[0]["source_payload_digest"] == "sha1:ABC"
 
 
+def test_payloads_are_unpacked():
+    page = "<title>T</title><p>Lé</p>".encode()
+    packed, kind = gzip.compress(page), b"Content-Type: Text/HTML"
+    chunks = b"5;a=b\r\n" + packed[:5] + b"\r\n%X\r\n" % len(packed[5:]) + packed[5:] + b"\r\n0\r\n\r\n"
+    for payload, http in (
+        (page, b""), (b"%x\r\n" % len(page) + page + b"\r\n0\r\n\r\n", b"\r\ntransfer-encoding: chunked"), (packed, b"\r\nContent-Encoding: gzip"),
+        (zlib.compress(page), b"\r\nContent-Encoding: deflate"), (zlib.compress(page)[2:-4], b"\r\nContent-Encoding: deflate"),
+        (chunks, b"\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip"), (page, b"\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip"),
+    ):
+        meta, text = warc.derivatives(response(payload, http=kind + http))
+        assert text["block"] == "Lé" and "title: T\r\n" in meta["block"]
+
+
 def test_other_records_give_nothing(spark):
     rows = [(1, response(b"<p>a")), (2, None), (3, b""), (4, b"WARC/1.1\r\nWARC-Type: request\r\n\r\n"), (5, response(b"")), (1, response(b"<p>a"))]
     got = warc.build_derivatives(spark.createDataFrame(rows, "block int, record binary"))
