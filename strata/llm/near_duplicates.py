@@ -81,9 +81,9 @@ def range_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     size, bands = len(shingles), _bands(percent)
     own = next(k for k in range(len(bands)) if bands[k + 1][0] > size)
     out = []
-    for k in (own, own - 1):
-        if k < 0 or k < own and size * percent >= 100 * bands[own][0]:
-            continue
+    for k in range(own, -1, -1):
+        if k < own and size * percent >= 100 * bands[k + 1][0]:
+            break
         _, spare, ranges = bands[k]
         if not ranges:
             continue

@@ -89,3 +89,12 @@ def test_one_document_of_each_group_stays(spark):
 def test_short_texts_are_one_shingle():
     sets = near_duplicates.shingle_sets(pa.array(["a b", "A  b", "a b c d e", None]), 4)
     assert [len(s) for s in sets] == [1, 1, 2, 0] and sets[0] == sets[1]
+
+
+def test_similar_sets_of_very_different_sizes_share_a_key():
+    rng = np.random.default_rng(5)
+    for percent in (20, 50, 60, 80):
+        for size in (10, 100, 777):
+            one = np.unique(rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2))
+            part = np.sort(rng.permutation(one)[: -(-len(one) * percent // 100)])
+            assert len(np.intersect1d(near_duplicates.range_keys(one, percent), near_duplicates.range_keys(part, percent)))
