@@ -191,16 +191,16 @@ def _frequent_words(docs: DataFrame, bits: int) -> np.ndarray:
     return np.sort(np.array([r.word for r in often], np.int64).view(np.uint64))
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    """The distinct pairs of each block and their numbers, by part."""
-    for block in spans.blocks(batches, size=BLOCK_BYTES):
-        line, _ = sequences(block.column("text"))
-        words, ids = np.unique(line, return_inverse=True)
-        pairs, n = np.unique((ids[:-1] << 32 | ids[1:])[line[:-1] != END], return_counts=True)
-        left, right = words[pairs >> 32], words[pairs & 0xFFFFFFFF]
-        parts = layout.pair_parts(left, right)
-        order = np.argsort(parts, kind="stable")
-        yield from _dealt(parts[order], left[order], right[order], n[order])
+def _block_pairs(texts: pa.Array, layout: Layout) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of some texts: part, left and right word, number; the
+    parts in order."""
+    line, _ = sequences(texts)
+    words, ids = np.unique(line, return_inverse=True)
+    pairs, n = np.unique((ids[:-1] << 32 | ids[1:])[line[:-1] != END], return_counts=True)
+    left, right = words[pairs >> 32], words[pairs & 0xFFFFFFFF]
+    parts = layout.pair_parts(left, right)
+    order = np.argsort(parts, kind="stable")
+    return parts[order], left[order], right[order], n[order]
 
 
 def _dealt(parts: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -210,6 +210,22 @@ def _dealt(parts: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([parts[a]]), *[pa.array([c[a:b].tobytes()], pa.binary()) for c in columns]], ["part", *"abc"[: len(columns)]])
 
 
+def _counts_before(right: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The second words of distinct pairs, with their tokens and words before."""
+    words, tokens, before, _ = _summed(right, n, np.ones(len(n), np.int64))
+    counts = np.zeros((len(words), _COUNTS), np.int64)
+    counts[:, 0], counts[:, 1] = tokens, before
+    return words, counts
+
+
+def _counts_after(left: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first words of distinct pairs, with the words after, by how often."""
+    words, ids = np.unique(left, return_inverse=True)
+    counts = np.zeros((len(words), _COUNTS), np.int64)
+    counts[:, 2:] = np.bincount(ids * 5 + np.minimum(n, 5) - 1, minlength=5 * len(words)).reshape(-1, 5)
+    return words, counts
+
+
 def _by_part(batches: Iterator[pa.RecordBatch], merge) -> Iterator[tuple[int, list[np.ndarray]]]:
     """The merged columns of each part, whose rows come one after the other.
     Rows are merged as they come, so that memory follows the distinct entries."""
@@ -251,17 +267,16 @@ def fit(docs: DataFrame) -> Model:
         _, n, at = _summed(layout.keys(left.view(np.uint64), right.view(np.uint64)), n)
         return [left[at], right[at], n]
 
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in spans.blocks(batches, size=BLOCK_BYTES):
+            yield from _dealt(*_block_pairs(block.column("text"), layout))
+
     def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, (left, right, n) in _by_part(batches, merged_pairs):
             left, right = left.view(np.uint64), right.view(np.uint64)
             put_file(folder, f"pairs-{part}-{title}", layout.keys(left, right).tobytes() + n.astype("<f4").tobytes())
-            words, tokens, before, _ = _summed(right, n, np.ones(len(n), np.int64))
-            after, ids = np.unique(left, return_inverse=True)
-            times = np.bincount(ids * 5 + np.minimum(n, 5) - 1, minlength=5 * len(after)).reshape(-1, 5)
-            none = np.zeros((len(words), 5), np.int64)
-            for names, counts in ((words, np.column_stack([tokens, before, none])), (after, np.column_stack([np.zeros((len(after), 2), np.int64), times]))):
-                parts = layout.word_parts(names)
-                yield from _dealt(parts, names, counts)
+            for names, counts in (_counts_before(right, n), _counts_after(left, n)):
+                yield from _dealt(layout.word_parts(names), names, counts)
 
     def merged_words(rows: list[list[np.ndarray]]) -> list[np.ndarray]:
         names = np.concatenate([r[0] for r in rows]).view(np.uint64)
@@ -279,7 +294,7 @@ def fit(docs: DataFrame) -> Model:
     def together(rows: DataFrame) -> DataFrame:
         return rows.repartition(1 << bits, "part").sortWithinPartitions("part")
 
-    pairs = docs.select("text").mapInArrow(lambda batches: _count_pairs(batches, layout), "part bigint, a binary, b binary, c binary")
+    pairs = docs.select("text").mapInArrow(count_pairs, "part bigint, a binary, b binary, c binary")
     words = together(pairs).mapInArrow(store_pairs, "part bigint, a binary, b binary")
     sums = together(words).mapInArrow(store_words, "totals array<bigint>").agg(*[F.sum(F.col("totals")[k]) for k in range(13)]).first()
     tokens, vocabulary, types, *counts = [x or 0 for x in sums]
@@ -303,7 +318,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
 
     @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base_score: double, score: double>")
     def score(texts: pa.Array) -> pa.Array:
-        blocks = spans.blocks(iter([pa.record_batch([texts], ["text"])]), size=BLOCK_BYTES // 2)
+        blocks = spans.blocks(iter([pa.record_batch([texts], ["text"])]), size=BLOCK_BYTES // 3)
         return pa.chunked_array([shared.value.score(block.column(0)) for block in blocks]).combine_chunks()
 
     return docs.withColumn("likelihood", score(F.col("text")))
