@@ -159,10 +159,8 @@ def scd2_replay(history: DataFrame, staged: DataFrame, provenance: bool = False)
     Equal to merging the runs one by one (``scd2_merge``) but computed in one
     pass. ``staged`` must hold distinct records with one record per non-null
     id per run (see ``strata.operators.runs.require_unique_keys``). With
-    ``provenance``, two flags tell which stamps the runs set: ``_run_start``
-    (the row was appended by a run) and ``_run_end`` (a run closed it); see
-    ``rewind``. ``_start_seq`` and ``_end_seq`` have these runs' run_seq, which
-    tells runs with equal stamps apart."""
+    ``provenance``, ``_start_seq`` and ``_end_seq`` have the run_seq of the runs
+    that started and ended a version, null where none did."""
     line = timeline(history, staged)
     later = Window.partitionBy("id").orderBy(SEQ).rowsBetween(1, Window.unboundedFollowing)
     line = line.withColumns({
@@ -176,8 +174,6 @@ def scd2_replay(history: DataFrame, staged: DataFrame, provenance: bool = False)
         .when(F.col("_t1").isNull(), F.col(END))
         .when(F.col("_key") != F.col("_k1"), F.col("_t1"))
         .otherwise(F.col("_next_change")).alias(END),
-        (~is_s).alias("_run_start"),
-        (~is_s | F.col("_t1").isNotNull()).alias("_run_end"),
         F.when(~is_s, F.col(SEQ)).alias("_start_seq"),
         F.when(~is_s, F.col("_next_append_seq"))
         .when(F.col("_key") != F.col("_k1"), F.col("_first_seq"))
@@ -185,25 +181,25 @@ def scd2_replay(history: DataFrame, staged: DataFrame, provenance: bool = False)
     )
     none = F.lit(None).cast("int")
     untouched = history.where(F.col("id").isNull() | F.col(END).isNotNull()).select(
-        *BRONZE_COLUMNS, F.lit(False).alias("_run_start"), F.lit(False).alias("_run_end"),
-        none.alias("_start_seq"), none.alias("_end_seq"))
+        *BRONZE_COLUMNS, none.alias("_start_seq"), none.alias("_end_seq"))
     null_ids = staged.where(F.col("id").isNull()).select(
         *spec.FEED_COLUMNS, F.col(STAMP).cast(_NTZ).alias(START), _null_ts().alias(END),
-        F.lit(True).alias("_run_start"), F.lit(True).alias("_run_end"),
         F.col(SEQ).cast("int").alias("_start_seq"), none.alias("_end_seq"))
     out = untouched.unionByName(rebuilt).unionByName(null_ids)
     return out if provenance else out.select(*BRONZE_COLUMNS)
 
 
-def rewind(replayed: DataFrame, stamp) -> DataFrame:
-    """History as it stood right after the run stamped ``stamp``, from the
-    result of ``scd2_replay(..., provenance=True)``: rows appended later are
-    dropped and rows closed later are open again."""
+def take_back(history: DataFrame, stamp, inclusive: bool = False) -> DataFrame:
+    """History without the runs stamped after ``stamp`` (with ``inclusive``, at
+    it or after): versions that they started are gone and versions that they
+    ended are open again. Everything else stays as stored, repeats included."""
     t = ts_lit(stamp)
-    kept = replayed.where(~F.col("_run_start") | (F.col(START) <= t))
-    reopen = F.col("_run_end") & F.col(END).isNotNull() & (F.col(END) > t)
-    return kept.select(
-        *spec.FEED_COLUMNS, START, F.when(reopen, _null_ts()).otherwise(F.col(END)).alias(END))
+
+    def later(c: Column) -> Column:
+        return c >= t if inclusive else c > t
+
+    kept = history.where(F.coalesce(~later(F.col(START)), F.lit(True)))
+    return kept.withColumn(END, F.when(later(F.col(END)), _null_ts()).otherwise(F.col(END)))
 
 
 def run_changes(history: DataFrame, staged: DataFrame, runs: DataFrame) -> DataFrame:

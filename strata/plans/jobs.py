@@ -1,203 +1,125 @@
-"""The layer jobs: bronze history load, silver upsert, gold counts, and the
-daily refresh that chains them per feed run.
+"""The layer jobs: bronze history, silver, gold, and the daily refresh.
 
-Every step writes the versions of a layer it produces to a fresh folder,
-partitioned by country, as row states: each row carries the range of versions
-it belongs to, ``version_from`` to ``version_to``, so a row that several
-versions share is stored once:
+A job applies the landed feed runs that its log does not have yet, in order of
+their stamps. Tables lie in plain folders under its root:
 
-    <root>/parts/<first>-<last>/country=.../part-*.parquet
+    bronze/<step>/country=...   the history
+    silver/<step>/country=...   silver after each run of the step, by run_id
+    gold/<step>/country=...     gold of each run that passed its check, by run_id
+    runs                        the log: a record for each applied run
 
-and appends records to a commit log, ``<root>/commits``, naming the folder
-of each version. A version becomes current only once committed, so a job
-stopped half-way leaves the previous version current, and running it again
-resumes with the first run not yet applied. A step never overwrites the
-folder it reads, and a replayed run is skipped, so replays change nothing.
+Bronze is updated where it lies: only the countries that a run changes are read
+in full and written again. Everything else goes to the folder of a new step,
+and counts once the log names it.
+
+Stamps tell what each run did to bronze. So when a run lands late, or was cut off
+half-way, all runs from its stamp on are taken back and applied again.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import spec
-from strata.functions.cleanse import cleanse
 from strata.functions.stamps import ts_lit
 from strata.operators.aggregate import count_by
 from strata.operators.quality import check_non_empty, missing_any, require
-from strata.operators.runs import (
-    RUN, SEQ, STAMP, conflicting_keys, landing_runs, of_runs, require_unique_keys, staged_records,
-)
-from strata.operators.scd1 import check_run_sources, scd1_replay
-from strata.operators.scd2 import scd2_replay
-from strata.sources.layers import is_dir, new_scratch_path, plain_path, read_layer, write_layer
+from strata.operators.runs import RUN, SEQ, STAMP, conflicting_keys, of_runs, require_unique_keys, staged_records
+from strata.operators.scd1 import scd1_init, scd1_replay, silver_source
+from strata.operators.scd2 import scd2_init, scd2_replay, take_back
+from strata.sources.layers import is_dir, new_scratch_path, replace_partitions, require_layer, write_layer
 
 _NTZ = T.TimestampNTZType()
-VERSION = "version"
+#: Set on rows whose country is '', which a folder name cannot tell from null.
+_BLANK = T.StructField("country_blank", T.BooleanType())
+
 RUN_RECORD_SCHEMA = T.StructType([
     T.StructField(RUN, T.LongType()), T.StructField("loaded_at", _NTZ),
     T.StructField("bronze_rows", T.LongType()), T.StructField("silver_rows", T.LongType()),
     T.StructField("invalid_rows", T.LongType()), T.StructField("gold_written", T.BooleanType()),
     T.StructField("gold_groups", T.LongType()),
 ])
-
-
-FROM, TO = "version_from", "version_to"
+_LOG_SCHEMA = T.StructType([
+    *RUN_RECORD_SCHEMA.fields, T.StructField("records", T.LongType()), T.StructField("step", T.IntegerType()),
+    T.StructField("bronze_step", T.IntegerType()), T.StructField("finished", T.BooleanType())])
 
 
 @dataclass
-class VersionedLayer:
-    """A table kept as numbered versions under ``root``, made current by
-    records appended to its commit log (version, run_id, loaded_at, path)."""
-
-    spark: SparkSession
-    root: str
-    schema: T.StructType
-
-    def with_range(self) -> T.StructType:
-        extra = [T.StructField(FROM, T.IntegerType()), T.StructField(TO, T.IntegerType())]
-        return T.StructType(list(self.schema.fields) + extra)
-
-    def log(self, before: int | None = None) -> DataFrame | None:
-        """Commit records, optionally only those of versions below ``before``."""
-        if not is_dir(self.spark, f"{self.root}/commits"):
-            return None
-        records = self.spark.read.parquet(f"{self.root}/commits")
-        return records if before is None else records.where(F.col(VERSION) < before)
-
-    def latest(self, before: int | None = None) -> int | None:
-        records = self.log(before)
-        if records is None:
-            return None
-        n = records.agg(F.max(VERSION)).first()[0]
-        return None if n is None else int(n)
-
-    def following(self) -> int:
-        """The number of the next version."""
-        n = self.latest()
-        return 0 if n is None else n + 1
-
-    def states(self, path: str) -> DataFrame:
-        """The row states stored in folder ``path``."""
-        return read_layer(self.spark, path, self.with_range())
-
-    def read_from(self, path: str, n: int) -> DataFrame:
-        """Version ``n`` stored in folder ``path``."""
-        rows = self.states(path).where((F.col(FROM) <= n) & (F.col(TO) >= n))
-        return rows.select(*self.schema.fieldNames())
-
-    def path_of(self, n: int) -> str:
-        return self.log().where(F.col(VERSION) == n).select("path").first()["path"]
-
-    def read(self, n: int | None = None) -> DataFrame | None:
-        n = self.latest() if n is None else n
-        return None if n is None else self.read_from(self.path_of(n), n)
-
-    def write(self, df: DataFrame, n: int) -> str:
-        """Write ``df`` as version ``n`` alone."""
-        one = F.lit(n).cast("int")
-        return self.write_states(df.withColumns({FROM: one, TO: one}), n, n)
-
-    def write_states(self, df: DataFrame, first: int, last: int) -> str:
-        """Write row states of versions ``first``..``last`` (``df`` carries
-        version_from and version_to) to one folder partitioned by country."""
-        path = f"{self.root}/parts/{first}-{last}"
-        target = plain_path(self.spark, path)
-        for f in df.inputFiles():
-            f = plain_path(self.spark, f)
-            if f == target or f.startswith(target + "/"):
-                raise ValueError(f"refusing to overwrite {path}: the plan reads it")
-        (df.hint("rebalance", spec.PARTITION).sortWithinPartitions(spec.PARTITION, FROM)
-           .write.mode("overwrite").partitionBy(spec.PARTITION).parquet(path))
-        return path
-
-    def commit(self, records: DataFrame) -> None:
-        records.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
-
-
-def per_version_counts(states: DataFrame, first: int, last: int, flag: Column | None = None) -> dict:
-    """Rows of every version ``first``..``last`` of a table stored as row
-    states, and how many of them satisfy ``flag``. Each state adds one at its
-    first version and removes one after its last, so only these events are
-    aggregated, never the versions themselves."""
-    flag = F.lit(False) if flag is None else flag
-    f = F.coalesce(flag, F.lit(False)).cast("long")
-    events = states.select(F.col(FROM).alias("_v"), F.lit(1).alias("_d"), f.alias("_f")).unionByName(
-        states.select((F.col(TO) + 1).alias("_v"), F.lit(-1).alias("_d"), (-f).alias("_f")))
-    deltas = {r["_v"]: (r["n"], r["m"]) for r in events.groupBy("_v").agg(
-        F.sum("_d").alias("n"), F.sum("_f").alias("m")).collect()}
-    out, rows, flagged = {}, 0, 0
-    for v in sorted(k for k in deltas if k < first):
-        rows, flagged = rows + deltas[v][0], flagged + deltas[v][1]
-    for v in range(first, last + 1):
-        d = deltas.get(v, (0, 0))
-        rows, flagged = rows + d[0], flagged + d[1]
-        out[v] = (int(rows), int(flagged))
-    return out
-
-
-def _order(run) -> tuple:
-    """Runs apply in ascending (stamp, run_id)."""
-    return run[STAMP], run[RUN]
-
-
-def lineage(layer: VersionedLayer, before: int | None = None) -> dict[int, list]:
-    """The versions that led to the latest one, newest first, each with the
-    runs it applied. A version that was replaced because a run landed late is
-    not among them."""
-    records = layer.log(before)
-    by_version: dict[int, list] = {}
-    if records is not None:
-        for r in records.select(VERSION, RUN, F.col("loaded_at").alias(STAMP)).collect():
-            by_version.setdefault(int(r[VERSION]), []).append(r)
-    kept: dict[int, list] = {}
-    oldest = None
-    for version in sorted(by_version, reverse=True):
-        runs = by_version[version]
-        if oldest is None or max(map(_order, runs)) < oldest:
-            kept[version], oldest = runs, min(map(_order, runs))
-    return kept
-
-
-def pending_runs(feed: DataFrame, layer: VersionedLayer, before: int | None = None) -> tuple[int | None, list]:
-    """The version to start from and the runs to apply to it, in order.
-
-    Pending are the landed runs that the commit log does not have. Usually
-    they follow the latest version. When one landed late, the start is the
-    last version without any later run, and those later runs are applied
-    again; if the feed no longer has one of them, this is an error."""
-    versions = lineage(layer, before)
-    landed = sorted(landing_runs(feed).collect(), key=_order)
-    applied = {r[RUN] for runs in versions.values() for r in runs}
-    missing = [r for r in landed if r[RUN] not in applied]
-    if not missing:
-        return max(versions, default=None), []
-    base = next((v for v, runs in versions.items() if max(map(_order, runs)) < _order(missing[0])), None)
-    again = {r[RUN] for v, runs in versions.items() if base is None or v > base for r in runs}
-    if gone := again - {r[RUN] for r in landed}:
-        raise ValueError(f"run {missing[0][RUN]} landed late and the feed no longer has the later runs {sorted(gone)}")
-    return base, [r for r in landed if r[RUN] not in applied or r[RUN] in again]
-
-
-def runs_frame(spark: SparkSession, runs: list) -> DataFrame:
-    """The chosen runs as a DataFrame with run_seq renumbered 1..n."""
-    rows = [(int(r[RUN]), r[STAMP].isoformat(sep=" "), i + 1) for i, r in enumerate(runs)]
-    df = spark.createDataFrame(rows, f"{RUN} long, _s string, {SEQ} int")
-    return df.select(RUN, F.col("_s").cast(_NTZ).alias(STAMP), SEQ)
+class Runs:
+    """Runs to apply in one step, in order. ``since`` is set when bronze has to
+    be taken back to before that stamp first."""
+
+    due: list[Row]
+    since: object = None
+
+    def frame(self, spark: SparkSession) -> DataFrame:
+        rows = [(int(r[RUN]), r[STAMP].isoformat(sep=" "), i + 1) for i, r in enumerate(self.due)]
+        df = spark.createDataFrame(rows, f"{RUN} long, _s string, {SEQ} int")
+        return df.select(RUN, F.col("_s").cast(_NTZ).alias(STAMP), SEQ)
+
+
+class RunLog:
+    """The record of applied runs under ``root``. A run that was applied again
+    counts as recorded last."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.path = spark, f"{root}/runs"
+        rows = spark.read.schema(_LOG_SCHEMA).parquet(self.path).collect() if is_dir(spark, self.path) else []
+        self.records: dict[int, Row] = {}
+        for r in sorted(rows, key=lambda r: (r["step"], r["finished"])):
+            self.records[r[RUN]] = r
+        self.step = max((r["step"] for r in rows), default=0) + 1
+        self.bronze_step = max((r["bronze_step"] for r in rows), default=None)
+
+    def last(self, before: object = None) -> Row | None:
+        """The last applied run, or the last one stamped before ``before``."""
+        applied = [r for r in self.records.values() if r["finished"] and (before is None or r["loaded_at"] < before)]
+        return max(applied, key=lambda r: (r["loaded_at"], r[RUN]), default=None)
+
+    def due(self, feed: DataFrame) -> Runs:
+        """The landed runs to apply: those not recorded, or recorded with another
+        number of records. Usually they follow all applied ones. If not, the
+        applied ones from their first stamp on are due again; that the feed no
+        longer has one of those is an error."""
+        landed = feed.groupBy(RUN).agg(F.min("loaded_at").alias(STAMP), F.count("*").alias("records")).collect()
+        landed.sort(key=lambda r: (r[STAMP], r[RUN]))
+        new = [r for r in landed if r[RUN] not in self.records or not self.records[r[RUN]]["finished"] or self.records[r[RUN]]["records"] != r["records"]]
+        if not new:
+            return Runs([])
+        begun = [r for r in self.records.values() if (r["loaded_at"], r[RUN]) >= (new[0][STAMP], new[0][RUN]) or not r["finished"] or r[RUN] in {n[RUN] for n in new}]
+        if not begun:
+            return Runs(new)
+        since = min(new[0][STAMP], *[r["loaded_at"] for r in begun])
+        gone = {r[RUN] for r in self.records.values() if r["finished"] and r["loaded_at"] >= since} - {r[RUN] for r in landed}
+        if gone:
+            raise ValueError(f"run {new[0][RUN]} landed late and the feed no longer has the later runs {sorted(gone)}")
+        return Runs([r for r in landed if r[STAMP] >= since], since)
+
+    def add(self, runs: Runs, bronze_step: int, finished: bool, results: list[dict] | None = None) -> None:
+        """Records the runs: as begun before bronze changes, as finished at the end."""
+        results = results or [{} for _ in runs.due]
+        rows = [(int(r[RUN]), r[STAMP].isoformat(sep=" "), *[x.get(c) for c in RUN_RECORD_SCHEMA.fieldNames()[2:]], int(r["records"]), self.step, bronze_step, finished)
+                for r, x in zip(runs.due, results)]
+        text = T.StructType([T.StructField("loaded_at", T.StringType()) if f.name == "loaded_at" else f for f in _LOG_SCHEMA.fields])
+        self.spark.createDataFrame(rows, text).withColumn("loaded_at", F.col("loaded_at").cast(_NTZ)).coalesce(1).write.mode("append").parquet(self.path)
 
 
 def stage(feed: DataFrame, runs: list) -> DataFrame:
     """Distinct records of the chosen runs, checked for conflicting ids and
     written once to the scratch folder, since the merge reads them twice."""
-    staged = materialize(staged_records(of_runs(feed, [r[RUN] for r in runs]), runs_frame(feed.sparkSession, runs)), "staged")
+    staged = _staged(feed, Runs(runs))
     require_unique_keys(staged)
     return staged
 
 
+def _staged(feed: DataFrame, runs: Runs) -> DataFrame:
+    return materialize(staged_records(of_runs(feed, [r[RUN] for r in runs.due]), runs.frame(feed.sparkSession)), "staged")
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh scratch folder and read it back: later plans
     start from the written rows instead of recomputing the lineage."""
@@ -206,69 +128,140 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def bronze_load(spark: SparkSession, feed: DataFrame, stored: DataFrame, root: str) -> DataFrame:
-    """Apply every feed run not yet applied to the history, write the new
-    version partitioned by country and return the history as computed.
-
-    The history starts from ``stored`` on the first call and from the last
-    committed version afterwards. The returned DataFrame is persisted (it was
-    just computed for the write); call ``unpersist()`` when done with it."""
-    layer = VersionedLayer(spark, root, spec.BRONZE_SCHEMA)
-    start, runs = pending_runs(feed, layer)
-    base = stored if start is None else layer.read(start)
-    if not runs:
-        return base
-    history = scd2_replay(base, stage(feed, runs)).persist(StorageLevel.MEMORY_AND_DISK)
-    n = layer.following()
-    _commit_runs(layer, n, runs, layer.write(history, n))
-    return history
-
-
-def _commit_runs(layer: VersionedLayer, n: int, runs: list, path: str) -> None:
-    rows = [(n, int(r[RUN]), r[STAMP].isoformat(sep=" "), path) for r in runs]
-    rec = layer.spark.createDataFrame(rows, f"{VERSION} int, {RUN} long, _s string, path string").select(
-        VERSION, RUN, F.col("_s").cast(_NTZ).alias("loaded_at"), "path")
-    layer.commit(rec)
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` as it is written."""
+    return df.withColumn(_BLANK.name, F.when(F.col(spec.PARTITION) == "", True))
 
 
-def silver_load(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
-                stored_silver: DataFrame, root: str) -> DataFrame:
-    """Bronze and silver after every pending feed run, one silver upsert per
-    run with the freshness guard; writes both layers and returns silver,
-    persisted as it was computed for the write (``unpersist()`` when done)."""
-    bronze_layer = VersionedLayer(spark, f"{root}/bronze", spec.BRONZE_SCHEMA)
-    silver_layer = VersionedLayer(spark, f"{root}/silver", spec.SILVER_SCHEMA)
-    start, runs = pending_runs(feed, silver_layer)
-    bronze = stored_bronze if start is None else bronze_layer.read(start)
-    silver = stored_silver if start is None else silver_layer.read(start)
-    if not runs:
-        return silver
-    n = silver_layer.following()
-    bronze_after = materialize(scd2_replay(bronze, stage(feed, runs), provenance=True), "history")
-    bronze_path = bronze_layer.write(bronze_after.select(*spec.BRONZE_SCHEMA.fieldNames()), n)
-    stamps = [r[STAMP] for r in runs]
-    check_run_sources(bronze_after, stamps[0])
-    silver_after = scd1_replay(silver, bronze_after, stamps, checked=True).persist(StorageLevel.MEMORY_AND_DISK)
-    silver_path = silver_layer.write(silver_after, n)
-    _commit_runs(bronze_layer, n, runs, bronze_path)
-    _commit_runs(silver_layer, n, runs, silver_path)
-    return silver_after
-
-
-def gold_job(silver: DataFrame, out: str, rows: int | None = None) -> DataFrame:
+def _as_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a folder as any reader finds them, a blank country as null."""
+    return spark.read.schema(T.StructType([*schema.fields, _BLANK])).parquet(path)
+
+
+def _exact(df: DataFrame, schema: T.StructType) -> DataFrame:
+    return df.withColumn(spec.PARTITION, F.when(F.col(_BLANK.name), "").otherwise(F.col(spec.PARTITION))).select(*schema.fieldNames())
+
+
+def read_bronze(spark: SparkSession, root: str) -> DataFrame | None:
+    """The history that a job keeps under ``root``, or None before its first run."""
+    step = RunLog(spark, root).bronze_step
+    return None if step is None else _exact(_as_stored(spark, f"{root}/bronze/{step}", spec.BRONZE_SCHEMA), spec.BRONZE_SCHEMA)
+
+
+def _of_run(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(RUN, T.LongType())])
+
+
+def read_silver(spark: SparkSession, root: str, run: Row | None = None) -> DataFrame | None:
+    """Silver after the last applied run (or after ``run``), or None."""
+    run = RunLog(spark, root).last() if run is None else run
+    if run is None:
+        return None
+    rows = _as_stored(spark, f"{root}/silver/{run['step']}", _of_run(spec.SILVER_SCHEMA)).where(F.col(RUN) == run[RUN])
+    return _exact(rows, spec.SILVER_SCHEMA)
+
+
+def current_gold(spark: SparkSession, root: str) -> DataFrame | None:
+    """The gold table last written, with the run that wrote it, or None."""
+    written = [r for r in RunLog(spark, root).records.values() if r["gold_written"]]
+    if not written:
+        return None
+    run = max(written, key=lambda r: (r["loaded_at"], r[RUN]))
+    schema = _of_run(spec.GOLD_SCHEMA)
+    return _exact(_as_stored(spark, f"{root}/gold/{run['step']}", schema).where(F.col(RUN) == run[RUN]), schema)
+
+
+@dataclass
+class Merged:
+    """Bronze after a step: the rows that were open before it or opened by it
+    (see ``scd2_replay``), rows of the table before, and its step's number."""
+
+    rows: DataFrame
+    before: DataFrame
+    step: int
+
+
+def _partition(c: Column) -> Column:
+    """The country that rows are stored under; null and '' share one."""
+    return F.coalesce(c, F.lit(""))
+
+
+def merge_bronze(log: RunLog, root: str, staged: DataFrame, runs: Runs, stored: DataFrame) -> Merged:
+    """Merges the staged runs into the history and writes the countries that
+    they change. The first step starts from ``stored``."""
+    spark, step = log.spark, log.bronze_step
+    if step is None or runs.since is not None:
+        start = stored if step is None else take_back(read_bronze(spark, root), runs.since, inclusive=True)
+        step = log.step
+        write_layer(_stored(start), f"{root}/bronze/{step}", spec.PARTITION)
+    path = f"{root}/bronze/{step}"
+    table = _as_stored(spark, path, spec.BRONZE_SCHEMA)
+    before = materialize(table.groupBy(_partition(F.col(spec.PARTITION)).alias("_p")).agg(F.count("*").alias("rows")), "sizes")
+    opened = _exact(table.where(F.col(spec.END).isNull()), spec.BRONZE_SCHEMA)
+    rows = materialize(scd2_replay(opened, staged, provenance=True), "history")
+    changed = rows.where(F.col("_start_seq").isNotNull() | F.col(spec.END).isNotNull())
+    countries = [r[0] for r in changed.select(_partition(F.col(spec.PARTITION))).distinct().collect()]
+    if countries:
+        here = _partition(F.col(spec.PARTITION)).isin(countries)
+        ended = _exact(table.where(here & F.col(spec.END).isNotNull()), spec.BRONZE_SCHEMA)
+        content = materialize(_stored(rows.where(here).select(*spec.BRONZE_SCHEMA.fieldNames()).unionByName(ended)), "countries")
+        log.add(runs, step, finished=False)
+        replace_partitions(content, path, spec.PARTITION)
+    return Merged(rows, before, step)
+
+
+def bronze_load(spark: SparkSession, feed: DataFrame, stored: DataFrame, root: str) -> DataFrame:
+    """Applies every feed run not yet applied to the history under ``root`` and
+    returns the history. The first call starts from ``stored``."""
+    log = RunLog(spark, root)
+    runs = log.due(feed)
+    if runs.due:
+        merged = merge_bronze(log, root, stage(feed, runs.due), runs, stored)
+        log.add(runs, merged.step, finished=True)
+    history = read_bronze(spark, root)
+    return stored if history is None else history
+
+
+def country_updates(spark: SparkSession, feed: DataFrame, stored: DataFrame, root: str) -> DataFrame:
+    """``bronze_load`` with a report of what the runs it applied did to each
+    country: run_id, country, closed_rows, appended_rows and rows_after."""
+    log = RunLog(spark, root)
+    runs = log.due(feed)
+    if not runs.due:
+        return spark.createDataFrame([], f"{RUN} long, country string, closed_rows long, appended_rows long, rows_after long")
+    merged = merge_bronze(log, root, stage(feed, runs.due), runs, stored)
+    log.add(runs, merged.step, finished=True)
+    country = _partition(F.col(spec.PARTITION)).alias("_p")
+    events = merged.rows.where(F.col("_start_seq").isNotNull()).select(country, F.col("_start_seq").alias(SEQ), F.lit(0).alias("closed"), F.lit(1).alias("appended")).unionByName(
+        merged.rows.where(F.col(spec.END).isNotNull()).select(country, F.col("_end_seq").alias(SEQ), F.lit(1).alias("closed"), F.lit(0).alias("appended")))
+    counted = events.groupBy("_p", SEQ).agg(F.sum("closed").alias("closed_rows"), F.sum("appended").alias("appended_rows"))
+    so_far = F.sum("appended_rows").over(Window.partitionBy("_p").orderBy(SEQ).rowsBetween(Window.unboundedPreceding, 0))
+    report = counted.withColumn("_n", so_far).join(merged.before, "_p", "left").join(runs.frame(spark), SEQ)
+    return report.select(RUN, F.nullif("_p", F.lit("")).alias("country"), "closed_rows", "appended_rows", (F.coalesce("rows", F.lit(0)) + F.col("_n")).alias("rows_after"))
+
+
+def gold_job(silver: DataFrame, out: str) -> DataFrame:
     """Gold: row counts per location and type, fully recomputed. Stops with
-    an error, writing nothing, when silver is empty (``rows``, when the
-    caller already counted silver, saves a pass); otherwise replaces the gold
+    an error, writing nothing, when silver is empty; otherwise replaces the gold
     table partitioned by country and returns the counts."""
-    if rows is None:
-        require(check_non_empty(silver), "silver is empty; gold")
-    elif rows == 0:
-        raise ValueError("silver is empty; gold not written")
+    require(check_non_empty(silver), "silver is empty; gold")
     gold = count_by(silver, spec.LOCATION)
     write_layer(gold, out, spec.PARTITION)
     return gold
 
 
+def silver_load(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
+                stored_silver: DataFrame, root: str) -> DataFrame:
+    """Bronze and silver after every feed run not yet applied, one silver upsert
+    per run with the freshness guard; writes both layers and returns silver."""
+    log = RunLog(spark, root)
+    runs = log.due(feed)
+    if runs.due:
+        _apply(log, root, stage(feed, runs.due), runs, stored_bronze, stored_silver, gold=False)
+    silver = read_silver(spark, root)
+    return stored_silver if silver is None else silver
+
+
 def first_conflict(staged: DataFrame) -> int | None:
     """run_seq of the first run where a non-null id has two different records."""
     bad = conflicting_keys(staged, by=(SEQ,)).agg(F.min(SEQ).alias("m")).first()["m"]
@@ -280,162 +273,77 @@ def refresh(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame | Non
     """The daily job, run for every landed feed run not yet applied: bronze
     merge, silver upsert, the required-fields check on silver as read back,
     then gold when the check passes. A failed check keeps the previous gold
-    and does not stop later runs. Returns one record per applied run. Without
-    stored tables, the first run loads bronze and silver from nothing.
-
-    Every run gets its own bronze, silver and gold version, stamped with the
-    run's loaded_at. Rather than looping over runs on the driver, the pending
-    runs are merged in one pass (``scd2_replay``) and each layer's versions
-    for all of them are derived and written by one job: a bronze row belongs
-    to every version from the run that opened it on, and silver after run k
-    follows from the current bronze versions at run k and the stored silver.
-    A run with two different records for one id stops the job; the runs
-    before it are applied."""
-    log = VersionedLayer(spark, f"{root}/runs", RUN_RECORD_SCHEMA)
-    stored_bronze = spark.createDataFrame([], spec.BRONZE_SCHEMA) if stored_bronze is None else stored_bronze
-    stored_silver = spark.createDataFrame([], spec.SILVER_SCHEMA) if stored_silver is None else stored_silver
-    start, runs = pending_runs(feed, log)
-    bad = None
-    if runs:
-        staged = materialize(staged_records(of_runs(feed, [r[RUN] for r in runs]), runs_frame(spark, runs)), "staged")
+    and does not stop later runs. Returns one record per applied run.
+
+    All pending runs are merged in one pass, and silver after each of them
+    follows from the versions that were open then. Without stored tables, the
+    first run creates bronze and silver from all its records as they came,
+    repeats included. A later run with two different records for one id stops
+    the job; the runs before it are applied."""
+    log = RunLog(spark, root)
+    if stored_bronze is None and not log.records:
+        first = log.due(feed).due[:1]
+        if first:
+            _create(log, root, of_runs(feed, [first[0][RUN]]), Runs(first))
+            log = RunLog(spark, root)
+    runs = log.due(feed)
+    if runs.due:
+        if runs.since is not None and log.last(runs.since) is None and stored_bronze is None:
+            raise ValueError(f"run {runs.due[0][RUN]} landed before the run that created the layers")
+        staged = _staged(feed, runs)
         bad = first_conflict(staged)
-        usable = runs if bad is None else runs[: bad - 1]
-        if usable:
-            _apply_runs(spark, root, usable, staged.where(F.col(SEQ) <= len(usable)), start, log,
-                        stored_bronze, stored_silver)
-    if bad is not None:
-        raise ValueError(f"run {runs[bad - 1][RUN]} has two different records for one id")
-    records = log.log()
-    if records is None:
-        return spark.createDataFrame([], RUN_RECORD_SCHEMA)
-    return records.where(F.col(VERSION).isin(list(lineage(log)))).select(*RUN_RECORD_SCHEMA.fieldNames())
-
-
-def _apply_runs(spark: SparkSession, root: str, runs: list, staged: DataFrame, start: int | None,
-                log: VersionedLayer, stored_bronze: DataFrame, stored_silver: DataFrame) -> None:
-    bronze = VersionedLayer(spark, f"{root}/bronze", spec.BRONZE_SCHEMA)
-    silver = VersionedLayer(spark, f"{root}/silver", spec.SILVER_SCHEMA)
-    gold = VersionedLayer(spark, f"{root}/gold", spec.GOLD_SCHEMA)
-    n = len(runs)
-    first = log.following()
-    final_version = first + n - 1
-    if start is None:
-        base_bronze, base_silver = stored_bronze, stored_silver
-    else:
-        prev = log.log().where(F.col(VERSION) == start).first()
-        base_bronze = bronze.read_from(prev["bronze_path"], start)
-        base_silver = silver.read_from(prev["silver_path"], start)
-    final = materialize(scd2_replay(base_bronze, staged, provenance=True), "history")
-    stamps = F.array(*[ts_lit(r[STAMP]) for r in runs])
-    t1 = ts_lit(runs[0][STAMP])
-
-    def v(k: Column) -> Column:
-        """Version number of run index ``k`` (1 = first pending run)."""
-        return (k - 1 + F.lit(first)).cast("int")
-
-    # Run index of a row's first version, and of the run that closed it.
-    k_from = F.when(F.col("_run_start"), F.col("_start_seq")).otherwise(1).cast("int")
-    closed = F.col("_run_end") & F.col(spec.END).isNotNull()
-    k_close = F.when(closed, F.col("_end_seq")).cast("int")
-    rows = final.withColumns({"_a": k_from, "_c": k_close})
-
-    # Bronze: a row closed by a run is open in the versions before that run.
-    end_null = F.lit(None).cast(_NTZ)
-    bronze_states = (
-        rows.where(F.col("_c").isNull())
-        .select(*spec.FEED_COLUMNS, spec.START, spec.END, v(F.col("_a")).alias(FROM), F.lit(final_version).alias(TO))
-        .unionByName(rows.where(F.col("_c").isNotNull() & (F.col("_c") > F.col("_a"))).select(
-            *spec.FEED_COLUMNS, spec.START, end_null.alias(spec.END), v(F.col("_a")).alias(FROM),
-            v(F.col("_c") - 1).alias(TO)))
-        .unionByName(rows.where(F.col("_c").isNotNull()).select(
-            *spec.FEED_COLUMNS, spec.START, spec.END, v(F.col("_c")).alias(FROM), F.lit(final_version).alias(TO)))
-    )
-    bronze_path = bronze.write_states(bronze_states, first, final_version)
-
-    # Current versions of every id: run range [_a, _b] in which each is open.
-    k_to = (F.when(F.col(spec.END).isNull(), F.lit(n)).when(closed, F.col("_c") - 1).otherwise(0)).cast("int")
-    current = cleanse(rows.withColumn("_b", k_to).where(F.col("_b") >= F.col("_a"))).select(
-        "id", *spec.SILVER_ATTRIBUTES, spec.START, "_a", "_b").distinct()
-    keyed = current.where(F.col("id").isNotNull())
-    earlier = Window.partitionBy("id").orderBy("_a", "_b").rowsBetween(Window.unboundedPreceding, -1)
-    clash = keyed.withColumn("_reach", F.max("_b").over(earlier)).where(
-        F.col("_reach") >= F.col("_a")).limit(1).collect()
-    if clash:
-        raise ValueError(f"id {clash[0]['id']!r} has two different current versions at one run")
-    new_stamp = F.greatest(F.col(spec.START), t1)
-
-    # Silver: stored rows keep their values until their id's first version
-    # newer than their stamp, then follow every later version of the id.
-    src = keyed.select(
-        F.col("id").alias("_n_id"), *[F.col(a).alias("_n_" + a) for a in spec.SILVER_ATTRIBUTES],
-        F.col(spec.START).alias("_n_start"), new_stamp.alias("_n_stamp"), "_a", "_b")
-    stale = base_silver.join(src, base_silver["id"] == src["_n_id"]).where(
-        F.col(spec.UPDATED).isNotNull() & (F.col("_n_start") > F.col(spec.UPDATED)))
-    refreshed = stale.select(
-        "id", *[F.col("_n_" + a).alias(a) for a in spec.SILVER_ATTRIBUTES], F.col("_n_stamp").alias(spec.UPDATED),
-        v(F.col("_a")).alias(FROM), v(F.col("_b")).alias(TO))
-    first_refresh = stale.groupBy(F.col("id").alias("_r_id"), F.col(spec.UPDATED).alias("_r_u")).agg(
-        F.min("_a").alias("_k1"))
-    kept = base_silver.join(
-        first_refresh,
-        (base_silver["id"] == first_refresh["_r_id"]) & (base_silver[spec.UPDATED] == first_refresh["_r_u"]),
-        "left",
-    ).withColumn("_upto", F.coalesce(F.col("_k1"), F.lit(n + 1)) - 1).where(F.col("_upto") >= 1).select(
-        *spec.SILVER_COLUMNS, F.lit(first).alias(FROM), v(F.col("_upto")).alias(TO))
-    stored_ids = base_silver.select(F.col("id").alias("_s_id")).where(F.col("_s_id").isNotNull()).distinct()
-    inserted = keyed.join(stored_ids, keyed["id"] == stored_ids["_s_id"], "left_anti").select(
-        "id", *spec.SILVER_ATTRIBUTES, new_stamp.alias(spec.UPDATED), v(F.col("_a")).alias(FROM),
-        v(F.col("_b")).alias(TO))
-    # A null id never matches, so each run from the one that opened it adds a copy.
-    nulls = current.where(F.col("id").isNull()).withColumn(
-        "_j", F.explode(F.sequence("_a", F.lit(n)))).select(
-        "id", *spec.SILVER_ATTRIBUTES, F.element_at(stamps, F.col("_j")).alias(spec.UPDATED),
-        v(F.col("_j")).alias(FROM), F.lit(final_version).alias(TO))
-    silver_path = silver.write_states(
-        kept.unionByName(refreshed).unionByName(inserted).unionByName(nulls), first, final_version)
-
-    # Check every silver version as read back; gold only for those that pass.
-    silver_back = silver.states(silver_path)
-    checks = per_version_counts(silver_back, first, final_version, missing_any())
-    passing = [k for k, (total, bad) in checks.items() if bad == 0 and total > 0]
-    groups, gold_path = {}, None
+        usable = Runs(runs.due if bad is None else runs.due[: bad - 1], runs.since)
+        if usable.due:
+            _apply(log, root, staged.where(F.col(SEQ) <= len(usable.due)), usable, stored_bronze, stored_silver)
+        if bad is not None:
+            raise ValueError(f"run {runs.due[bad - 1][RUN]} has two different records for one id")
+    rows = [r for r in RunLog(spark, root).records.values() if r["finished"]]
+    return spark.createDataFrame(rows, _LOG_SCHEMA).select(*RUN_RECORD_SCHEMA.fieldNames())
+
+
+def _create(log: RunLog, root: str, records: DataFrame, runs: Runs) -> None:
+    """The first load of a new installation."""
+    stamp = ts_lit(runs.due[0][STAMP])
+    write_layer(_stored(scd2_init(records, stamp)), f"{root}/bronze/{log.step}", spec.PARTITION)
+    require_layer(log.spark, f"{root}/bronze/{log.step}")
+    bronze = _exact(_as_stored(log.spark, f"{root}/bronze/{log.step}", spec.BRONZE_SCHEMA), spec.BRONZE_SCHEMA)
+    silver = scd1_init(silver_source(bronze), stamp).withColumn(SEQ, F.lit(1))
+    log.add(runs, log.step, True, _finish(log, root, silver, runs, {1: bronze.count()}, gold=True))
+
+
+def _apply(log: RunLog, root: str, staged: DataFrame, runs: Runs, stored_bronze: DataFrame | None,
+           stored_silver: DataFrame | None, gold: bool = True) -> None:
+    spark = log.spark
+    last = log.last(runs.since)
+    base_silver = stored_silver if last is None else read_silver(spark, root, last)
+    merged = merge_bronze(log, root, staged, runs, stored_bronze)
+    require_layer(spark, f"{root}/bronze/{merged.step}")
+    opened = {r["_start_seq"]: r["n"] for r in merged.rows.where(F.col("_start_seq").isNotNull()).groupBy("_start_seq").agg(F.count("*").alias("n")).collect()}
+    rows, sizes = merged.before.agg(F.sum("rows")).first()[0] or 0, {}
+    for k in range(1, len(runs.due) + 1):
+        rows += opened.get(k, 0)
+        sizes[k] = rows
+    silver = scd1_replay(base_silver, merged.rows, [r[STAMP] for r in runs.due])
+    log.add(runs, merged.step, True, _finish(log, root, silver, runs, sizes, gold))
+
+
+def _finish(log: RunLog, root: str, silver: DataFrame, runs: Runs, bronze_rows: dict[int, int], gold: bool) -> list[dict]:
+    """Writes silver after each run, checks it as read back and writes gold for
+    the runs that pass. Returns the figures of each run."""
+    spark = log.spark
+    ids = [int(r[RUN]) for r in runs.due]
+    path = f"{root}/silver/{log.step}"
+    by_run = F.element_at(F.array(*[F.lit(i) for i in ids]), F.col(SEQ))
+    write_layer(_stored(silver.withColumn(RUN, by_run).drop(SEQ)), path, spec.PARTITION)
+    back = _as_stored(spark, path, _of_run(spec.SILVER_SCHEMA))
+    checks = {r[RUN]: r for r in back.groupBy(RUN).agg(F.count("*").alias("rows"), F.count_if(missing_any()).alias("invalid")).collect()} if gold else {}
+    passing = [i for i, r in checks.items() if not r["invalid"]]
+    groups = {}
     if passing:
-        ev = silver_back.select(*spec.LOCATION, F.col(FROM).alias("_v"), F.lit(1).alias("_d")).unionByName(
-            silver_back.select(*spec.LOCATION, (F.col(TO) + 1).alias("_v"), F.lit(-1).alias("_d")))
-        steps = ev.groupBy(*spec.LOCATION, "_v").agg(F.sum("_d").alias("_d"))
-        along = Window.partitionBy(*spec.LOCATION).orderBy("_v")
-        held = steps.withColumn("_n", F.sum("_d").over(along.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
-            "_next", F.lead("_v").over(along)).where(F.col("_n") > 0)
-        ok = F.array(*[F.lit(p) for p in passing])
-        each = F.filter(F.sequence("_v", F.coalesce(F.col("_next"), F.lit(final_version + 1)) - 1),
-                        lambda x: F.array_contains(ok, x))
-        gold_rows = held.select(*spec.LOCATION, F.col("_n").cast("long").alias("count"),
-                                F.explode(each).alias("_g")).select(
-            *spec.LOCATION, "count", F.col("_g").alias(FROM), F.col("_g").alias(TO))
-        gold_path = gold.write_states(gold_rows, first, final_version)
-        groups = {k: c for k, (c, _) in per_version_counts(
-            gold.states(gold_path), first, final_version).items() if k in passing}
-    sizes = per_version_counts(bronze.states(bronze_path), first, final_version)
-    records = []
-    for k, run in zip(range(first, final_version + 1), runs):
-        total, bad = checks[k]
-        records.append((k, int(run[RUN]), run[STAMP].isoformat(sep=" "), sizes[k][0], total, bad,
-                        k in groups, groups.get(k), bronze_path, silver_path,
-                        gold_path if k in groups else None))
-    record = spark.createDataFrame(
-        records, f"{VERSION} int, {RUN} long, _s string, bronze_rows long, silver_rows long, invalid_rows long, "
-                 "gold_written boolean, gold_groups long, bronze_path string, silver_path string, gold_path string")
-    log.commit(record.select(
-        VERSION, RUN, F.col("_s").cast(_NTZ).alias("loaded_at"), *RUN_RECORD_SCHEMA.fieldNames()[2:],
-        "bronze_path", "silver_path", "gold_path"))
-
-
-def current_gold(spark: SparkSession, root: str) -> DataFrame | None:
-    """The gold table last written by ``refresh``, or None."""
-    records = VersionedLayer(spark, f"{root}/runs", RUN_RECORD_SCHEMA).log()
-    if records is None:
-        return None
-    row = records.where(F.col("gold_written")).orderBy(F.col(VERSION).desc()).first()
-    if row is None:
-        return None
-    return VersionedLayer(spark, f"{root}/gold", spec.GOLD_SCHEMA).read_from(row["gold_path"], row[VERSION])
+        counts = back.where(F.col(RUN).isin(passing)).groupBy(RUN, *spec.LOCATION).agg(F.count("*").alias("count"))
+        write_layer(_stored(counts), f"{root}/gold/{log.step}", spec.PARTITION)
+        groups = {r[RUN]: r["count"] for r in _as_stored(spark, f"{root}/gold/{log.step}", _of_run(spec.GOLD_SCHEMA)).groupBy(RUN).count().collect()}
+    return [{
+        "bronze_rows": bronze_rows[k], "silver_rows": checks[i]["rows"] if i in checks else 0 if gold else None,
+        "invalid_rows": checks[i]["invalid"] if i in checks else 0 if gold else None, "gold_written": i in groups, "gold_groups": groups.get(i)}
+        for k, i in enumerate(ids, 1)]

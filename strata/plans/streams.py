@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata import spec
 from strata.operators.aggregate import count_by
-from strata.plans.jobs import VersionedLayer
+from strata.plans.jobs import read_bronze, read_silver
 from strata.sources.layers import is_dir, new_scratch_path
 from strata.sources.tables import read_table
 from strata.streaming.layers import bronze_stream, layers_stream
@@ -35,9 +35,9 @@ def streaming_bronze_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze history kept current while feed runs stream in."""
     root = new_scratch_path(spark, "stream-bronze")
     q = bronze_stream(spark, _stream(spark, tables_dir, "feed_records"), _history(spark, tables_dir),
-                      f"{root}/bronze", f"{root}/checkpoint", feed=read_table(spark, tables_dir, "feed_records"))
+                      f"{root}/layers", f"{root}/checkpoint")
     q.awaitTermination()
-    return VersionedLayer(spark, f"{root}/bronze", spec.BRONZE_SCHEMA).read()
+    return read_bronze(spark, f"{root}/layers")
 
 
 def streaming_gold_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,10 +47,9 @@ def streaming_gold_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = layers_stream(
         spark, _stream(spark, tables_dir, "feed_records"), _history(spark, tables_dir),
         read_table(spark, tables_dir, "brewery_current").select(*spec.SILVER_COLUMNS),
-        f"{root}/layers", f"{root}/checkpoint", feed=read_table(spark, tables_dir, "feed_records"))
+        f"{root}/layers", f"{root}/checkpoint")
     q.awaitTermination()
-    silver = VersionedLayer(spark, f"{root}/layers/silver", spec.SILVER_SCHEMA).read()
-    return count_by(silver, spec.LOCATION)
+    return count_by(read_silver(spark, f"{root}/layers"), spec.LOCATION)
 
 
 def streaming_latest_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,6 +94,13 @@ def write_layer(df: DataFrame, path: str, partition_by: str | list[str] | None =
     writer.parquet(target)
 
 
+def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Replace the partitions of the table at ``path`` that ``df`` has rows of;
+    the files of all others stay as they are. ``df`` must not read the table."""
+    writer = df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition).parquet(path)
+
+
 def scratch_dir(spark: SparkSession) -> str:
     """Shared folder for intermediate tables: the session's checkpoint folder.
 

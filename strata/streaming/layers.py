@@ -1,13 +1,11 @@
 """Bronze (and silver) kept current from a stream of landed feed runs.
 
-A batch says that something landed; the landed table ``feed`` says what. Each
-batch applies every landed run not yet applied, whole and in order, with the
-one-pass merges of ``strata.operators``, and writes the new layer versions
-numbered by the batch id. So it does not matter how runs are spread over files,
-or in which order these arrive. Without ``feed``, the batches themselves have
-to hold whole runs in order. A batch replayed after a restart starts
-again from the last version committed before it, so it neither repeats nor
-skips a run.
+Each batch is landed under the job's folder first and then merged with the batch
+jobs of ``strata.plans.jobs``. These apply every run whose landed records they
+have not applied yet, so it does not matter how runs are spread over files, or
+in which order these arrive: a run that goes on in a later batch is taken back
+and applied again as a whole. A batch that comes twice after a restart lands in
+the same place and changes nothing.
 """
 
 from __future__ import annotations
@@ -15,57 +13,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from strata import spec
-from strata.operators.runs import STAMP
-from strata.operators.scd1 import check_run_sources, scd1_replay
-from strata.operators.scd2 import scd2_replay
-from strata.plans.jobs import VersionedLayer, _commit_runs, materialize, pending_runs, stage
+from strata.plans.jobs import bronze_load, silver_load
 
 
 def bronze_stream(spark: SparkSession, feed_stream: DataFrame, stored: DataFrame, root: str,
-                  checkpoint: str, available_now: bool = True, feed: DataFrame | None = None) -> StreamingQuery:
+                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start a stream merging each arriving run into the bronze history kept
     under ``root`` (starting from ``stored``)."""
-    layer = VersionedLayer(spark, root, spec.BRONZE_SCHEMA)
-
     def apply(batch: DataFrame, epoch: int) -> None:
-        landed = batch if feed is None else feed
-        base_n, runs = pending_runs(landed, layer, before=epoch)
-        if not runs:
-            return
-        base = stored if base_n is None else layer.read(base_n)
-        path = layer.write(scd2_replay(base, stage(landed, runs)), epoch)
-        _commit_runs(layer, epoch, runs, path)
+        bronze_load(spark, _landed(spark, batch, epoch, root), stored, root)
 
     return _start(feed_stream, apply, checkpoint, available_now)
 
 
 def layers_stream(spark: SparkSession, feed_stream: DataFrame, stored_bronze: DataFrame,
-                  stored_silver: DataFrame, root: str, checkpoint: str,
-                  available_now: bool = True, feed: DataFrame | None = None) -> StreamingQuery:
+                  stored_silver: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start a stream keeping bronze and silver current: every arriving run
     is merged into bronze and upserted into silver with the freshness guard."""
-    bronze = VersionedLayer(spark, f"{root}/bronze", spec.BRONZE_SCHEMA)
-    silver = VersionedLayer(spark, f"{root}/silver", spec.SILVER_SCHEMA)
-
     def apply(batch: DataFrame, epoch: int) -> None:
-        landed = batch if feed is None else feed
-        base_n, runs = pending_runs(landed, silver, before=epoch)
-        if not runs:
-            return
-        base_bronze = stored_bronze if base_n is None else bronze.read(base_n)
-        base_silver = stored_silver if base_n is None else silver.read(base_n)
-        bronze_after = materialize(scd2_replay(base_bronze, stage(landed, runs), provenance=True), "history")
-        bronze_path = bronze.write(bronze_after.select(*spec.BRONZE_SCHEMA.fieldNames()), epoch)
-        stamps = [r[STAMP] for r in runs]
-        check_run_sources(bronze_after, stamps[0])
-        silver_path = silver.write(scd1_replay(base_silver, bronze_after, stamps, checked=True), epoch)
-        _commit_runs(bronze, epoch, runs, bronze_path)
-        _commit_runs(silver, epoch, runs, silver_path)
+        silver_load(spark, _landed(spark, batch, epoch, root), stored_bronze, stored_silver, root)
 
     return _start(feed_stream, apply, checkpoint, available_now)
 
 
+def _landed(spark: SparkSession, batch: DataFrame, epoch: int, root: str) -> DataFrame:
+    """Everything landed so far, this batch included."""
+    batch.write.mode("overwrite").parquet(f"{root}/landed/batch={epoch}")
+    return spark.read.parquet(f"{root}/landed").drop("batch")
+
+
 def _start(stream: DataFrame, apply, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:

@@ -9,7 +9,7 @@ from strata.functions import website_host
 from strata.operators import components
 from strata.operators.runs import landing_runs
 from strata.plans import bronze, feed as feed_queries, streams
-from strata.plans.jobs import VersionedLayer, bronze_load, refresh
+from strata.plans.jobs import bronze_load, read_bronze, refresh
 from strata.sources.layers import new_scratch_path
 from strata.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def test_a_late_run_takes_its_place(spark, tiny):
     bronze_load(spark, _some_runs(feed, 1, 1), history, late)
     bronze_load(spark, _some_runs(feed, 1, 4, without=[3]), history, late)
     bronze_load(spark, feed, history, late)
-    assert _bag(VersionedLayer(spark, late, spec.BRONZE_SCHEMA).read()) == want
+    assert _bag(read_bronze(spark, late)) == want
     records = _bag(refresh(spark, feed, history, silver, new_scratch_path(spark, "whole")))
     late = new_scratch_path(spark, "late")
     refresh(spark, _some_runs(feed, 1, 5, without=[2, 4]), history, silver, late)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from strata import spec
 from strata.operators.runs import landing_runs
-from strata.plans.jobs import VersionedLayer, bronze_load, current_gold, refresh
+from strata.plans.jobs import bronze_load, current_gold, read_bronze, refresh
 from strata.sources.layers import new_scratch_path
 from strata.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def test_bronze_load_resumes_and_ignores_replays(spark, tiny):
     bronze_load(spark, _first_runs(feed, 7), history, stopped)
     bronze_load(spark, feed, history, stopped)
     bronze_load(spark, feed, history, stopped)
-    assert _bag(VersionedLayer(spark, stopped, spec.BRONZE_SCHEMA).read()) == want
+    assert _bag(read_bronze(spark, stopped)) == want
 
 
 def test_jobs_with_no_landed_runs_change_nothing(spark, tiny):

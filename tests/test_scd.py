@@ -9,7 +9,7 @@ from strata import spec
 from strata.functions.stamps import ts_lit
 from strata.operators.runs import require_unique_keys
 from strata.operators.scd1 import scd1_replay, scd1_upsert, silver_source, unique_source
-from strata.operators.scd2 import rewind, scd2_close, scd2_merge, scd2_open, scd2_replay
+from strata.operators.scd2 import scd2_close, scd2_merge, scd2_open, scd2_replay, take_back
 
 T0, T1, T2, T3 = (dt.datetime(2025, 3, d) for d in (1, 2, 3, 4))
 
@@ -108,9 +108,8 @@ def test_replay_equals_merging_run_by_run(spark):
         seq = _fresh(spark, scd2_merge(seq, records(spark, recs), ts_lit(stamp)))
     one_pass = scd2_replay(history(spark, start), _staged(spark, runs))
     assert as_set(one_pass) == as_set(seq)
-    with_flags = scd2_replay(history(spark, start), _staged(spark, runs), provenance=True)
     after_first = scd2_merge(history(spark, start), records(spark, runs[0][1]), ts_lit(T1))
-    assert as_set(rewind(with_flags, T1)) == as_set(after_first)
+    assert as_set(take_back(one_pass, T1)) == as_set(after_first)
 
 
 def test_close_then_open_equals_merge(spark):
@@ -169,5 +168,5 @@ def test_silver_replay_equals_run_by_run(spark):
     for stamp, recs in runs:
         bronze = _fresh(spark, scd2_merge(bronze, records(spark, recs), ts_lit(stamp)))
         silver = _fresh(spark, scd1_upsert(silver, unique_source(silver_source(bronze)), ts_lit(stamp)))
-    one_pass = scd1_replay(s0, scd2_replay(history(spark, start), _staged(spark, runs)), [r[0] for r in runs])
+    one_pass = scd1_replay(s0, scd2_replay(history(spark, start), _staged(spark, runs), provenance=True), [r[0] for r in runs]).where(f"run_seq = {len(runs)}").drop("run_seq")
     assert sorted(str(tuple(r)) for r in one_pass.collect()) == sorted(str(tuple(r)) for r in silver.collect())

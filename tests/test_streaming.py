@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strata import spec
 from strata.operators.aggregate import count_by
 from strata.plans import bronze, runlog, silver
-from strata.plans.jobs import VersionedLayer
+from strata.plans.jobs import read_bronze, read_silver
 from strata.sources.layers import new_scratch_path
 from strata.sources.tables import read_table
 from strata.streaming import bronze_stream, failure_counts_stream, latest_status_stream, layers_stream
@@ -60,7 +60,7 @@ def test_bronze_stream_equals_batch_load_across_a_restart(spark, tiny):
     bronze_stream(spark, _stream(spark, folder, feed_schema), history, f"{root}/b", f"{root}/cp").awaitTermination()
     _split_runs(tiny, folder, 10)
     bronze_stream(spark, _stream(spark, folder, feed_schema), history, f"{root}/b", f"{root}/cp").awaitTermination()
-    got = VersionedLayer(spark, f"{root}/b", spec.BRONZE_SCHEMA).read()
+    got = read_bronze(spark, f"{root}/b")
     assert _bag(got) == _bag(bronze.bronze_history_load(spark, tiny))
 
 
@@ -74,7 +74,7 @@ def test_layers_stream_gold_equals_batch(spark, tiny):
         read_table(spark, tiny, "brewery_history").select(*spec.BRONZE_SCHEMA.fieldNames()),
         read_table(spark, tiny, "brewery_current").select(*spec.SILVER_COLUMNS),
         f"{root}/l", f"{root}/cp").awaitTermination()
-    final = VersionedLayer(spark, f"{root}/l/silver", spec.SILVER_SCHEMA).read()
+    final = read_silver(spark, f"{root}/l")
     assert _bag(count_by(final)) == _bag(count_by(silver.silver_current_upsert(spark, tiny)))
 
 
