@@ -35,6 +35,9 @@ FEW = 3
 #: Classes of one side of a block comparison.
 BLOCK = 1000
 
+#: Ids up to this number go to every task, 16 MB of them; more meet their table in a shuffle.
+SENT_IDS = 1 << 21
+
 _SKETCH = pa.struct([("n", pa.int64()), ("hi", pa.int64()), ("lo", pa.int64()), ("bits", pa.binary()), ("keys", pa.list_(pa.int64()))])
 _SALT = np.uint64(0xD1B54A32D192ED03)
 
@@ -78,7 +81,7 @@ def range_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """A key for each range that another document must share with this one to
     reach ``percent`` similarity. Two documents that reach it have a key in
     common, unless their sets are equal."""
-    size, bands = len(shingles), _bands(percent)
+    size, bands, sparse = len(shingles), _bands(percent), False
     own = next(k for k in range(len(bands)) if bands[k + 1][0] > size)
     out = []
     for k in range(own, -1, -1):
@@ -96,9 +99,12 @@ def range_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         empty = np.diff(cuts) == 0
         folded = np.zeros(used, np.uint64)
         folded[~empty] = np.bitwise_xor.reduceat(shingles[: cuts[-1]], cuts[:-1][~empty]) if not empty.all() else 0
-        # With so many empty ranges, two documents could agree in nothing else.
-        keep = ~empty | (empty.sum() > spare)
-        out.append(spans.mixed(folded[keep] ^ names[keep]))
+        out.append(spans.mixed(folded[~empty] ^ names[~empty]))
+        sparse |= int(empty.sum()) > spare
+    if sparse:
+        # With so many empty ranges, two documents could agree in nothing else. But
+        # they then have one of their first shingles in common.
+        out.append(spans.mixed(shingles[: size - -(-size * percent // 100) + 1] ^ _SALT))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
@@ -235,12 +241,19 @@ def _stray_pairs(many: DataFrame, groups: DataFrame, sketches: DataFrame, percen
     return _ordered(sides.groupBy("key", "part", "block").applyInArrow(compare, "a bigint, b bigint"))
 
 
+def _of_ids(table: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """``table`` joined to a table of distinct ids; long texts stay where they are
+    as long as the ids are few enough to be sent to them."""
+    ids = ids.checkpoint()
+    return table.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, ids.columns[0], how)
+
+
 def _all_groups(shared: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, label) of every class that is linked to another one."""
     pairs = _likely(_first_pairs(shared), sketches, percent).checkpoint()
     many = shared.where(F.col("size") > FEW + 1)
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(many.select("node")).distinct()
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(needed, "node", "left_semi").checkpoint()
+    texts = _of_ids(docs.select(F.col("doc_id").alias("node"), "text"), needed, "left_semi").checkpoint()
     groups = connected_components(_links(pairs, texts, width, percent))
     more = _links(_stray_pairs(many, groups, sketches, percent), texts, width, percent)
     joined = connected_components(_grouped(_grouped(more, groups, "src", "_a"), groups, "dst", "_b").select(F.col("_a").alias("src"), F.col("_b").alias("dst")))
@@ -279,7 +292,7 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -
     with the smallest doc_id. Rows without a doc_id all stay."""
     groups = near_duplicate_groups(docs, width, percent)
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return _of_ids(docs, copies, "left_anti").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

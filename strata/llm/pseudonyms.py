@@ -36,7 +36,7 @@ _NO_CARD = r"(?! [0-9]{4}(?:(?:[ -][0-9]{4}){3}(?![0-9]|[ -][0-9]{4})|[ -][0-9]{
 _ALONE = r"(?![0-9A-Za-z]|(?!\3)[./-][0-9]|\3[0-9]{6})"
 #: What each kind of value looks like; the first kind that fits is taken.
 PATTERNS = {
-    "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "phone": r"(?<![0-9A-Za-z+])\+(?:" + "|".join(rf"(?:{codes})(?: ?\(0\))?(?:{_NO_OTHER}[ ().-]{{0,2}}[0-9]){{{n}}}{_END}" for n, codes in _NATIONAL.items())
              + rf"|[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)|[0-9]{{1,4}})(?:{_NO_OTHER}{_NO_CARD}[ .-]?[0-9]{{2,4}}){{2,4}}{_END})"
              + r"|(?<![0-9A-Za-z(])\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}" + _END + "|" + _START + r"[0-9]{3}([-.])[0-9]{3}\1[0-9]{4}" + _END,
@@ -44,7 +44,7 @@ PATTERNS = {
     "social": _START + r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + _END,
     "address": r"(?<![0-9A-Za-z.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])",
     "card": _START + r"(?:[0-9]{13,19}|[0-9]{6}[ -][0-9]{13}|[0-9]{4}([ -])(?:[0-9]{6}\3[0-9]{4,5}|[0-9]{4}\3[0-9]{5}|[0-9]{3}\3[0-9]{3}\3[0-9]{3}"
-            + rf"|[0-9]{{4}}\3[0-9]{{4}}\3[0-9]{{4}}(?:(?=(?:\3[0-9]{{4}}){{4}}(?!\3?[0-9]))|(?:\3[0-9]{{4}}{_ALONE})*(?:\3[0-9]{{1,3}}{_ALONE})?)))" + _END,
+            + rf"|[0-9]{{4}}\3[0-9]{{4}}\3[0-9]{{4}}(?:(?=(?:\3[0-9]{{4}}){{4}}(?!\3?[0-9]))|(?:\3[0-9]{{4}}{_ALONE})*+(?:\3[0-9]{{1,3}}{_ALONE})?)))" + _END,
     "key": _START + r"AKIA[0-9A-Z]{16}" + _END + r"|(?i:(?<=token = \"|password=|secret=|api_key=))[0-9A-Fa-f]{16,64}" + _END,
 }
 ANY = "|".join(PATTERNS.values())
@@ -93,7 +93,8 @@ def _refilled(form: Column, digits: Column) -> Column:
 
 def _lettered(value: Column, alphabets: list[str], key: str) -> Column:
     """Each character moved within its alphabet, by a distance that depends on
-    all others: one pass from either end."""
+    all others: one pass from either end. Of a value longer than any real name,
+    every 64 characters are moved on their own."""
     def step(done: Column, c: Column) -> Column:
         moved = c
         for letters in alphabets:
@@ -101,8 +102,11 @@ def _lettered(value: Column, alphabets: list[str], key: str) -> Column:
             moved = F.when(place >= 0, F.substring(F.lit(letters), (F.pmod(place + _noise(key, done), F.lit(len(letters))) + 1).cast("int"), F.lit(1))).otherwise(moved)
         return F.concat(done, moved)
 
-    once = F.aggregate(_characters(value), F.lit(""), step)
-    return F.aggregate(_characters(F.reverse(once)), F.lit(""), step, lambda done: F.reverse(done))
+    def moved(piece: Column) -> Column:
+        once = F.aggregate(_characters(piece), F.lit(""), step)
+        return _with(F.reverse(once), lambda back: F.aggregate(_characters(back), F.lit(""), step, lambda done: F.reverse(done)))
+
+    return F.array_join(F.transform(F.regexp_extract_all(value, F.lit(".{1,64}"), F.lit(0)), moved), "")
 
 
 def check_sum(digits: Column) -> Column:
@@ -141,16 +145,27 @@ def _cards(value: Column, key: str) -> Column:
         size = F.when(n > 5, n).when(group.rlike("[0-9]{4}"), 19).otherwise(19 + n)
         first = F.length(held) - size
         card = F.when(first >= 0, _with(F.substring(held, first + 1, size), lambda x: _card(x, key)))
-        return _with(card, lambda card: F.when(card.isNull(), state(s["done"], held)).otherwise(
+        # No card begins before the last 30 characters.
+        early = F.greatest(F.lit(0), F.length(held) - 30)
+        return _with(card, lambda card: F.when(card.isNull(), state(
+            F.concat(s["done"], F.substring(held, F.lit(1), early)), F.substring(held, early + 1, F.length(held)))).otherwise(
             state(F.concat(s["done"], F.substring(held, F.lit(1), first), card), F.lit(""))))
 
-    groups = F.when(value.rlike("^(?:[0-9]{4}[ -]){3}"), F.regexp_extract_all(value, F.lit("[ -]?[0-9]+"), F.lit(0))).otherwise(F.array(value))
-    return F.aggregate(groups, state(F.lit(""), F.lit("")), step, lambda s: F.concat(s["done"], s["held"]))
+    def some(s: Column, part: Column) -> Column:
+        """A part of a long row; its text is put together apart, so that the time follows the length."""
+        return _with(F.aggregate(part, state(F.lit(""), s["held"]), step), lambda x: state(F.concat(s["done"], x["done"]), x["held"]))
+
+    row = r"^(?:[0-9]{4}[ -]){3}"
+    parts = F.when(value.rlike(row), F.transform(
+        F.regexp_extract_all(value, F.lit("(?:[ -]?[0-9]++){1,500}"), F.lit(0)), lambda x: F.regexp_extract_all(x, F.lit("[ -]?[0-9]+"), F.lit(0)))).otherwise(F.array(F.array(value)))
+    return F.aggregate(parts, state(F.lit(""), F.lit("")), some, lambda s: F.concat(s["done"], s["held"]))
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Keeps the country code."""
-    digits, code = _only_digits(value), F.length(F.regexp_extract(value, r"^\+([0-9]{1,3})(?![0-9])", 1))
+    """Keeps the country code, which need not stand apart if its country is known."""
+    digits = _only_digits(value)
+    known = F.length(F.regexp_extract(digits, "^(?:" + "|".join(f"(?:{codes})(?=[0-9]{{{n}}}$)" for n, codes in _NATIONAL.items()) + ")", 0))
+    code = F.when(~value.startswith("+"), 0).when(known > 0, known).otherwise(F.length(F.regexp_extract(value, r"^\+([0-9]{1,3})(?![0-9])", 1)))
     kept, rest = F.substring(digits, F.lit(1), code), F.substring(digits, code + 1, F.length(digits))
     return F.when(F.length(rest).between(6, 18), _refilled(value, F.concat(kept, _digits(rest, f"{key}/phone")))).otherwise(value)
 

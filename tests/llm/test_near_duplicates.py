@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -98,3 +99,11 @@ def test_similar_sets_of_very_different_sizes_share_a_key():
             one = np.unique(rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2))
             part = np.sort(rng.permutation(one)[: -(-len(one) * percent // 100)])
             assert len(np.intersect1d(near_duplicates.range_keys(one, percent), near_duplicates.range_keys(part, percent)))
+
+
+@pytest.mark.parametrize("size", [6, 12, 25, 40, 100, 200])
+def test_unrelated_texts_share_no_key(size):
+    rng = np.random.default_rng(size)
+    sets = np.sort(rng.integers(0, 1 << 63, (10_000, size), dtype=np.uint64) << np.uint64(1), axis=1)
+    keys, times = np.unique(np.concatenate([np.unique(near_duplicates.range_keys(s, 80)) for s in sets]), return_counts=True)
+    assert len(keys) and times.max() == 1
