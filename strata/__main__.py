@@ -19,17 +19,16 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import spec
-from strata.plans import bronze, feed, gold, refresh, runlog, silver, streams
-from strata.plans.ingest import ingest
+from strata.plans import bronze, feed, gold, ingest, refresh, runlog, silver, streams
 from strata.plans.jobs import refresh as refresh_job
-from strata.sources.paged import http_fetcher
+from strata.sources.layers import new_scratch_path
+from strata.sources.web_feed import completed_runs, read_web_feed
 
-_MODULES = (gold, bronze, silver, refresh, feed, runlog, streams)
+_MODULES = (gold, bronze, silver, refresh, ingest, feed, runlog, streams)
 
 
 def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -82,13 +81,22 @@ def main(argv: list[str] | None = None) -> int:
             df.show(args.show, truncate=False)
         return 0
     if args.command == "ingest":
-        records = ingest(spark, http_fetcher(args.url), args.run_id, datetime.now(timezone.utc).replace(tzinfo=None), args.root)
+        records = _ingest(spark, args)
     else:
         records = _refresh(spark, args)
     records.orderBy("loaded_at", "run_id").show(max(1, records.count()), truncate=False)
     return 0
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    answers = new_scratch_path(spark, "answers")
+    read_web_feed(spark, args.url, args.run_id).write.parquet(answers)
+    replies = spark.read.parquet(answers)
+    if completed_runs(replies).isEmpty():
+        raise ValueError("the feed failed before its last page; nothing was landed")
+    return ingest.ingest(spark, replies, args.root)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return refresh_job(
         spark,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import spec
+from strata.functions.cleanse import cleanse
 from strata.functions.stamps import ts_lit
 
 START, END = spec.START, spec.END
@@ -106,3 +107,47 @@ def version_durations(history: DataFrame) -> DataFrame:
         F.max(F.when(closed, hours)).alias("max_hours"),
         F.max(F.when(F.col(END).isNull(), F.col(START))).alias("open_since"),
     )
+
+
+def split_by_order(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct stored rows of ids whose rows have a clear order in time, and
+    all other rows as stored: those without an id, and those of ids with two
+    different rows at one start."""
+    columns = history.columns
+    row, at_once, by_id = F.struct(*columns), Window.partitionBy("id", START), Window.partitionBy("id")
+    keyed = history.where(F.col("id").isNotNull()).repartition("id")
+    marked = keyed.withColumn("_tied", F.min(row).over(at_once) != F.max(row).over(at_once)).withColumn("_apart", F.max("_tied").over(by_id))
+    ordered = marked.where(~F.col("_apart")).select(*columns).distinct()
+    apart = marked.where("_apart").select(*columns)
+    return ordered, apart.unionByName(history.where(F.col("id").isNull()))
+
+
+def repaired(history: DataFrame) -> DataFrame:
+    """History with one open version for each id, no overlaps and no repeats.
+
+    The last version of an id becomes open. An earlier one keeps its end if that
+    lies after its own start and not after the next start, and else ends there.
+    Rows that ``split_by_order`` sets apart stay as stored."""
+    ordered, rest = split_by_order(history)
+    following = F.lead(START).over(Window.partitionBy("id").orderBy(START))
+    fits = (F.col(END) > F.col(START)) & (F.col(END) <= F.col("_next"))
+    end = F.when(F.col("_next").isNotNull(), F.when(fits, F.col(END)).otherwise(F.col("_next")))
+    return ordered.withColumn("_next", following).withColumn(END, end).drop("_next").unionByName(rest)
+
+
+def clean_spans(history: DataFrame) -> DataFrame:
+    """Spans of time in which an id's cleansed attributes stay the same:
+    id, version (from 1), valid_from, valid_to, bronze_versions (the stored rows
+    in it) and silver's attributes. ``history`` has rows with a clear order."""
+    by_id = Window.partitionBy("id").orderBy(START)
+    attributes = F.struct(*spec.SILVER_ATTRIBUTES)
+    rows = cleanse(history).select("id", START, END, attributes.alias("_a"))
+    # As doubles, NaN equals itself and -0 equals 0; a null-safe test of the whole struct would not see that.
+    same = F.lit(True)
+    for c in spec.SILVER_ATTRIBUTES:
+        same = same & F.col("_a")[c].eqNullSafe(F.lag("_a").over(by_id)[c])
+    first = F.lag(F.lit(1)).over(by_id).isNull()
+    numbered = rows.withColumn("_new", (first | ~same).cast("long")).withColumn("version", F.sum("_new").over(by_id))
+    spans = numbered.groupBy("id", "version").agg(
+        F.min(START).alias("valid_from"), F.max_by(F.struct(END), START).alias("_last"), F.count("*").alias("bronze_versions"), F.min_by("_a", START).alias("_a"))
+    return spans.select("id", "version", "valid_from", F.col("_last")[END].alias("valid_to"), "bronze_versions", "_a.*")

@@ -244,3 +244,25 @@ def orphan_runs(runs: DataFrame, dags: DataFrame) -> DataFrame:
     """Run-log pipelines missing from the catalogue: runs and last execution."""
     orphans = runs.join(dags.select(_DAG), _DAG, "left_anti")
     return orphans.groupBy(_DAG).agg(F.count(F.lit(1)).alias("runs"), F.max(_EXEC).alias("last_execution"))
+
+
+def slowdowns(runs: DataFrame, days: int = 7, least: int = 5, factor: float = 3.0) -> DataFrame:
+    """Finished runs that took more than ``factor`` times the mean duration of
+    their pipeline's successful runs that started in the ``days`` before, if
+    those are ``least`` or more.
+
+    Runs are dealt by pipeline and period of ``days``, and successful ones also
+    to the next period, so a busy pipeline is split over many tasks."""
+    period = days * 86_400_000_000
+    done = runs.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).select(
+        "id", _DAG, _STATE, "start_date", seconds_between(F.col("start_date"), F.col("end_date")).alias("duration_seconds"),
+        epoch_micros(F.col("start_date")).alias("_at"))
+    own = F.floor(F.col("_at") / period)
+    success = F.coalesce(F.col(_STATE) == "success", F.lit(False))
+    both = done.withColumns({"_period": own, "_judged": F.lit(True)}).unionByName(
+        done.where(success).withColumns({"_period": own + 1, "_judged": F.lit(False)}))
+    before = Window.partitionBy(_DAG, "_period").orderBy("_at").rangeBetween(-period, -1)
+    usual = F.when(success, F.col("duration_seconds"))
+    known = both.withColumns({"baseline_runs": F.count(usual).over(before), "baseline_seconds": F.avg(usual).over(before)})
+    slow = (F.col("baseline_runs") >= least) & (F.col("duration_seconds") > factor * F.col("baseline_seconds"))
+    return known.where(F.col("_judged") & slow).select("id", _DAG, _STATE, "start_date", "duration_seconds", "baseline_runs", "baseline_seconds")

@@ -16,15 +16,17 @@ from strata.operators.runs import (
     STAMP, distinct_records, landing_runs, pick_run, require_unique_keys, run_rows, staged_records,
 )
 from strata.operators.scd2 import (
-    changed_flags, open_versions, run_changes, scd2_close, scd2_init, scd2_open, scd2_replay,
+    changed_flags, open_versions, run_changes, scd2_close, scd2_init, scd2_open, scd2_replay, take_back,
 )
 from strata.operators.scd2 import scd2_merge as merge
-from strata.plans.jobs import bronze_load, stage
+from strata.plans.jobs import bronze_load, country_updates, rebuild, stage
 from strata.sources.layers import check_layer, new_scratch_path, read_layer, write_layer
 from strata.sources.tables import read_table
 
 # Moment of the point-in-time view.
 AS_OF = "2026-01-01 00:00:00"
+# Feed runs loaded after this moment are taken back.
+UNDO_AFTER = "2026-05-01 00:00:00"
 
 
 # DuckDB statements of the history views, over views named as the tables.
@@ -243,3 +245,35 @@ def upstream_exists_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     return spark.createDataFrame(
         probes, "probe string, bronze_exists boolean, silver_exists boolean, action string, bronze_rows long")
+
+
+def bronze_partition_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every landing run ended and appended in each country, as the runs
+    are merged into a bronze table of which only changed countries are rewritten."""
+    return country_updates(spark, _feed(spark, tables_dir), _history(spark, tables_dir), new_scratch_path(spark, "bronze-countries"))
+
+
+def undo_feed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history without the runs loaded after ``UNDO_AFTER``; silver
+    and gold are rebuilt from it."""
+    restored = take_back(_history(spark, tables_dir), UNDO_AFTER)
+    return rebuild(spark, restored, UNDO_AFTER, new_scratch_path(spark, "undone"))
+
+
+def bronze_history_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history with one open version for each brewery and no overlaps,
+    written partitioned by country; ids without a clear order are listed apart."""
+    root, history = new_scratch_path(spark, "repaired"), _history(spark, tables_dir)
+    _, apart = hist.split_by_order(history)
+    apart.where(F.col("id").isNotNull()).select("id").distinct().write.parquet(f"{root}/unordered")
+    fixed = hist.repaired(history)
+    write_layer(fixed, f"{root}/bronze", spec.PARTITION)
+    return fixed
+
+
+def brewery_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of time in which a brewery's cleansed attributes stay the same. The
+    stored rows of breweries without a clear order are written apart."""
+    ordered, apart = hist.split_by_order(_history(spark, tables_dir))
+    apart.where(F.col("id").isNotNull()).write.parquet(f"{new_scratch_path(spark, 'dimension')}/unordered")
+    return hist.clean_spans(ordered)

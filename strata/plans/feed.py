@@ -14,6 +14,7 @@ from strata.plans.silver import coordinate_sql
 from strata.sources.landing import land_json, read_snapshot
 from strata.sources.layers import new_scratch_path
 from strata.sources.tables import read_table
+from strata.sources.web_feed import page_records
 
 # DuckDB statements of the feed diagnostics, over views named as the tables.
 _RUNS = """runs AS (SELECT run_id, min(loaded_at) AS stamp,
@@ -278,3 +279,8 @@ def json_snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = new_scratch_path(spark, "snapshot")
     land_json(run_rows(feed, pick_run(feed, last=True)).select(*spec.FEED_COLUMNS), target)
     return read_snapshot(spark, target)
+
+
+def paged_feed_scan_http(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of every run that the web feed answered to its end, page by page."""
+    return page_records(read_table(spark, tables_dir, "feed_replies"))

@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata import spec
-from strata.functions.stamps import ts_lit
-from strata.plans.jobs import refresh
-from strata.sources.landing import land_json, read_snapshot
-from strata.sources.paged import Fetch, read_pages
-
-
-def ingest(spark: SparkSession, fetch: Fetch, run_id: int, loaded_at: datetime, root: str, stored_bronze: DataFrame | None = None,
-           stored_silver: DataFrame | None = None, per_page: int = 50) -> DataFrame:
-    """Fetches the whole feed as run ``run_id``, lands it untouched as JSON
-    under ``root``, adds the snapshot to the landed feed and refreshes the
-    layers. Returns one record per applied run.
-
-    Running it again with the same run_id replaces a landing that was not
-    applied yet and changes nothing once it was. A feed that fails before its
-    last page lands nothing."""
-    landing = f"{root}/landing/{run_id}"
-    land_json(read_pages(spark, fetch, spec.FEED_SCHEMA, per_page=per_page), landing)
-    snapshot = read_snapshot(spark, landing, spec.FEED_SCHEMA)
-    snapshot.withColumn("loaded_at", ts_lit(loaded_at)).write.mode("overwrite").parquet(f"{root}/feed/run_id={run_id}")
-    feed = spark.read.parquet(f"{root}/feed").withColumn("run_id", F.col("run_id").cast("long"))
+from strata.plans.jobs import current_gold, refresh
+from strata.sources.landing import land_runs, read_landings
+from strata.sources.layers import new_scratch_path
+from strata.sources.tables import read_table
+from strata.sources.web_feed import completed_runs, page_records
+
+
+def ingest(spark: SparkSession, replies: DataFrame, root: str, stored_bronze: DataFrame | None = None,
+           stored_silver: DataFrame | None = None) -> DataFrame:
+    """Lands every completed run among the feed's answers untouched as JSON
+    under ``root``, each in its own folder, and refreshes the layers from all
+    landings. Returns one record per applied run.
+
+    A run that the feed broke off lands nothing and changes no layer. Landing a
+    run again replaces it, and changes nothing once it was applied."""
+    land_runs(page_records(replies).drop("page"), f"{root}/landing")
+    stamps = f"{root}/landed"
+    completed_runs(replies).write.mode("append").parquet(stamps)
+    landed = spark.read.parquet(stamps).groupBy("run_id").agg({"loaded_at": "max"}).toDF("run_id", "loaded_at")
+    feed = read_landings(spark, f"{root}/landing", spec.FEED_SCHEMA).join(landed, "run_id")
     return refresh(spark, feed, stored_bronze, stored_silver, root)
+
+
+def cold_start_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job on a new installation, for every run that the feed
+    answered: gold after the last one, and the run that wrote it."""
+    root = new_scratch_path(spark, "cold-start")
+    ingest(spark, read_table(spark, tables_dir, "feed_replies"), root)
+    columns = [*spec.GOLD_SCHEMA.fieldNames(), "run_id"]
+    gold = current_gold(spark, root)
+    return spark.createDataFrame([], "country string, state string, city string, brewery_type string, count long, run_id long") if gold is None else gold.select(*columns)

@@ -250,6 +250,19 @@ def gold_job(silver: DataFrame, out: str) -> DataFrame:
     return gold
 
 
+def rebuild(spark: SparkSession, history: DataFrame, stamp, root: str) -> DataFrame:
+    """Writes ``history`` as bronze under ``root``, silver from its open versions,
+    and gold if silver has its required fields. Returns the history."""
+    history = materialize(history, "history")
+    write_layer(history, f"{root}/bronze", spec.PARTITION)
+    write_layer(scd1_init(silver_source(history), ts_lit(stamp)), f"{root}/silver", spec.PARTITION)
+    silver = spark.read.schema(spec.SILVER_SCHEMA).parquet(f"{root}/silver")
+    checked = silver.agg(F.count("*").alias("rows"), F.count_if(missing_any()).alias("invalid")).first()
+    if checked["rows"] and not checked["invalid"]:
+        gold_job(silver, f"{root}/gold")
+    return history
+
+
 def silver_load(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
                 stored_silver: DataFrame, root: str) -> DataFrame:
     """Bronze and silver after every feed run not yet applied, one silver upsert

@@ -16,6 +16,14 @@ STALE_AT, STALE_HOURS = "2026-06-29 00:00:00", 48
 # Queueing delay after the logical time that marks a late run.
 LATE_DAYS = 2
 
+RUN_SLOWDOWNS_SQL = """
+WITH d AS (SELECT id, dag_id, state, start_date, date_diff('microsecond', start_date, end_date) / 1e6 AS s
+           FROM dag_runs WHERE start_date IS NOT NULL AND end_date IS NOT NULL)
+SELECT r.id, r.dag_id, r.state, r.start_date, r.s AS duration_seconds, count(*) AS baseline_runs, avg(b.s) AS baseline_seconds
+FROM d r JOIN d b ON r.dag_id = b.dag_id AND b.state = 'success' AND b.start_date >= r.start_date - INTERVAL 7 DAY AND b.start_date < r.start_date
+GROUP BY ALL HAVING count(*) >= 5 AND r.s > 3 * avg(b.s)
+"""
+
 # DuckDB statements of the dashboard queries, over views named as the tables.
 LATEST_RUN_STATUS_SQL = """
 SELECT dag_id, execution_date, state FROM dag_runs r
@@ -221,3 +229,8 @@ def owner_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of pipelines missing from the catalogue."""
     return mon.orphan_runs(_runs(spark, tables_dir), _dags(spark, tables_dir))
+
+
+def run_slowdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs that took over three times as long as their pipeline did in the week before."""
+    return mon.slowdowns(_runs(spark, tables_dir))

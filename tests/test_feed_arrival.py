@@ -1,6 +1,7 @@
 """However feed runs arrive, the layers end up the same."""
 
 import random
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -9,9 +10,10 @@ from strata.functions import website_host
 from strata.operators import components
 from strata.operators.runs import landing_runs
 from strata.plans import bronze, feed as feed_queries, streams
-from strata.plans.jobs import bronze_load, read_bronze, refresh
+from strata.plans.jobs import bronze_load, read_bronze, read_silver, refresh
 from strata.sources.layers import new_scratch_path
 from strata.sources.tables import read_table
+from strata.streaming import layers_stream
 
 
 def _bag(df):
@@ -87,38 +89,27 @@ def test_reasons_keep_their_order(spark, small):
         assert fields == sorted(fields, key=order.index)
 
 
-def test_pages_become_gold(spark, monkeypatch):
-    """Two days of a made-up feed, served in place of the network."""
-    import io
-    import json
-    import urllib.request
-    from datetime import datetime
-    from urllib.parse import parse_qs, urlparse
-
-    from strata.plans.ingest import ingest
-    from strata.plans.jobs import current_gold
-    from strata.sources.paged import http_fetcher
-
-    class Answer(io.BytesIO):
-        status = 200
-
-    days = {"1": [_record("a", "x"), _record("b", "y")], "2": [_record("a", "x"), _record("b", "new name"), _record("c", "z")]}
-
-    def urlopen(url, timeout):
-        asked = parse_qs(urlparse(url).query)
-        page, size = int(asked["page"][0]), int(asked["per_page"][0])
-        return Answer(json.dumps(days[asked["day"][0]][(page - 1) * size : page * size]).encode())
-
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert json.loads(http_fetcher("http://feed.example/list?day=1")(2, 1, {}))[0]["id"] == "b"
-
-    def served(day):
-        def fetch(page, per_page, params):
-            return json.dumps(days[day][(page - 1) * per_page : page * per_page])
-        return fetch
-
-    root = new_scratch_path(spark, "ingest")
-    ingest(spark, served("1"), 1, datetime(2026, 6, 1), root, per_page=1)
-    records = ingest(spark, served("2"), 2, datetime(2026, 6, 2), root, per_page=2)
-    assert {r.run_id: (r.bronze_rows, r.silver_rows, r.gold_written) for r in records.collect()} == {1: (2, 2, True), 2: (4, 3, True)}
-    assert current_gold(spark, root).first()["count"] == 3
+def test_a_run_that_lands_while_the_stream_is_open_is_applied(spark, tmp_path):
+    """Two runs made up for the test; the second one lands in two files."""
+    columns = "run_id long, loaded_at timestamp_ntz, page int, " + ", ".join(f"{c} string" for c in spec.FEED_COLUMNS)
+
+    def land(run, *records):
+        stamp = datetime(2026, 6, run)
+        rows = [(run, stamp, 1, *[r[c] for c in spec.FEED_COLUMNS]) for r in records]
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+
+    land(1, _record("a", "x"), _record("b", "y"))
+    empty = spark.createDataFrame([], spec.BRONZE_SCHEMA), spark.createDataFrame([], spec.SILVER_SCHEMA)
+    stream = spark.readStream.schema(columns).parquet(f"{tmp_path}/feed")
+    query = layers_stream(spark, stream, *empty, f"{tmp_path}/layers", f"{tmp_path}/checkpoint", available_now=False)
+    try:
+        query.processAllAvailable()
+        land(2, _record("a", "new"))
+        query.processAllAvailable()
+        land(2, _record("c", "z"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted((r.id, r.name, r.end_timestamp is None) for r in read_bronze(spark, f"{tmp_path}/layers").collect()) == [
+        ("a", "new", True), ("a", "x", False), ("b", "y", True), ("c", "z", True)]
+    assert sorted((r.id, r.name) for r in read_silver(spark, f"{tmp_path}/layers").collect()) == [("a", "new"), ("b", "y"), ("c", "z")]
