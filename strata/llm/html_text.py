@@ -25,7 +25,7 @@ ARTICLE, NAMED = 2, -2
 
 _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|select|button|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _ASIDE_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|banners?|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|copyright|disqus|footers?|gdpr"
@@ -125,7 +125,8 @@ def text_blocks(page: str) -> list[Block]:
         if tag in _CONTAINERS:
             if not ends:
                 open_tags.append((tag, place))
-                place = _place(tag, token[4], place)
+                wraps = tag == "form" and 2 * (page.find("</form", at) - at) > len(page)  # some sites put the whole page in one
+                place = place if wraps else _place(tag, token[4], place)
             elif any(name == tag for name, _ in open_tags):
                 while open_tags:
                     name, place = open_tags.pop()

@@ -39,6 +39,8 @@ INSULTS = [
 
 LETTERS = np.zeros(256, dtype=bool)
 LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
+#: Quotation marks, dashes, spaces and other signs beyond ASCII, which are no part of a word.
+SIGNS = "[\u0080-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u2000-\u206f\u3000-\u303f]"
 _WEIGHTS = spans.mixed(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -64,7 +66,7 @@ class Stems:
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A row of counts for each text, and its number of words."""
-        words = spans.words(pc.utf8_lower(texts), LETTERS, lower=False)
+        words = spans.words(pc.replace_substring_regex(pc.utf8_lower(texts), SIGNS, " "), LETTERS, lower=False)
         data, size = np.append(words.data, 0), words.end - words.start
         start = words.start
         some = np.flatnonzero(self.first[data[start].astype(np.int64) << 8 | data[np.minimum(start + 1, len(words.data))]])

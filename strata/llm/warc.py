@@ -10,6 +10,7 @@ again makes the same records.
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import html
 import re
@@ -106,12 +107,17 @@ def _plain(body: bytes, codings: str) -> bytes:
     return body
 
 
+#: How the names of character sets for pages begin. Python knows others, which are not for text from anywhere.
+_CHARSETS = ("ascii", "big5", "cp", "euc", "gb", "hz", "iso2022", "iso8859", "koi8", "mac", "shift", "tis", "utf")
+
+
 def _decoded(payload: bytes, content_type: str) -> str:
     named = _CHARSET.search(content_type)
     try:
-        return payload.decode(named[1] if named else "utf-8", "replace")
+        charset = codecs.lookup(named[1]).name if named else "utf-8"
     except LookupError:
-        return payload.decode("utf-8", "replace")
+        charset = "utf-8"
+    return payload.decode(charset if charset.startswith(_CHARSETS) else "utf-8", "replace")
 
 
 def _metadata(status: str, headers: dict[str, str], page: str, uri: str) -> str:

@@ -75,3 +75,17 @@ def test_other_records_give_nothing(spark):
     got = warc.build_derivatives(spark.createDataFrame(rows, "block int, record binary"))
     assert got.count() == 6 and got.where("warc_type = 'conversion' and block = 'a'").count() == 2
     assert warc.build_derivatives(spark.createDataFrame([], "record binary")).count() == 0
+
+
+def test_quotation_marks_in_tags_and_forms_around_the_page():
+    article = '<article><p>First one.</p><img alt="5" screen"><p>It&apos;s the second.</p><a title="x>y" href=a>Third</a></article>'
+    assert html_text.main_text(article) == "First one.\n\nIt's the second.\n\nThird"
+    assert html_text.main_text(f"<form id=page>{article}</form>") == html_text.main_text(article)
+    assert html_text.main_text(f"{article}<form>Your name <input></form>") == html_text.main_text(article)
+
+
+def test_odd_character_sets_do_not_end_the_job():
+    for name in ("idna", "undefined", "unicode_escape", "raw_unicode_escape", "punycode", "rot13", "hex", "none", "utf-8"):
+        meta, text = warc.derivatives(response("<p>Lé \\x".encode(), http=b"Content-Type: text/html; charset=" + name.encode()))
+        assert text["block"] == "Lé \\x"
+    assert warc.derivatives(response("<p>Lé".encode("latin-1"), http=b"Content-Type: text/html; charset=ISO-8859-1"))[1]["block"] == "Lé"

@@ -45,3 +45,9 @@ def test_held_out_labels_are_met(spark, data_root):
     assert hits[1, 1] > 0.85 * (hits[1, 1] + hits.get((1, 0), 0))
     assert hits.get((0, 1), 0) < 0.01 * hits[0, 0]
     assert got.where(~F.col("score").between(0, 1)).count() == 0
+
+
+def test_words_end_at_signs_beyond_ascii():
+    stems = toxicity.Stems(["idiot", "crétin"])
+    counts, words = stems.count(pa.array(["\u201cidiot\u201d", "\u00abcr\u00e9tin\u00bb", "\u2026idiot", "\u00a1IDIOT!", "so\u2014idiot", "nonidiot", None]))
+    assert counts.sum(axis=1).tolist() == [1, 1, 1, 1, 1, 0, 0]
