@@ -39,11 +39,23 @@ INSULTS = [
 
 LETTERS = np.zeros(256, dtype=bool)
 LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
-#: Quotation marks, dashes, spaces and other signs beyond ASCII, which are no part of a word.
-SIGNS = "[\u0080-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u2000-\u206f\u3000-\u303f]"
 _WEIGHTS = spans.mixed(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
+def _after_signs(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Where the letters of each word begin, after quotation marks, dashes and
+    other signs beyond ASCII (U+00A0 to U+00BF and U+2000 to U+207F)."""
+    start = start.copy()
+    left = np.arange(len(start))
+    while len(left):
+        lead, after = data[start[left]], data[start[left] + 1]
+        size = np.where(lead == 0xC2, 2, np.where((lead == 0xE2) & (after >> 1 == 0x40), 3, 0))
+        left, size = left[size > 0], size[size > 0]
+        start[left] = np.minimum(start[left] + size, end[left])
+        left = left[start[left] < end[left]]
+    return start
+
+
 class Stems:
     """Counts, for each text, the words that start with each of the stems."""
 
@@ -66,9 +78,10 @@ class Stems:
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A row of counts for each text, and its number of words."""
-        words = spans.words(pc.replace_substring_regex(pc.utf8_lower(texts), SIGNS, " "), LETTERS, lower=False)
-        data, size = np.append(words.data, 0), words.end - words.start
-        start = words.start
+        words = spans.words(pc.utf8_lower(texts), LETTERS, lower=False)
+        data = np.append(words.data, [0, 0])
+        start = _after_signs(data, words.start, words.end)
+        size = words.end - start
         some = np.flatnonzero(self.first[data[start].astype(np.int64) << 8 | data[np.minimum(start + 1, len(words.data))]])
         out = np.zeros((len(texts), len(self.stems)), np.int64)
         for length, (hashes, places) in self.by_length.items():
@@ -103,10 +116,11 @@ def votes(counts: np.ndarray, shouting: np.ndarray) -> np.ndarray:
 
 
 def _shares(rest: np.ndarray) -> np.ndarray:
-    """How much new evidence each voter has, given how alike voters deviate."""
+    """How much new evidence each voter has, given how alike voters deviate. One
+    that always says the same has none."""
     spread = np.sqrt((rest**2).mean(axis=0)) + 1e-9
     alike = np.abs(rest.T @ rest / max(len(rest), 1) / np.outer(spread, spread))
-    return 1 / np.maximum(1, np.where(alike > 0.1, alike, 0).sum(axis=1))
+    return (spread > 1e-6) / np.maximum(1, np.where(alike > 0.1, alike, 0).sum(axis=1))
 
 
 def label_model(fired: np.ndarray, labels: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -117,6 +131,7 @@ def label_model(fired: np.ndarray, labels: np.ndarray, rounds: int = 30) -> np.n
     in either class. The correlation of two voters within the classes says how
     much of their evidence is the same; each voter's weight is divided by it.
     """
+    fired = fired[:, fired.any(axis=0)]  # silence of a voter that never speaks is no evidence
     share, toxic, clean = 0.1, np.full(fired.shape[1], 0.3), np.full(fired.shape[1], 0.01)
     right, wrong, weight = 0.95, 0.02, _shares(fired - fired.mean(axis=0))
     known = ~np.isnan(labels)

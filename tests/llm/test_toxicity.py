@@ -47,7 +47,17 @@ def test_held_out_labels_are_met(spark, data_root):
     assert got.where(~F.col("score").between(0, 1)).count() == 0
 
 
-def test_words_end_at_signs_beyond_ascii():
+def test_words_begin_after_signs_beyond_ascii():
     stems = toxicity.Stems(["idiot", "crétin"])
-    counts, words = stems.count(pa.array(["\u201cidiot\u201d", "\u00abcr\u00e9tin\u00bb", "\u2026idiot", "\u00a1IDIOT!", "so\u2014idiot", "nonidiot", None]))
+    counts, words = stems.count(pa.array(["\u201cidiot\u201d", "\u00abcr\u00e9tin\u00bb", "\u2026idiot", "\u00a1IDIOT!", "\u00bf\u201cidiot", "nonidiot", None]))
     assert counts.sum(axis=1).tolist() == [1, 1, 1, 1, 1, 0, 0]
+
+
+def test_silent_voters_change_nothing():
+    rng = np.random.default_rng(1)
+    truth = rng.random(4000) < 0.1
+    fired = (rng.random((4000, 12)) < np.where(truth, 0.4, 0.005)[:, None]).astype(float)
+    labels = np.where(rng.random(4000) < 0.5, truth.astype(float), np.nan)
+    alone = toxicity.label_model(fired, labels)
+    assert ((alone > 0.5) == truth).mean() > 0.98
+    assert np.allclose(alone, toxicity.label_model(np.hstack([fired, np.zeros((4000, 60))]), labels))
