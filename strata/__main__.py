@@ -57,11 +57,11 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--feed", required=True, help="landed feed records (Parquet)")
     r.add_argument("--bronze", help="stored bronze history (Parquet), used on the first run; without it, bronze starts empty")
     r.add_argument("--silver", help="stored silver table (Parquet), used on the first run; without it, silver starts empty")
-    r.add_argument("--root", required=True, help="folder of the versioned layers and their commit log")
+    r.add_argument("--root", required=True, help="folder of the layers and the log of applied runs")
     i = sub.add_parser("ingest", help="fetch the web feed as one run, land it and refresh the layers")
     i.add_argument("--url", required=True, help="address of the paged feed")
     i.add_argument("--run-id", required=True, type=int, help="number of this run")
-    i.add_argument("--root", required=True, help="folder of the landed feed, the versioned layers and their commit log")
+    i.add_argument("--root", required=True, help="folder of the landed feed, the layers and the log of applied runs")
     args = parser.parse_args(argv)
 
     if args.command == "list":

@@ -5,10 +5,11 @@ from strata.sources.layers import (
     path_exists, read_layer, write_layer, check_layer, scratch_dir, new_scratch_path,
 )
 from strata.sources.landing import land_json, read_snapshot
-from strata.sources.paged import read_pages, http_fetcher
+from strata.sources.paged import read_pages
+from strata.sources.web_feed import read_web_feed
 
 __all__ = [
     "read_table", "path_exists", "read_layer", "write_layer", "check_layer",
     "scratch_dir", "new_scratch_path", "land_json", "read_snapshot", "read_pages",
-    "http_fetcher",
+    "read_web_feed",
 ]

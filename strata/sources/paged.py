@@ -16,8 +16,6 @@ from __future__ import annotations
 
 import json
 import sys
-import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -33,22 +31,6 @@ Fetch = Callable[[int, int, dict], str]
 _WAVE_SCHEMA = "page long, ok boolean, n_rows int, tries int, body string, error string"
 
 
-class http_fetcher:
-    """Fetch one page over HTTP GET, returning the body text."""
-
-    def __init__(self, url: str, timeout: float = 30.0):
-        self.url = url
-        self.timeout = timeout
-
-    def __call__(self, page: int, per_page: int, params: dict) -> str:
-        query = urllib.parse.urlencode({**params, "page": page, "per_page": per_page})
-        sep = "&" if "?" in self.url else "?"
-        with urllib.request.urlopen(f"{self.url}{sep}{query}", timeout=self.timeout) as r:
-            if r.status != 200:
-                raise OSError(f"HTTP {r.status}")
-            return r.read().decode("utf-8")
-
-
 def _fetch_pages(fetch: Fetch, per_page: int, attempts: int, params: dict):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
