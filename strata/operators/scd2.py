@@ -189,6 +189,47 @@ def scd2_replay(history: DataFrame, staged: DataFrame, provenance: bool = False)
     return out if provenance else out.select(*BRONZE_COLUMNS)
 
 
+def scd2_sync(history: DataFrame, staged: DataFrame, stamps: list, provenance: bool = False) -> DataFrame:
+    """Apply every run in ``staged`` to ``history`` as the full directory: an
+    open version also ends when its id is missing from a run, and an id that
+    returns gets a new one. Open rows without an id end with the next run.
+
+    ``stamps`` has the stamp of each run in run_seq order. The rest is as for
+    ``scd2_replay``. A version lasts as long as its id comes with an equal record
+    in one run after the other, so one window over the runs of an id finds all."""
+    n, none = len(stamps), F.lit(None).cast("int")
+    opened = history.where(F.col(END).isNull())
+    s = opened.where(F.col("id").isNotNull()).select(*spec.FEED_COLUMNS, START, F.lit(0).alias(SEQ))
+    r = staged.where(F.col("id").isNotNull()).select(*spec.FEED_COLUMNS, F.col(STAMP).cast(_NTZ).alias(START), F.col(SEQ).cast("int").alias(SEQ))
+    by_id = Window.partitionBy("id")
+    in_order = by_id.orderBy(SEQ)
+    key, is_s = F.col("_key"), F.col(SEQ) == 0
+
+    def follows(seq: Column, other: Column, earlier: Column, earlier_key: Column) -> Column:
+        return F.coalesce((seq == earlier + 1) & (other == earlier_key), F.lit(False))
+
+    line = s.unionByName(r).withColumn("_key", change_key()).withColumns({
+        "_goes_on": follows(F.lead(SEQ).over(in_order), F.lead("_key").over(in_order), F.col(SEQ), key),
+        "_continues": follows(F.col(SEQ), key, F.lag(SEQ).over(in_order), F.lag("_key").over(in_order)),
+        "_first_key": F.max(F.when(F.col(SEQ) == 1, key)).over(by_id)})
+    kept = is_s & F.coalesce(key == F.col("_first_key"), F.lit(False))
+    # Runs after which an id's record is not repeated, from this row on.
+    last = F.min(F.when(~is_s & ~F.col("_goes_on"), F.col(SEQ))).over(in_order.rowsBetween(0, Window.unboundedFollowing))
+    line = line.withColumns({"_last": last, "_kept": F.max(kept).over(by_id)})
+    starts = F.when(F.col(SEQ) == 1, ~F.col("_kept")).otherwise(~F.col("_continues"))
+    versions = line.where(is_s | starts).select(
+        *spec.FEED_COLUMNS, START, F.when(~is_s, F.col(SEQ)).alias("_start_seq"),
+        F.when(is_s & ~kept, 1).otherwise(F.col("_last") + 1).alias("_end_seq"))
+    nulls = opened.where(F.col("id").isNull()).select(*spec.FEED_COLUMNS, START, none.alias("_start_seq"), F.lit(1).alias("_end_seq")).unionByName(
+        staged.where(F.col("id").isNull()).select(
+            *spec.FEED_COLUMNS, F.col(STAMP).cast(_NTZ).alias(START), F.col(SEQ).cast("int").alias("_start_seq"), (F.col(SEQ) + 1).cast("int").alias("_end_seq")))
+    end = F.get(F.array(*[ts_lit(t) for t in stamps]), F.col("_end_seq") - 1)
+    applied = versions.unionByName(nulls).withColumns({END: end, "_end_seq": F.when(F.col("_end_seq") <= n, F.col("_end_seq"))})
+    ended = history.where(F.col(END).isNotNull()).select(*BRONZE_COLUMNS, none.alias("_start_seq"), none.alias("_end_seq"))
+    out = applied.unionByName(ended)
+    return out if provenance else out.select(*BRONZE_COLUMNS)
+
+
 def take_back(history: DataFrame, stamp, inclusive: bool = False) -> DataFrame:
     """History without the runs stamped after ``stamp`` (with ``inclusive``, at
     it or after): versions that they started are gone and versions that they

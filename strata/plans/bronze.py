@@ -19,7 +19,7 @@ from strata.operators.scd2 import (
     changed_flags, open_versions, run_changes, scd2_close, scd2_init, scd2_open, scd2_replay, take_back,
 )
 from strata.operators.scd2 import scd2_merge as merge
-from strata.plans.jobs import bronze_load, country_updates, rebuild, stage
+from strata.plans.jobs import bronze_load, country_updates, directory_sync, rebuild, stage
 from strata.sources.layers import check_layer, new_scratch_path, read_layer, write_layer
 from strata.sources.tables import read_table
 
@@ -253,6 +253,12 @@ def bronze_partition_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return country_updates(spark, _feed(spark, tables_dir), _history(spark, tables_dir), new_scratch_path(spark, "bronze-countries"))
 
 
+def bronze_deletion_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history with every landing run taken as the full directory: breweries
+    that disappear from the feed end in bronze and leave silver and gold."""
+    return directory_sync(spark, _feed(spark, tables_dir), _history(spark, tables_dir), new_scratch_path(spark, "directory"))
+
+
 def undo_feed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored history without the runs loaded after ``UNDO_AFTER``; silver
     and gold are rebuilt from it."""

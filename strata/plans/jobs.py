@@ -6,6 +6,7 @@ their stamps. Tables lie in plain folders under its root:
     bronze/<step>/country=...   the history
     silver/<step>/country=...   silver after each run of the step, by run_id
     gold/<step>/country=...     gold of each run that passed its check, by run_id
+    changes/step=<step>         rows that each run changed in silver, if asked for
     runs                        the log: a record for each applied run
 
 Bronze is updated where it lies: only the countries that a run changes are read
@@ -18,6 +19,7 @@ half-way, all runs from its stamp on are taken back and applied again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -29,8 +31,8 @@ from strata.functions.stamps import ts_lit
 from strata.operators.aggregate import count_by
 from strata.operators.quality import check_non_empty, missing_any, require
 from strata.operators.runs import RUN, SEQ, STAMP, conflicting_keys, of_runs, require_unique_keys, staged_records
-from strata.operators.scd1 import scd1_init, scd1_replay, silver_source
-from strata.operators.scd2 import scd2_init, scd2_replay, take_back
+from strata.operators.scd1 import CHANGE, PREVIOUS, after_each_run, changes_of_runs, scd1_init, scd1_spans, silver_source
+from strata.operators.scd2 import scd2_init, scd2_replay, scd2_sync, take_back
 from strata.sources.layers import is_dir, new_scratch_path, replace_partitions, require_layer, write_layer
 
 _NTZ = T.TimestampNTZType()
@@ -145,7 +147,12 @@ def _exact(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_bronze(spark: SparkSession, root: str) -> DataFrame | None:
     """The history that a job keeps under ``root``, or None before its first run."""
     step = RunLog(spark, root).bronze_step
-    return None if step is None else _exact(_as_stored(spark, f"{root}/bronze/{step}", spec.BRONZE_SCHEMA), spec.BRONZE_SCHEMA)
+    return None if step is None else read_bronze_step(spark, root, step)
+
+
+def read_bronze_step(spark: SparkSession, root: str, step: int) -> DataFrame:
+    """The history as the job wrote it under this step's number."""
+    return _exact(_as_stored(spark, f"{root}/bronze/{step}", spec.BRONZE_SCHEMA), spec.BRONZE_SCHEMA)
 
 
 def _of_run(schema: T.StructType) -> T.StructType:
@@ -186,9 +193,10 @@ def _partition(c: Column) -> Column:
     return F.coalesce(c, F.lit(""))
 
 
-def merge_bronze(log: RunLog, root: str, staged: DataFrame, runs: Runs, stored: DataFrame) -> Merged:
-    """Merges the staged runs into the history and writes the countries that
-    they change. The first step starts from ``stored``."""
+def merge_bronze(log: RunLog, root: str, staged: DataFrame, runs: Runs, stored: DataFrame,
+                 replay: Callable[..., DataFrame] = scd2_replay) -> Merged:
+    """Merges the staged runs into the history, by ``replay``, and writes the
+    countries that they change. The first step starts from ``stored``."""
     spark, step = log.spark, log.bronze_step
     if step is None or runs.since is not None:
         start = stored if step is None else take_back(read_bronze(spark, root), runs.since, inclusive=True)
@@ -198,7 +206,7 @@ def merge_bronze(log: RunLog, root: str, staged: DataFrame, runs: Runs, stored:
     table = _as_stored(spark, path, spec.BRONZE_SCHEMA)
     before = materialize(table.groupBy(_partition(F.col(spec.PARTITION)).alias("_p")).agg(F.count("*").alias("rows")), "sizes")
     opened = _exact(table.where(F.col(spec.END).isNull()), spec.BRONZE_SCHEMA)
-    rows = materialize(scd2_replay(opened, staged, provenance=True), "history")
+    rows = materialize(replay(opened, staged, provenance=True), "history")
     changed = rows.where(F.col("_start_seq").isNotNull() | F.col(spec.END).isNotNull())
     countries = [r[0] for r in changed.select(_partition(F.col(spec.PARTITION))).distinct().collect()]
     if countries:
@@ -275,6 +283,52 @@ def silver_load(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
     return stored_silver if silver is None else silver
 
 
+def silver_changes(spark: SparkSession, feed: DataFrame, stored_bronze: DataFrame,
+                   stored_silver: DataFrame, root: str) -> DataFrame:
+    """``silver_load`` with a record of the rows that each run inserted or
+    updated. Returns that of all applied runs: run_id, change,
+    previous_timestamp and silver's columns as they were after the run.
+
+    Changes count once their run is logged as finished, and those of a run that
+    was applied again replace its earlier ones. So a reader that keeps the last
+    run_id it has followed neither repeats nor misses any. All steps under
+    ``root`` have to be taken by this job."""
+    log = RunLog(spark, root)
+    runs = log.due(feed)
+    if runs.due:
+        _apply(log, root, stage(feed, runs.due), runs, stored_bronze, stored_silver, gold=False, changes=True)
+    schema = T.StructType([T.StructField(RUN, T.LongType()), T.StructField(CHANGE, T.StringType()), T.StructField(PREVIOUS, _NTZ), *spec.SILVER_SCHEMA.fields])
+    steps: dict[int, list[int]] = {}
+    for r in RunLog(spark, root).records.values():
+        if r["finished"]:
+            steps.setdefault(r["step"], []).append(r[RUN])
+    if not steps:
+        return spark.createDataFrame([], schema)
+    counts = F.lit(False)
+    for step, ids in steps.items():
+        counts = counts | (F.col("step") == step) & F.col(RUN).isin(ids)
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("step", T.IntegerType())])).parquet(f"{root}/changes")
+    return stored.where(counts).drop("step")
+
+
+def directory_sync(spark: SparkSession, feed: DataFrame, stored: DataFrame, root: str) -> DataFrame:
+    """Applies every feed run not yet applied as the full directory: versions of
+    breweries missing from a run end with it (see ``scd2_sync``). Silver is then
+    rebuilt from the open versions, so it loses them too, and gold is counted
+    again if silver has its required fields. Returns the history."""
+    log = RunLog(spark, root)
+    runs = log.due(feed)
+    if runs.due:
+        stamps = [r[STAMP] for r in runs.due]
+        merged = merge_bronze(log, root, stage(feed, runs.due), runs, stored, lambda *a, **k: scd2_sync(*a, stamps, **k))
+        bronze = read_bronze_step(spark, root, merged.step)
+        silver = scd1_init(silver_source(bronze), ts_lit(stamps[-1])).withColumn(SEQ, F.lit(1))
+        last = _finish(log, root, silver, Runs(runs.due[-1:]), {1: bronze.count()}, gold=True)
+        log.add(runs, merged.step, True, [*[{} for _ in runs.due[1:]], *last])
+    history = read_bronze(spark, root)
+    return stored if history is None else history
+
+
 def first_conflict(staged: DataFrame) -> int | None:
     """run_seq of the first run where a non-null id has two different records."""
     bad = conflicting_keys(staged, by=(SEQ,)).agg(F.min(SEQ).alias("m")).first()["m"]
@@ -319,13 +373,13 @@ def _create(log: RunLog, root: str, records: DataFrame, runs: Runs) -> None:
     stamp = ts_lit(runs.due[0][STAMP])
     write_layer(_stored(scd2_init(records, stamp)), f"{root}/bronze/{log.step}", spec.PARTITION)
     require_layer(log.spark, f"{root}/bronze/{log.step}")
-    bronze = _exact(_as_stored(log.spark, f"{root}/bronze/{log.step}", spec.BRONZE_SCHEMA), spec.BRONZE_SCHEMA)
+    bronze = read_bronze_step(log.spark, root, log.step)
     silver = scd1_init(silver_source(bronze), stamp).withColumn(SEQ, F.lit(1))
     log.add(runs, log.step, True, _finish(log, root, silver, runs, {1: bronze.count()}, gold=True))
 
 
 def _apply(log: RunLog, root: str, staged: DataFrame, runs: Runs, stored_bronze: DataFrame | None,
-           stored_silver: DataFrame | None, gold: bool = True) -> None:
+           stored_silver: DataFrame | None, gold: bool = True, changes: bool = False) -> None:
     spark = log.spark
     last = log.last(runs.since)
     base_silver = stored_silver if last is None else read_silver(spark, root, last)
@@ -336,8 +390,17 @@ def _apply(log: RunLog, root: str, staged: DataFrame, runs: Runs, stored_bronze:
     for k in range(1, len(runs.due) + 1):
         rows += opened.get(k, 0)
         sizes[k] = rows
-    silver = scd1_replay(base_silver, merged.rows, [r[STAMP] for r in runs.due])
-    log.add(runs, merged.step, True, _finish(log, root, silver, runs, sizes, gold))
+    spans = scd1_spans(base_silver, merged.rows, [r[STAMP] for r in runs.due])
+    if changes:
+        spans = materialize(spans, "spans")
+        changed = changes_of_runs(spans).withColumn(RUN, _run_id(runs)).drop(SEQ)
+        changed.write.mode("overwrite").parquet(f"{root}/changes/step={log.step}")
+    log.add(runs, merged.step, True, _finish(log, root, after_each_run(spans), runs, sizes, gold))
+
+
+def _run_id(runs: Runs) -> Column:
+    """The run_id that belongs to a run_seq."""
+    return F.element_at(F.array(*[F.lit(int(r[RUN])).cast("long") for r in runs.due]), F.col(SEQ))
 
 
 def _finish(log: RunLog, root: str, silver: DataFrame, runs: Runs, bronze_rows: dict[int, int], gold: bool) -> list[dict]:
@@ -346,8 +409,7 @@ def _finish(log: RunLog, root: str, silver: DataFrame, runs: Runs, bronze_rows:
     spark = log.spark
     ids = [int(r[RUN]) for r in runs.due]
     path = f"{root}/silver/{log.step}"
-    by_run = F.element_at(F.array(*[F.lit(i) for i in ids]), F.col(SEQ))
-    write_layer(_stored(silver.withColumn(RUN, by_run).drop(SEQ)), path, spec.PARTITION)
+    write_layer(_stored(silver.withColumn(RUN, _run_id(runs)).drop(SEQ)), path, spec.PARTITION)
     back = _as_stored(spark, path, _of_run(spec.SILVER_SCHEMA))
     checks = {r[RUN]: r for r in back.groupBy(RUN).agg(F.count("*").alias("rows"), F.count_if(missing_any()).alias("invalid")).collect()} if gold else {}
     passing = [i for i, r in checks.items() if not r["invalid"]]
