@@ -11,7 +11,7 @@ which pass over the documents one after the other; the result is the same.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,45 +26,82 @@ from strata.sources.tables import read_table
 WINDOW = 13
 #: Bytes of benchmark text in one broadcast set.
 SET_BYTES = 32 << 20
-_BITS = 22
+
+
+@dataclass
+class Windows:
+    """Windows of one width, by ascending hash. The words of window g are
+    ``text[start[g]:end[g]]`` of the set, its items ``members[first[g]:first[g + 1]]``.
+    ``seen`` tells which low bits occur among the hashes."""
+
+    hashes: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    first: np.ndarray
+    members: np.ndarray
+    seen: np.ndarray
+
+    def low(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes & np.uint64(len(self.seen) - 1)).astype(np.int64)
 
 
 @dataclass
 class WindowSet:
-    """Windows of a benchmark: ``items`` has the ids by window text, ``hashes``
-    the sorted window hashes by width, ``seen`` a bitmap of their low bits."""
+    """Windows of a benchmark by width, in arrays over one copy of its words."""
 
-    items: dict[bytes, set[str]] = field(default_factory=dict)
-    hashes: dict[int, np.ndarray] = field(default_factory=dict)
-    seen: dict[int, np.ndarray] = field(default_factory=dict)
+    text: np.ndarray
+    items: list[str]
+    windows: dict[int, Windows]
+
+
+def _joined(words: spans.Words) -> tuple[np.ndarray, np.ndarray]:
+    """The words with one space after each, and where each one starts."""
+    sizes = words.end - words.start + 1
+    ends = np.cumsum(sizes)
+    start = ends - sizes
+    text = words.data[np.minimum(np.repeat(words.start - start, sizes) + np.arange(sizes.sum()), max(0, len(words.data) - 1))]
+    text[ends - 1] = 32
+    return text, np.append(start, len(text))
 
 
 def window_set(rows: list[tuple[object, str | None]], width: int = WINDOW) -> WindowSet:
     """The windows of (item_id, text) rows. An item with fewer than ``width``
     words is one window; one without words has none. Items without an id are
-    told apart from others as the id ''."""
-    found, out = {}, WindowSet()
-    for item, text in rows:
-        words = spans.words(pa.array([text], pa.string()), spans.ALPHANUMERIC)
-        n = len(words.start)
-        if not n:
-            continue
-        wide = min(width, n)
-        hashes, at = spans.window_hashes(words.hashes(), words.first, wide)
-        found.setdefault(wide, []).append(hashes)
-        for i in at:
-            out.items.setdefault(_phrase(words, i, wide), set()).add("" if item is None else str(item))
-    for wide, parts in found.items():
-        out.hashes[wide] = np.unique(np.concatenate(parts))
-        out.seen[wide] = np.zeros(1 << _BITS, dtype=bool)
-        out.seen[wide][_low(out.hashes[wide])] = True
+    told apart from others as the id ''. Texts may have 2 GB together."""
+    codes: dict[str, int] = {}
+    owners = np.array([codes.setdefault("" if item is None else str(item), len(codes)) for item, _ in rows], dtype=np.int32)
+    texts, found, size, row = [], {}, 0, 0
+    for block in spans.blocks(iter([pa.record_batch([pa.array([text for _, text in rows], pa.large_string())], ["text"])])):
+        words = spans.words(block.column(0), spans.ALPHANUMERIC)
+        text, start = _joined(words)
+        hashes, counts = words.hashes(), np.diff(words.first)
+        for wide in np.unique(np.minimum(counts[counts > 0], width)).tolist():
+            windows, at = spans.window_hashes(hashes, words.first, wide)
+            if wide < width:
+                whole = np.isin(at, words.first[:-1][counts == wide])
+                windows, at = windows[whole], at[whole]
+            owner = owners[row + np.searchsorted(words.first, at, "right") - 1]
+            found.setdefault(wide, []).append((windows, owner, (size + start[at]).astype(np.int32), (size + start[at + wide] - 1).astype(np.int32)))
+        texts.append(text)
+        size += len(text)
+        row += block.num_rows
+    sets = {wide: _by_hash(*map(np.concatenate, zip(*parts))) for wide, parts in found.items()}
+    return WindowSet(np.concatenate(texts) if texts else np.zeros(0, np.uint8), list(codes), sets)
+
+
+def _by_hash(hashes: np.ndarray, owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> Windows:
+    order = np.lexsort((owner, hashes))
+    hashes, owner = hashes[order], owner[order]
+    new = np.append(True, hashes[1:] != hashes[:-1])
+    other = new | np.append(True, owner[1:] != owner[:-1])  # an item counts once for a window
+    one = order[new]
+    first = np.append(np.flatnonzero(new[other]), np.count_nonzero(other)).astype(np.int32)
+    # About one slot in sixteen is taken, unless the set is very large.
+    out = Windows(hashes[new], start[one], end[one], first, owner[other], np.zeros(1 << min(26, (16 * len(one)).bit_length()), dtype=bool))
+    out.seen[out.low(out.hashes)] = True
     return out
 
 
-def _low(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64((1 << _BITS) - 1)).astype(np.int64)
-
-
 def _phrase(words: spans.Words, at: int, width: int) -> bytes:
     return b" ".join(words.data[s:e].tobytes() for s, e in zip(words.start[at : at + width], words.end[at : at + width]))
 
@@ -75,15 +112,17 @@ def hits(words: spans.Words, known: WindowSet) -> tuple[np.ndarray, dict[int, se
     hashes = words.hashes()
     inside = np.zeros(len(hashes) + 1, dtype=np.int64)
     items: dict[int, set[str]] = {}
-    for width, wanted in known.hashes.items():
+    for width, wanted in known.windows.items():
         windows, at = spans.window_hashes(hashes, words.first, width)
-        maybe = np.flatnonzero(known.seen[width][_low(windows)])
-        place = np.minimum(np.searchsorted(wanted, windows[maybe]), len(wanted) - 1)
-        for i in at[maybe[wanted[place] == windows[maybe]]]:
-            if ids := known.items.get(_phrase(words, i, width)):
+        maybe = np.flatnonzero(wanted.seen[wanted.low(windows)])
+        place = np.minimum(np.searchsorted(wanted.hashes, windows[maybe]), len(wanted.hashes) - 1)
+        equal = wanted.hashes[place] == windows[maybe]
+        for i, g in zip(at[maybe[equal]].tolist(), place[equal].tolist()):
+            if known.text[wanted.start[g] : wanted.end[g]].tobytes() == _phrase(words, i, width):
                 inside[i] += 1
                 inside[i + width] -= 1
-                items.setdefault(int(np.searchsorted(words.first, i, "right")) - 1, set()).update(ids)
+                members = wanted.members[wanted.first[g] : wanted.first[g + 1]].tolist()
+                items.setdefault(int(np.searchsorted(words.first, i, "right")) - 1, set()).update(known.items[m] for m in members)
     return np.cumsum(inside[:-1]) > 0, items
 
 

@@ -1,10 +1,12 @@
 import re
 
+import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate
+from strata.llm import decontaminate, spans
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -29,8 +31,6 @@ def expected(text, benchmark, width):
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text("ab É,", max_size=30), max_size=4), st.lists(st.text("aB é,", max_size=12), max_size=3))
 def test_hits_equal_a_plain_search(texts, samples):
-    import pyarrow as pa
-    from strata.llm import spans
     benchmark = list(enumerate(samples))
     known = decontaminate.window_set(benchmark, 3)
     block = spans.words(pa.array([*texts, None], pa.string()), spans.ALPHANUMERIC)
@@ -40,6 +40,19 @@ def test_hits_equal_a_plain_search(texts, samples):
         assert (b - a, inside[a:b].sum(), sorted(items.get(k, ()))) == expected(text, benchmark, 3)
 
 
+def test_a_window_set_stays_near_the_size_of_its_text():
+    # Made-up items: all words differ, but for one passage in every item and one item that repeats a word.
+    shared = " ".join(f"same{k}" for k in range(13))
+    rows = [(k, f"{shared} " + " ".join(f"w{k}x{j}" for j in range(400))) for k in range(500)] + [(500, "again " * 5000), (501, None), (502, "!")]
+    known = decontaminate.window_set(rows)
+    arrays = [known.text, *(a for w in known.windows.values() for a in vars(w).values())]
+    assert sum(a.nbytes for a in arrays) < 9 * sum(len(text or "") for _, text in rows)
+    assert max(np.diff(known.windows[13].first)) == 500 and len(known.windows[13].members) == 500 * 401 + 1
+    block = spans.words(pa.array([shared, "again " * 14]), spans.ALPHANUMERIC)
+    inside, items = decontaminate.hits(block, known)
+    assert inside.all() and items == {0: {str(k) for k in range(500)}, 1: {"500"}}
+
+
 def test_documents_and_spans_are_removed(spark):
     copied = " ".join(f"item{k}" for k in range(13))
     benchmark = spark.createDataFrame([(7, copied.upper()), (10, copied), (None, "x y"), (8, None), (9, "")], "item_id long, text string")
