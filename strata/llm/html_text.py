@@ -1,9 +1,10 @@
 """The main text of web pages.
 
 A page is read as flat blocks of text. Each has its number of words and the
-share of them inside links, the same of the blocks before and after, and what
-the containers around it are called. A decision tree, trained on the small
-table of labelled blocks below, tells which blocks belong to the article.
+share of them inside links, the same of the blocks before and after, whether it
+ends like a sentence, and what the containers around it are called. A decision
+tree, trained on the small table of labelled blocks below, tells which blocks
+belong to the article.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|select|button|object)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+#: The id of an article's section is a target for links and tells its subject.
+_ANCHOR = re.compile(r"\bid\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _ASIDE_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|banners?|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|copyright|disqus|footers?|gdpr"
     r"|legal|login|masthead|menus?|modal|nav|navbar|navigation|newsletters?|notices?|pagination|popups?|promos?|promoted|recommended|related|replies|search|share|sharing"
@@ -43,22 +46,34 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _CONTAINERS = _ASIDE_TAGS | {"article", "main", "section", "div", "header", "ul", "ol", "table", "td", "figure", "details"}
 
 #: Labelled blocks: words, links (share of words inside them), the same of the
-#: block before and of the one after, place (1 in an article, -1 in a menu,
-#: footer, advert or the like, 0 unknown), and whether the block is main text.
+#: block before and of the one after, whether the block ends like a sentence,
+#: whether the next one does, place (1 in an article, -1 in a menu, footer,
+#: advert or the like, 0 unknown), and whether the block is main text.
+#: The last ones are the unknown ones that are not, as they would be in an article.
 LABELLED = [
-    (60, 0.0, 45, 0.0, 70, 0.0, 0, 1), (35, 0.1, 50, 0.0, 40, 0.0, 0, 1), (28, 0.0, 6, 0.0, 40, 0.1, 0, 1), (120, 0.05, 8, 0.0, 3, 1.0, 0, 1),
-    (45, 0.0, 30, 0.0, 5, 0.0, 0, 1), (33, 0.0, 60, 0.0, 0, 0.0, 0, 1), (24, 0.0, 25, 0.0, 4, 1.0, 0, 1), (80, 0.2, 0, 0.0, 2, 1.0, 0, 1),
-    (26, 0.0, 3, 1.0, 3, 0.0, 0, 1), (22, 0.1, 4, 0.0, 20, 0.0, 0, 1), (90, 0.0, 90, 0.0, 1, 1.0, 0, 1), (40, 0.3, 12, 0.0, 8, 0.0, 0, 1),
-    (7, 0.0, 2, 1.0, 55, 0.0, 0, 1), (5, 0.0, 60, 0.0, 48, 0.0, 0, 1), (9, 0.0, 70, 0.0, 64, 0.1, 0, 1), (12, 0.0, 40, 0.0, 33, 0.0, 0, 1),
-    (1, 1.0, 1, 1.0, 1, 1.0, 0, 0), (2, 1.0, 0, 0.0, 2, 1.0, 0, 0), (3, 1.0, 80, 0.0, 3, 1.0, 0, 0), (25, 0.9, 2, 1.0, 30, 0.8, 0, 0),
-    (40, 0.7, 3, 1.0, 50, 0.7, 0, 0), (4, 0.0, 1, 1.0, 2, 1.0, 0, 0), (6, 0.0, 3, 1.0, 0, 0.0, 0, 0), (8, 0.2, 5, 0.0, 4, 0.0, 0, 0),
-    (3, 0.0, 60, 0.0, 0, 0.0, 0, 0), (2, 0.0, 40, 0.0, 0, 0.0, 0, 0), (4, 0.0, 50, 0.0, 2, 1.0, 0, 0), (6, 0.0, 45, 0.0, 3, 0.0, 0, 0),
-    (3, 0.0, 0, 0.0, 1, 1.0, 0, 0), (10, 0.5, 60, 0.0, 0, 0.0, 0, 0), (5, 0.0, 7, 0.0, 6, 0.0, 0, 0), (18, 0.6, 20, 0.6, 16, 0.7, 0, 0),
-    (50, 0.0, 9, 0.0, 60, 0.0, 1, 1), (1, 0.0, 60, 0.0, 12, 0.0, 1, 1), (2, 0.0, 15, 0.0, 0, 0.0, 1, 1), (9, 0.0, 1, 1.0, 30, 0.0, 1, 1),
-    (4, 1.0, 30, 0.0, 25, 0.0, 1, 1), (30, 0.6, 30, 0.0, 9, 0.0, 1, 1), (3, 0.0, 1, 1.0, 4, 0.0, 1, 1), (14, 0.0, 10, 0.0, 2, 1.0, 1, 1),
-    (60, 0.0, 40, 0.0, 50, 0.0, -1, 0), (12, 0.0, 1, 1.0, 9, 0.0, -1, 0), (1, 1.0, 1, 1.0, 1, 1.0, -1, 0), (20, 0.0, 70, 0.0, 0, 0.0, -1, 0),
-    (35, 0.1, 35, 0.0, 30, 0.0, -1, 0), (8, 0.0, 60, 0.0, 45, 0.0, -1, 0), (5, 0.0, 5, 0.0, 40, 0.0, -1, 0), (90, 0.0, 3, 0.0, 80, 0.0, -1, 0),
+    (60, 0.0, 45, 0.0, 70, 0.0, 1, 0, 0, 1), (35, 0.1, 50, 0.0, 40, 0.0, 0, 1, 0, 1), (28, 0.0, 6, 0.0, 40, 0.1, 1, 1, 0, 1), (120, 0.05, 8, 0.0, 3, 1.0, 1, 0, 0, 1),
+    (45, 0.0, 30, 0.0, 5, 0.0, 0, 0, 0, 1), (33, 0.0, 60, 0.0, 0, 0.0, 1, 0, 0, 1), (24, 0.0, 25, 0.0, 4, 1.0, 1, 0, 0, 1), (80, 0.2, 0, 0.0, 2, 1.0, 0, 0, 0, 1),
+    (26, 0.0, 3, 1.0, 3, 0.0, 1, 0, 0, 1), (22, 0.1, 4, 0.0, 20, 0.0, 1, 0, 0, 1), (90, 0.0, 90, 0.0, 1, 1.0, 0, 0, 0, 1), (40, 0.3, 12, 0.0, 8, 0.0, 1, 1, 0, 1),
+    (7, 0.0, 2, 1.0, 55, 0.0, 0, 0, 0, 1), (5, 0.0, 60, 0.0, 48, 0.0, 0, 1, 0, 1), (9, 0.0, 70, 0.0, 64, 0.1, 0, 1, 0, 1), (12, 0.0, 40, 0.0, 33, 0.0, 0, 0, 0, 1),
+    (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0, 0), (2, 1.0, 0, 0.0, 2, 1.0, 0, 0, 0, 0), (3, 1.0, 80, 0.0, 3, 1.0, 0, 0, 0, 0), (25, 0.9, 2, 1.0, 30, 0.8, 0, 0, 0, 0),
+    (40, 0.7, 3, 1.0, 50, 0.7, 0, 0, 0, 0), (4, 0.0, 1, 1.0, 2, 1.0, 0, 0, 0, 0), (6, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0, 0), (8, 0.2, 5, 0.0, 4, 0.0, 0, 0, 0, 0),
+    (3, 0.0, 60, 0.0, 0, 0.0, 0, 0, 0, 0), (2, 0.0, 40, 0.0, 0, 0.0, 0, 0, 0, 0), (4, 0.0, 50, 0.0, 2, 1.0, 0, 0, 0, 0), (6, 0.0, 45, 0.0, 3, 0.0, 0, 0, 0, 0),
+    (3, 0.0, 0, 0.0, 1, 1.0, 0, 0, 0, 0), (10, 0.5, 60, 0.0, 0, 0.0, 0, 0, 0, 0), (5, 0.0, 7, 0.0, 6, 0.0, 0, 0, 0, 0), (18, 0.6, 20, 0.6, 16, 0.7, 0, 0, 0, 0),
+    (8, 0.0, 3, 0.0, 9, 0.0, 1, 1, 0, 1), (5, 0.0, 8, 0.0, 0, 0.0, 1, 0, 0, 1), (4, 0.0, 12, 0.0, 6, 0.0, 1, 1, 0, 1), (7, 0.2, 5, 0.0, 1, 1.0, 1, 0, 0, 1),
+    (3, 0.0, 0, 0.0, 8, 0.0, 0, 1, 0, 1), (2, 0.0, 1, 1.0, 6, 0.0, 0, 1, 0, 1), (3, 1.0, 2, 1.0, 7, 0.0, 0, 1, 0, 0), (6, 0.8, 9, 0.0, 4, 0.0, 1, 1, 0, 0),
+    (3, 0.0, 2, 1.0, 5, 0.0, 0, 1, 0, 1), (4, 0.0, 1, 1.0, 4, 0.0, 0, 1, 0, 1), (5, 0.0, 0, 0.0, 5, 0.0, 0, 1, 0, 1), (6, 0.0, 5, 0.0, 4, 0.0, 0, 0, 0, 0),
+    (3, 0.0, 2, 1.0, 60, 0.0, 0, 0, 0, 1), (4, 0.0, 0, 0.0, 48, 0.0, 0, 0, 0, 1), (2, 0.0, 8, 0.0, 35, 0.0, 0, 0, 0, 1), (50, 0.0, 9, 0.0, 60, 0.0, 1, 1, 1, 1),
+    (1, 0.0, 60, 0.0, 12, 0.0, 0, 0, 1, 1), (2, 0.0, 15, 0.0, 0, 0.0, 0, 0, 1, 1), (9, 0.0, 1, 1.0, 30, 0.0, 0, 1, 1, 1), (4, 1.0, 30, 0.0, 25, 0.0, 0, 0, 1, 1),
+    (30, 0.6, 30, 0.0, 9, 0.0, 1, 1, 1, 1), (3, 0.0, 1, 1.0, 4, 0.0, 0, 0, 1, 1), (14, 0.0, 10, 0.0, 2, 1.0, 1, 0, 1, 1), (60, 0.0, 40, 0.0, 50, 0.0, 1, 1, -1, 0),
+    (12, 0.0, 1, 1.0, 9, 0.0, 1, 1, -1, 0), (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, -1, 0), (20, 0.0, 70, 0.0, 0, 0.0, 1, 0, -1, 0), (35, 0.1, 35, 0.0, 30, 0.0, 1, 1, -1, 0),
+    (8, 0.0, 60, 0.0, 45, 0.0, 0, 0, -1, 0), (5, 0.0, 5, 0.0, 40, 0.0, 0, 1, -1, 0), (90, 0.0, 3, 0.0, 80, 0.0, 1, 1, -1, 0), (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 1, 1),
+    (2, 1.0, 0, 0.0, 2, 1.0, 0, 0, 1, 1), (3, 1.0, 80, 0.0, 3, 1.0, 0, 0, 1, 1), (25, 0.9, 2, 1.0, 30, 0.8, 0, 0, 1, 1), (40, 0.7, 3, 1.0, 50, 0.7, 0, 0, 1, 1),
+    (4, 0.0, 1, 1.0, 2, 1.0, 0, 0, 1, 1), (6, 0.0, 3, 1.0, 0, 0.0, 0, 0, 1, 1), (8, 0.2, 5, 0.0, 4, 0.0, 0, 0, 1, 1), (3, 0.0, 60, 0.0, 0, 0.0, 0, 0, 1, 1),
+    (2, 0.0, 40, 0.0, 0, 0.0, 0, 0, 1, 1), (4, 0.0, 50, 0.0, 2, 1.0, 0, 0, 1, 1), (6, 0.0, 45, 0.0, 3, 0.0, 0, 0, 1, 1), (3, 0.0, 0, 0.0, 1, 1.0, 0, 0, 1, 1),
+    (10, 0.5, 60, 0.0, 0, 0.0, 0, 0, 1, 1), (5, 0.0, 7, 0.0, 6, 0.0, 0, 0, 1, 1), (18, 0.6, 20, 0.6, 16, 0.7, 0, 0, 1, 1), (3, 1.0, 2, 1.0, 7, 0.0, 0, 1, 1, 1),
+    (6, 0.8, 9, 0.0, 4, 0.0, 1, 1, 1, 1), (6, 0.0, 5, 0.0, 4, 0.0, 0, 0, 1, 1),
 ]
+_SENTENCE = re.compile(r"[.!?\u2026\u3002\uff01\uff1f][\"')\]\u201d\u2019\u00bb]*\Z")
 
 
 class Block(NamedTuple):
@@ -76,6 +91,8 @@ def _place(tag: str, attributes: str, outside: int) -> int:
         return outside
     if tag == "article":
         return ASIDE if outside == ASIDE else ARTICLE
+    if tag == "section" and outside == ARTICLE and not _OTHER_ARTICLES.search(attributes):
+        attributes = _ANCHOR.sub("", attributes)
     names = " ".join(_NAMES.findall(attributes)) if "=" in attributes else ""
     if tag in _ASIDE_TAGS or tag == "header" and outside < MAIN:
         return ASIDE
@@ -177,7 +194,10 @@ def main_text(page: str | None) -> str:
     """The article's blocks, an empty line between them; '' if there are none."""
     blocks = text_blocks(page or "")
     around = [(0, 0.0), *((b.words, b.links) for b in blocks), (0, 0.0)]
-    return "\n\n".join(b.text for k, b in enumerate(blocks) if _is_main((b.words, b.links, *around[k], *around[k + 2], b.place)))
+    ends = [*(_SENTENCE.search(b.text, max(0, len(b.text) - 9)) is not None for b in blocks), False]
+    return "\n\n".join(
+        b.text for k, b in enumerate(blocks)
+        if _is_main((b.words, b.links, *around[k], *around[k + 2], ends[k], ends[k + 1], b.place)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import itertools
 import zlib
 
 from strata.llm import html_text, warc
@@ -89,3 +90,28 @@ def test_odd_character_sets_do_not_end_the_job():
         meta, text = warc.derivatives(response("<p>Lé \\x".encode(), http=b"Content-Type: text/html; charset=" + name.encode()))
         assert text["block"] == "Lé \\x"
     assert warc.derivatives(response("<p>Lé".encode("latin-1"), http=b"Content-Type: text/html; charset=ISO-8859-1"))[1]["block"] == "Lé"
+
+
+def test_short_pages_without_containers():
+    page = "<a href=1>Home</a><p><a href=2>All news</a><h1>A short note</h1><p>The bridge is open again.<p>Trams run as before.</p><p><a href=3>Next page</a></p>Terms"
+    assert html_text.main_text(page) == "A short note\n\nThe bridge is open again.\n\nTrams run as before."
+
+
+def test_sections_of_an_article_are_named_after_their_subject():
+    page = "<article><p>One.</p><section id='social'><h2>Social life</h2><p>Bees live in groups.</p></section>{}</article>"
+    assert html_text.main_text(page.format("")) == "One.\n\nSocial life\n\nBees live in groups."
+    for rest in ("<section id=comments><p>So true!</p></section>", "<section class=share id=x><p>Send it.</p></section>"):
+        assert html_text.main_text(page.format(rest)) == html_text.main_text(page.format(""))
+
+
+def test_odd_pages_tables(spark):
+    rows = [(1, "<main>a", "own"), (1, "<main>a", "own"), (2, None, "own"), (3, "<main><p>" + "long text. " * 200_000, "own")]
+    pages = spark.createDataFrame(rows, "page_id int, html string, text string")
+    assert sorted((r.page_id, len(r.text)) for r in html_text.extract_main_text(pages).collect()) == [(1, 1), (1, 1), (2, 0), (3, 2_199_999)]
+    assert html_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_the_place_decides_where_it_is_known():
+    counts, shares = (1, 3, 5, 7, 9, 20, 60), (0.0, 0.5, 1.0)
+    for row in itertools.product(counts, shares, (0, 3, 7, 50), (0.0, 1.0), (0, 3, 5, 6, 7, 9, 50), (0.0, 1.0), (0, 1), (0, 1)):
+        assert html_text._is_main((*row, html_text.MAIN)) and not html_text._is_main((*row, html_text.ASIDE))
