@@ -30,7 +30,7 @@ from strata import spec
 from strata.functions.stamps import ts_lit
 from strata.operators.aggregate import count_by
 from strata.operators.quality import check_non_empty, missing_any, require
-from strata.operators.runs import RUN, SEQ, STAMP, conflicting_keys, of_runs, require_unique_keys, staged_records
+from strata.operators.runs import CONFLICT, RUN, SEQ, STAMP, changing_records, of_runs, require_unique_keys, staged_records
 from strata.operators.scd1 import CHANGE, PREVIOUS, after_each_run, changes_of_runs, scd1_init, scd1_spans, silver_source
 from strata.operators.scd2 import scd2_init, scd2_replay, scd2_sync, take_back
 from strata.sources.layers import is_dir, new_scratch_path, replace_partitions, require_layer, write_layer
@@ -111,15 +111,25 @@ class RunLog:
 
 
 def stage(feed: DataFrame, runs: list) -> DataFrame:
-    """Distinct records of the chosen runs, checked for conflicting ids and
-    written once to the scratch folder, since the merge reads them twice."""
+    """The records of the chosen runs that can change the history, checked for
+    conflicting ids and written once to the scratch folder."""
     staged = _staged(feed, Runs(runs))
-    require_unique_keys(staged)
+    bad = staged.where(CONFLICT).select("id", RUN).first()
+    if bad is not None:
+        raise ValueError(f"id {bad['id']!r} has different records in run {bad[RUN]}")
     return staged
 
 
 def _staged(feed: DataFrame, runs: Runs) -> DataFrame:
-    return materialize(staged_records(of_runs(feed, [r[RUN] for r in runs.due]), runs.frame(feed.sparkSession)), "staged")
+    return materialize(changing_records(of_runs(feed, [r[RUN] for r in runs.due]), runs.frame(feed.sparkSession)), "staged")
+
+
+def stage_directory(feed: DataFrame, runs: list) -> DataFrame:
+    """``stage`` with all distinct records, for merges in which it counts that a
+    run still has an id."""
+    staged = materialize(staged_records(of_runs(feed, [r[RUN] for r in runs]), Runs(runs).frame(feed.sparkSession)), "staged")
+    require_unique_keys(staged)
+    return staged
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -320,7 +330,7 @@ def directory_sync(spark: SparkSession, feed: DataFrame, stored: DataFrame, root
     runs = log.due(feed)
     if runs.due:
         stamps = [r[STAMP] for r in runs.due]
-        merged = merge_bronze(log, root, stage(feed, runs.due), runs, stored, lambda *a, **k: scd2_sync(*a, stamps, **k))
+        merged = merge_bronze(log, root, stage_directory(feed, runs.due), runs, stored, lambda *a, **k: scd2_sync(*a, stamps, **k))
         bronze = read_bronze_step(spark, root, merged.step)
         silver = scd1_init(silver_source(bronze), ts_lit(stamps[-1])).withColumn(SEQ, F.lit(1))
         last = _finish(log, root, silver, Runs(runs.due[-1:]), {1: bronze.count()}, gold=True)
@@ -331,7 +341,7 @@ def directory_sync(spark: SparkSession, feed: DataFrame, stored: DataFrame, root
 
 def first_conflict(staged: DataFrame) -> int | None:
     """run_seq of the first run where a non-null id has two different records."""
-    bad = conflicting_keys(staged, by=(SEQ,)).agg(F.min(SEQ).alias("m")).first()["m"]
+    bad = staged.where(CONFLICT).agg(F.min(SEQ).alias("m")).first()["m"]
     return None if bad is None else int(bad)
 
 
