@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import spec
+from strata.operators.feed import spurious_changes
 from strata.operators.runs import CONFLICT, changing_records
 
 FEED = "run_id long, loaded_at timestamp_ntz, page int, " + ", ".join(f"{c} string" for c in spec.FEED_COLUMNS)
@@ -50,3 +51,11 @@ def test_only_changes_are_staged(spark):
 def test_conflicts_are_staged_though_they_compare_as_unchanged(spark):
     feed = _feed(spark, [(1, "a", "A", None), (2, "a", "A", None), (2, "a", "A", ""), (2, "b", "B", None), (2, "b", "B", None)])
     assert {(r["run_id"], r["id"]) for r in changing_records(feed, _runs(feed)).where(CONFLICT).collect()} == {(2, "a")}
+
+
+def test_formatting_churn_shuffles_the_feed_once(spark, unmeasured):
+    feed = _feed(spark, [(1, "a", "A", None), (2, "a", "A ", None), (1, "b", "B", None), (2, "b", "B", None), (2, "b", "C", None),
+                         (3, "a", "A ", None), (3, "b", "D", None), (3, "c", "C", None), (5, "a", "Z", None), (5, "c", "C", "")])
+    p = _plan(spurious_changes(feed))
+    assert p.count("Exchange hashpartitioning(id") == 1 and "Exchange hashpartitioning(run_id, id" not in p
+    assert sorted(tuple(r) for r in spurious_changes(feed).collect()) == [(2, 1, 0, 1), (3, 0, 0, 0), (5, 1, 2, 0)]
