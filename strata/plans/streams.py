@@ -17,11 +17,13 @@ from strata.streaming.runlog import failure_counts_stream, latest_status_stream,
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table as a file stream, one file per micro-batch. A table stored
-    as a single file is streamed from its folder with a file-name filter."""
+    """The table as a file stream. A micro-batch takes all files that have
+    arrived: the layer jobs merge any number of runs in one pass, and a run that
+    goes on in the next file is then applied once. A table stored as a single
+    file is streamed from its folder with a file-name filter."""
     schema = read_table(spark, tables_dir, name).schema
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema)
     if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

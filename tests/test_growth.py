@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from strata import spec
 from strata.operators.feed import spurious_changes
 from strata.operators.runs import CONFLICT, changing_records
+from strata.plans import streams
 
 FEED = "run_id long, loaded_at timestamp_ntz, page int, " + ", ".join(f"{c} string" for c in spec.FEED_COLUMNS)
 
@@ -40,6 +41,15 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("name", ["feed_records"])
+def test_a_backlog_is_one_micro_batch(spark, tmp_path, name):
+    _feed(spark, [(k, str(i), "n", "c") for k in (1, 2, 3) for i in range(9)]).repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
+    sizes = []
+    streams._stream(spark, str(tmp_path), name).writeStream.foreachBatch(lambda batch, epoch: sizes.append(batch.count())).option(
+        "checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [27]
+
+
 def test_only_changes_are_staged(spark):
     feed = _feed(spark, [
         (1, "a", "A", None), (2, "a", "A", ""), (2, "a", "A", ""), (3, "a", "B", None), (4, "a", "B", None), (4, "b", "B", None),
