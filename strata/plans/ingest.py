@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata import spec
 from strata.plans.jobs import current_gold, refresh
@@ -21,11 +22,16 @@ def ingest(spark: SparkSession, replies: DataFrame, root: str, stored_bronze: Da
     A run that the feed broke off lands nothing and changes no layer. Landing a
     run again replaces it, and changes nothing once it was applied."""
     land_runs(page_records(replies).drop("page"), f"{root}/landing")
-    stamps = f"{root}/landed"
-    completed_runs(replies).write.mode("append").parquet(stamps)
-    landed = spark.read.parquet(stamps).groupBy("run_id").agg({"loaded_at": "max"}).toDF("run_id", "loaded_at")
-    feed = read_landings(spark, f"{root}/landing", spec.FEED_SCHEMA).join(landed, "run_id")
-    return refresh(spark, feed, stored_bronze, stored_silver, root)
+    completed_runs(replies).write.mode("append").parquet(f"{root}/landed")
+    return refresh(spark, landed_feed(spark, root), stored_bronze, stored_silver, root)
+
+
+def landed_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The records of all landings under ``root`` with the stamp of their run.
+    The stamps are broadcast: joined by a shuffle, all records of a run would be
+    sorted in one task."""
+    stamps = spark.read.parquet(f"{root}/landed").groupBy("run_id").agg(F.max("loaded_at").alias("loaded_at"))
+    return read_landings(spark, f"{root}/landing", spec.FEED_SCHEMA).join(F.broadcast(stamps), "run_id")
 
 
 def cold_start_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def completed_runs(replies: DataFrame) -> DataFrame:
     before: run_id, loaded_at (their last request) and last_page, the empty one."""
     good = _first_good(replies)
     ends = good.where("n = 0").groupBy("run_id").agg(F.min("page").alias("last_page"))
-    pages = good.join(ends, "run_id").where(F.col("page") <= F.col("last_page")).groupBy("run_id", "last_page").agg(F.count("*").alias("_pages"))
+    pages = good.join(F.broadcast(ends), "run_id").where(F.col("page") <= F.col("last_page")).groupBy("run_id", "last_page").agg(F.count("*").alias("_pages"))
     stamps = replies.groupBy("run_id").agg(F.max("requested_at").alias("loaded_at"))
     return pages.where(F.col("_pages") == F.col("last_page")).join(stamps, "run_id").select("run_id", "loaded_at", "last_page")
 
@@ -125,6 +125,6 @@ def page_records(replies: DataFrame, schema: T.StructType = spec.FEED_SCHEMA) ->
     """The records of all completed runs as they were sent, repeats included:
     run_id, page and the fields of ``schema``. Absent fields are null."""
     runs = completed_runs(replies).select("run_id", "last_page")
-    chosen = _first_good(replies).join(runs, "run_id").where(F.col("page") < F.col("last_page")).select("run_id", "page", "attempt", "reply_id")
+    chosen = _first_good(replies).join(F.broadcast(runs), "run_id").where(F.col("page") < F.col("last_page")).select("run_id", "page", "attempt", "reply_id")
     bodies = replies.join(chosen, ["run_id", "page", "attempt", "reply_id"], "left_semi")
     return bodies.select("run_id", "page", F.explode(F.from_json("body", T.ArrayType(schema))).alias("_r")).select("run_id", "page", "_r.*")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from strata import spec
 from strata.operators.feed import spurious_changes
 from strata.operators.runs import CONFLICT, changing_records
-from strata.plans import streams
+from strata.plans import ingest, streams
+from strata.sources.landing import land_runs
 
 FEED = "run_id long, loaded_at timestamp_ntz, page int, " + ", ".join(f"{c} string" for c in spec.FEED_COLUMNS)
 
@@ -69,3 +70,12 @@ def test_formatting_churn_shuffles_the_feed_once(spark, unmeasured):
     p = _plan(spurious_changes(feed))
     assert p.count("Exchange hashpartitioning(id") == 1 and "Exchange hashpartitioning(run_id, id" not in p
     assert sorted(tuple(r) for r in spurious_changes(feed).collect()) == [(2, 1, 0, 1), (3, 0, 0, 0), (5, 1, 2, 0)]
+
+
+def test_landed_records_get_their_stamp_without_a_shuffle(spark, tmp_path, unmeasured):
+    feed = _feed(spark, [(1, "a", "A", None), (2, "a", "B", None)])
+    land_runs(feed.drop("loaded_at", "page"), f"{tmp_path}/landing")
+    feed.select("run_id", "loaded_at").write.parquet(f"{tmp_path}/landed")
+    landed = ingest.landed_feed(spark, str(tmp_path))
+    assert "SortMergeJoin" not in _plan(landed)
+    assert {(r["name"], r["loaded_at"].day) for r in landed.collect()} == {("A", 1), ("B", 2)}
