@@ -11,6 +11,7 @@ from strata.operators.feed import spurious_changes
 from strata.operators.runs import CONFLICT, changing_records
 from strata.plans import ingest, streams
 from strata.sources.landing import land_runs
+from strata.sources.layers import list_dirs
 
 FEED = "run_id long, loaded_at timestamp_ntz, page int, " + ", ".join(f"{c} string" for c in spec.FEED_COLUMNS)
 
@@ -79,3 +80,12 @@ def test_landed_records_get_their_stamp_without_a_shuffle(spark, tmp_path, unmea
     landed = ingest.landed_feed(spark, str(tmp_path))
     assert "SortMergeJoin" not in _plan(landed)
     assert {(r["name"], r["loaded_at"].day) for r in landed.collect()} == {("A", 1), ("B", 2)}
+
+
+def test_bronze_merges_a_backlog_once(spark, tmp_path):
+    rows = [(k, str(i), f"n{k}", "c") for k in (1, 2, 3) for i in range(9)]
+    _feed(spark, rows).repartition(4).write.parquet(f"{tmp_path}/feed_records.parquet")
+    spark.createDataFrame([], spec.BRONZE_SCHEMA).write.parquet(f"{tmp_path}/brewery_history.parquet")
+    history = streams.streaming_bronze_history(spark, str(tmp_path))
+    assert history.count() == 27 and history.where("end_timestamp IS NULL").count() == 9
+    assert list_dirs(spark, history.inputFiles()[0].split("/bronze/")[0] + "/landed") == ["batch=0"]
