@@ -89,3 +89,11 @@ def test_bronze_merges_a_backlog_once(spark, tmp_path):
     history = streams.streaming_bronze_history(spark, str(tmp_path))
     assert history.count() == 27 and history.where("end_timestamp IS NULL").count() == 9
     assert list_dirs(spark, history.inputFiles()[0].split("/bronze/")[0] + "/landed") == ["batch=0"]
+
+
+def test_latest_status_of_a_backlog_is_written_once(spark, tmp_path):
+    runs = [(f"job{i % 3}", dt.datetime(2026, 1, 1 + i), "failed" if i % 2 else "success") for i in range(12)]
+    spark.createDataFrame(runs, "dag_id string, execution_date timestamp_ntz, state string").repartition(4).write.parquet(f"{tmp_path}/dag_runs.parquet")
+    latest = streams.streaming_latest_run_status(spark, str(tmp_path))
+    assert {tuple(r) for r in latest.collect()} == set(runs[-3:])
+    assert all("/batch=0/" in f for f in latest.inputFiles())
