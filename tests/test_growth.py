@@ -43,7 +43,7 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["feed_records"])
+@pytest.mark.parametrize("name", ["feed_records", "dag_runs"])
 def test_a_backlog_is_one_micro_batch(spark, tmp_path, name):
     _feed(spark, [(k, str(i), "n", "c") for k in (1, 2, 3) for i in range(9)]).repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
     sizes = []
