@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import codecs
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, lru_cache
 from itertools import repeat
 
@@ -196,34 +196,33 @@ def _loaded(text: str) -> Merges:
     return Merges(text)
 
 
-def encoder(tokenizer: Broadcast) -> Column:
-    """A function of a text column: its ids as little-endian 32-bit numbers.
-    A null text is encoded as an empty one."""
+def _decoded(merges: Merges, ids: np.ndarray, step: int = 1 << 16) -> str:
+    state = TextDecoder(merges)
+    return "".join([state.feed(ids[k : k + step]) for k in range(0, len(ids), step)]) + state.feed(ids[:0], last=True)
 
-    def encode(texts: pa.Array) -> pa.Array:
-        merges = _loaded(tokenizer.value)
-        out = []
-        for block in spans.blocks(iter([pa.record_batch([texts], ["text"])]), size=BLOCK_BYTES):
-            ids, first = pieces.encode_all(block.column(0), merges.encode_pieces)
-            ids = ids.astype("<u4", copy=False)
-            out += [ids[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-        return pa.array(out, pa.binary())
 
-    return F.arrow_udf(encode, "binary")
+def round_trips(merges: Merges, columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The ids of each text as little-endian 32-bit numbers, and the text that
+    they give. A null text counts as an empty one.
 
+    Results leave block by block: those of a whole column, ids and texts, would
+    take several times its own memory."""
+    batches = (pa.record_batch([texts], ["text"]) for texts in columns)
+    for block in spans.blocks(batches, size=BLOCK_BYTES):
+        ids, first = pieces.encode_all(block.column(0), merges.encode_pieces)
+        ids = ids.astype("<u4", copy=False)
+        coded = pa.array([ids[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
+        texts = pa.array([_decoded(merges, ids[a:b]) for a, b in zip(first[:-1], first[1:])], pa.string())
+        yield pa.StructArray.from_arrays([coded, texts], ["token_ids", "decoded_text"])
 
-def decoder(tokenizer: Broadcast, step: int = 1 << 16) -> Column:
-    """A function of a column that ``encoder`` made: its text."""
 
-    def decode(column: pa.Array) -> pa.Array:
-        merges = _loaded(tokenizer.value)
-        out = []
-        for raw in column:
-            ids, state = np.frombuffer(raw.as_py() or b"", "<u4"), TextDecoder(merges)
-            out.append("".join([state.feed(ids[k : k + step]) for k in range(0, len(ids), step)]) + state.feed(ids[:0], last=True))
-        return pa.array(out, pa.string())
+def coder(tokenizer: Broadcast) -> Callable[..., Column]:
+    """``round_trips`` as a function of a text column."""
 
-    return F.arrow_udf(decode, "string")
+    def code(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return round_trips(_loaded(tokenizer.value), columns)
+
+    return F.arrow_udf(code, "struct<token_ids: binary, decoded_text: string>")
 
 
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.json") -> DataFrame:
@@ -234,9 +233,10 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, name: st
     replaced; all others stay.
     """
     tokenizer = pieces.tokenizer_text(docs.sparkSession, name, tokenizer_dir)
-    coded = docs.withColumn("token_ids", encoder(tokenizer)(F.col("text")))
+    coded = docs.withColumn("_coded", coder(tokenizer)(F.col("text")))
     return coded.withColumns({
-        "n_tokens": (F.octet_length("token_ids") / 4).cast("long"), "decoded_text": decoder(tokenizer)(F.col("token_ids"))})
+        "token_ids": F.col("_coded.token_ids"), "n_tokens": (F.octet_length("_coded.token_ids") / 4).cast("long"),
+        "decoded_text": F.col("_coded.decoded_text")}).drop("_coded")
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,6 +83,17 @@ def test_documents_round_trip(spark, byte_level):
     assert bpe.encode_documents(docs.limit(0)).count() == 0
 
 
+def test_results_leave_block_by_block(byte_level, monkeypatch):
+    merges, _ = byte_level
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 100)
+    texts = [f"text number {k}" for k in range(50)]
+    parts = list(bpe.round_trips(merges, iter([pa.array(texts[:30]), pa.array(texts[30:])])))
+    assert max(map(len, parts)) < 10
+    got = [row for part in parts for row in part.to_pylist()]
+    assert [row["decoded_text"] for row in got] == texts
+    assert [row["token_ids"] for row in got] == [merges.encode(t).astype("<u4").tobytes() for t in texts]
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.integers(0, 1 << 40), max_size=700).map(sorted))
 def test_elias_fano_gives_back_every_number(values):
