@@ -4,7 +4,8 @@ A job applies the landed feed runs that its log does not have yet, in order of
 their stamps. Tables lie in plain folders under its root:
 
     bronze/<step>/country=...   the history
-    silver/<step>/country=...   silver after each run of the step, by run_id
+    silver/<step>/country=...   silver after each run of the step: each row once, with
+                                the run_ids after which it is there
     gold/<step>/country=...     gold of each run that passed its check, by run_id
     changes/step=<step>         rows that each run changed in silver, if asked for
     runs                        the log: a record for each applied run
@@ -31,13 +32,15 @@ from strata.functions.stamps import ts_lit
 from strata.operators.aggregate import count_by
 from strata.operators.quality import check_non_empty, missing_any, require
 from strata.operators.runs import CONFLICT, RUN, SEQ, STAMP, changing_records, of_runs, require_unique_keys, staged_records
-from strata.operators.scd1 import CHANGE, PREVIOUS, after_each_run, changes_of_runs, scd1_init, scd1_spans, silver_source
+from strata.operators.scd1 import CHANGE, PREVIOUS, changes_of_runs, scd1_init, scd1_spans, silver_source
 from strata.operators.scd2 import scd2_init, scd2_replay, scd2_sync, take_back
 from strata.sources.layers import is_dir, new_scratch_path, replace_partitions, require_layer, write_layer
 
 _NTZ = T.TimestampNTZType()
 #: Set on rows whose country is '', which a folder name cannot tell from null.
 _BLANK = T.StructField("country_blank", T.BooleanType())
+#: The runs of its step after which silver has a row.
+_RUNS = T.StructField("run_ids", T.ArrayType(T.LongType()))
 
 RUN_RECORD_SCHEMA = T.StructType([
     T.StructField(RUN, T.LongType()), T.StructField("loaded_at", _NTZ),
@@ -174,8 +177,10 @@ def read_silver(spark: SparkSession, root: str, run: Row | None = None) -> DataF
     run = RunLog(spark, root).last() if run is None else run
     if run is None:
         return None
-    rows = _as_stored(spark, f"{root}/silver/{run['step']}", _of_run(spec.SILVER_SCHEMA)).where(F.col(RUN) == run[RUN])
-    return _exact(rows, spec.SILVER_SCHEMA)
+    rows = _as_stored(spark, f"{root}/silver/{run['step']}", T.StructType([*_of_run(spec.SILVER_SCHEMA).fields, _RUNS]))
+    # Folders without run_ids have a copy of the row for each run.
+    there = F.coalesce(F.array_contains(_RUNS.name, F.lit(run[RUN]).cast("long")), F.col(RUN) == run[RUN])
+    return _exact(rows.where(there), spec.SILVER_SCHEMA)
 
 
 def current_gold(spark: SparkSession, root: str) -> DataFrame | None:
@@ -332,7 +337,7 @@ def directory_sync(spark: SparkSession, feed: DataFrame, stored: DataFrame, root
         stamps = [r[STAMP] for r in runs.due]
         merged = merge_bronze(log, root, stage_directory(feed, runs.due), runs, stored, lambda *a, **k: scd2_sync(*a, stamps, **k))
         bronze = read_bronze_step(spark, root, merged.step)
-        silver = scd1_init(silver_source(bronze), ts_lit(stamps[-1])).withColumn(SEQ, F.lit(1))
+        silver = scd1_init(silver_source(bronze), ts_lit(stamps[-1])).withColumns({"_a": F.lit(1), "_b": F.lit(1)})
         last = _finish(log, root, silver, Runs(runs.due[-1:]), {1: bronze.count()}, gold=True)
         log.add(runs, merged.step, True, [*[{} for _ in runs.due[1:]], *last])
     history = read_bronze(spark, root)
@@ -384,7 +389,7 @@ def _create(log: RunLog, root: str, records: DataFrame, runs: Runs) -> None:
     write_layer(_stored(scd2_init(records, stamp)), f"{root}/bronze/{log.step}", spec.PARTITION)
     require_layer(log.spark, f"{root}/bronze/{log.step}")
     bronze = read_bronze_step(log.spark, root, log.step)
-    silver = scd1_init(silver_source(bronze), stamp).withColumn(SEQ, F.lit(1))
+    silver = scd1_init(silver_source(bronze), stamp).withColumns({"_a": F.lit(1), "_b": F.lit(1)})
     log.add(runs, log.step, True, _finish(log, root, silver, runs, {1: bronze.count()}, gold=True))
 
 
@@ -403,29 +408,34 @@ def _apply(log: RunLog, root: str, staged: DataFrame, runs: Runs, stored_bronze:
     spans = scd1_spans(base_silver, merged.rows, [r[STAMP] for r in runs.due])
     if changes:
         spans = materialize(spans, "spans")
-        changed = changes_of_runs(spans).withColumn(RUN, _run_id(runs)).drop(SEQ)
+        changed = changes_of_runs(spans).withColumn(RUN, F.element_at(_run_ids(runs), F.col(SEQ))).drop(SEQ)
         changed.write.mode("overwrite").parquet(f"{root}/changes/step={log.step}")
-    log.add(runs, merged.step, True, _finish(log, root, after_each_run(spans), runs, sizes, gold))
+    log.add(runs, merged.step, True, _finish(log, root, spans, runs, sizes, gold))
 
 
-def _run_id(runs: Runs) -> Column:
-    """The run_id that belongs to a run_seq."""
-    return F.element_at(F.array(*[F.lit(int(r[RUN])).cast("long") for r in runs.due]), F.col(SEQ))
+def _run_ids(runs: Runs) -> Column:
+    return F.array(*[F.lit(int(r[RUN])).cast("long") for r in runs.due])
 
 
-def _finish(log: RunLog, root: str, silver: DataFrame, runs: Runs, bronze_rows: dict[int, int], gold: bool) -> list[dict]:
-    """Writes silver after each run, checks it as read back and writes gold for
-    the runs that pass. Returns the figures of each run."""
+def _finish(log: RunLog, root: str, spans: DataFrame, runs: Runs, bronze_rows: dict[int, int], gold: bool) -> list[dict]:
+    """Writes silver after each run (see ``scd1_spans``), checks it as read back
+    and writes gold for the runs that pass. Returns the figures of each run.
+
+    Rows that last over many runs are written and counted once for all of them."""
     spark = log.spark
     ids = [int(r[RUN]) for r in runs.due]
     path = f"{root}/silver/{log.step}"
-    write_layer(_stored(silver.withColumn(RUN, _run_id(runs)).drop(SEQ)), path, spec.PARTITION)
-    back = _as_stored(spark, path, _of_run(spec.SILVER_SCHEMA))
-    checks = {r[RUN]: r for r in back.groupBy(RUN).agg(F.count("*").alias("rows"), F.count_if(missing_any()).alias("invalid")).collect()} if gold else {}
+    there = F.slice(_run_ids(runs), F.col("_a").cast("int"), (F.col("_b") - F.col("_a") + 1).cast("int"))
+    write_layer(_stored(spans.select(*spec.SILVER_COLUMNS, there.alias(_RUNS.name))), path, spec.PARTITION)
+    back = _as_stored(spark, path, T.StructType([*spec.SILVER_SCHEMA.fields, _RUNS]))
+    run = F.explode(_RUNS.name).alias(RUN)
+    checked = back.groupBy(_RUNS.name).agg(F.count("*").alias("rows"), F.count_if(missing_any()).alias("invalid")).select(run, "rows", "invalid")
+    checks = {r[RUN]: r for r in checked.groupBy(RUN).agg(F.sum("rows").alias("rows"), F.sum("invalid").alias("invalid")).collect()} if gold else {}
     passing = [i for i, r in checks.items() if not r["invalid"]]
     groups = {}
     if passing:
-        counts = back.where(F.col(RUN).isin(passing)).groupBy(RUN, *spec.LOCATION).agg(F.count("*").alias("count"))
+        alike = back.groupBy(_RUNS.name, *spec.LOCATION).agg(F.count("*").alias("count")).select(run, *spec.LOCATION, "count")
+        counts = alike.where(F.col(RUN).isin(passing)).groupBy(RUN, *spec.LOCATION).agg(F.sum("count").alias("count"))
         write_layer(_stored(counts), f"{root}/gold/{log.step}", spec.PARTITION)
         groups = {r[RUN]: r["count"] for r in _as_stored(spark, f"{root}/gold/{log.step}", _of_run(spec.GOLD_SCHEMA)).groupBy(RUN).count().collect()}
     return [{

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strata import spec
 from strata.operators.feed import spurious_changes
 from strata.operators.runs import CONFLICT, changing_records
-from strata.plans import ingest, streams
+from strata.plans import ingest, jobs, streams
 from strata.sources.landing import land_runs
 from strata.sources.layers import list_dirs
 
@@ -91,6 +91,23 @@ def test_bronze_merges_a_backlog_once(spark, tmp_path):
     assert list_dirs(spark, history.inputFiles()[0].split("/bronze/")[0] + "/landed") == ["batch=0"]
 
 
+def test_silver_rows_are_written_once_for_all_runs_they_last(spark, tmp_path):
+    feed = _feed(spark, [(k, str(i), "new" if k == 3 and i == 0 else "n", "c") for k in (1, 2, 3) for i in range(9)])
+    root, none = f"{tmp_path}/layers", spark.createDataFrame([], spec.SILVER_SCHEMA)
+    jobs.refresh(spark, feed, spark.createDataFrame([], spec.BRONZE_SCHEMA), none, root)
+    assert spark.read.parquet(f"{root}/silver/1").count() == 10
+    for run in jobs.RunLog(spark, root).records.values():
+        names = sorted((r["id"], r["name"]) for r in jobs.read_silver(spark, root, run).collect())
+        assert names == [(str(i), "new" if run["run_id"] == 3 and i == 0 else "n") for i in range(9)]
+
+
+def test_silver_with_a_copy_for_each_run_is_read(spark, tmp_path):
+    row = spark.createDataFrame([("a", "c", 1), ("b", "c", 2), ("a", "c", 2)], "id string, country string, run_id long")
+    row.write.partitionBy("country").parquet(f"{tmp_path}/silver/1")
+    got = [sorted(r["id"] for r in jobs.read_silver(spark, str(tmp_path), {"run_id": k, "step": 1}).collect()) for k in (1, 2)]
+    assert got == [["a"], ["a", "b"]]
+
+
 def test_latest_status_of_a_backlog_is_written_once(spark, tmp_path):
     runs = [(f"job{i % 3}", dt.datetime(2026, 1, 1 + i), "failed" if i % 2 else "success") for i in range(12)]
     spark.createDataFrame(runs, "dag_id string, execution_date timestamp_ntz, state string").repartition(4).write.parquet(f"{tmp_path}/dag_runs.parquet")
