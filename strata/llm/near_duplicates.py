@@ -34,6 +34,8 @@ from strata.sources.tables import read_table
 FEW = 3
 #: Classes of one side of a block comparison.
 BLOCK = 1000
+#: Orders in which the classes of larger ranges are paired at first.
+ORDERS = 2
 
 #: Ids up to this number go to every task, 16 MB of them; more meet their table in a shuffle.
 SENT_IDS = 1 << 21
@@ -161,21 +163,22 @@ def _close(n_one, n_other, differences, percent: int):
 
 
 def _block_pairs(table: pa.Table, percent: int) -> pa.Table:
-    """Likely pairs between the stray classes of a block and its other ones."""
+    """Likely pairs between the stray classes of a block and its other ones. Two
+    sketches are compared at the length of the shorter one."""
     bits = table.column("bits").to_pylist()
-    size = min(len(x) for x in bits) // 8
-    folded = np.stack([_folded(x, size) for x in bits])
+    sizes = np.array([len(x) // 8 for x in bits])
     n, group, node = (table.column(c).to_numpy() for c in ("n", "group", "node"))
     stray = table.column("stray").to_numpy(zero_copy_only=False)
-    one, other = [], []
-    rest = np.flatnonzero(~stray)
-    for k in np.flatnonzero(stray):
-        apart = np.bitwise_count(folded[rest] ^ folded[k]).sum(axis=1, dtype=np.int64)
-        found = rest[_close(n[k], n[rest], apart, percent) & (group[rest] != group[k])]
-        one.append(np.full(len(found), node[k]))
-        other.append(node[found])
-    if not one:
-        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    one, other = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for size in np.unique(sizes):
+        folded = np.stack([_folded(x, size) if len(x) >= 8 * size else np.zeros(size, np.uint64) for x in bits])
+        longer, equal = np.flatnonzero(~stray & (sizes >= size)), np.flatnonzero(~stray & (sizes == size))
+        for k in np.flatnonzero(stray & (sizes >= size)):
+            rest = longer if sizes[k] == size else equal
+            apart = np.bitwise_count(folded[rest] ^ folded[k]).sum(axis=1, dtype=np.int64)
+            found = rest[_close(n[k], n[rest], np.maximum(apart, np.abs(n[rest] - n[k])), percent) & (group[rest] != group[k])]
+            one.append(np.full(len(found), node[k]))
+            other.append(node[found])
     return pa.table({"a": pa.array(np.concatenate(one), pa.int64()), "b": pa.array(np.concatenate(other), pa.int64())})
 
 
@@ -211,8 +214,9 @@ def _grouped(table: DataFrame, groups: DataFrame, node: str, group: str) -> Data
 
 def _first_pairs(shared: DataFrame) -> DataFrame:
     """All pairs of ranges with few classes; in others, each class with the
-    one before it, in an order that differs by range."""
-    order = Window.partitionBy("key").orderBy(F.xxhash64("key", "node"), "node")
+    one before it. Few orders serve all ranges, so classes that share many
+    ranges mostly meet the same neighbours in them."""
+    order = Window.partitionBy("key").orderBy(F.xxhash64(F.pmod("key", F.lit(ORDERS)), "node"), "node")
     before = F.collect_list("node").over(order.rowsBetween(-FEW, -1))
     others = shared.select(F.col("node").alias("a"), F.when(F.col("size") <= FEW + 1, before).otherwise(F.slice(before, -1, 1)).alias("_b"))
     return _ordered(others.where(F.size("_b") > 0).select("a", F.explode("_b").alias("b")))
@@ -220,25 +224,27 @@ def _first_pairs(shared: DataFrame) -> DataFrame:
 
 def _stray_pairs(many: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Likely pairs in ranges that hold several groups: every class outside a
-    range's largest group with all classes of other groups, in blocks."""
+    range's largest group with all classes of other groups, in blocks. Ranges with
+    the same largest group hold much the same classes and are taken together, so
+    that a pair is not compared again in each of them."""
     rows = _grouped(many.select("key", "node"), groups, "node", "group")
     sizes = rows.groupBy("key", "group").agg(F.count("*").alias("_n"))
-    keys = sizes.groupBy("key").agg(
-        F.max_by("group", F.struct("_n", "group")).alias("_top"), F.count("*").alias("_groups"), F.sum("_n").alias("_all"), F.max("_n").alias("_most")
-    ).where(F.col("_groups") > 1)
-    rows = rows.join(keys, "key").withColumns({
-        "_blocks": F.ceil(F.col("_all") / BLOCK).cast("int"), "_parts": F.ceil((F.col("_all") - F.col("_most")) / BLOCK).cast("int")})
+    keys = sizes.groupBy("key").agg(F.max_by("group", F.struct("_n", "group")).alias("top"), F.count("*").alias("_groups")).where(F.col("_groups") > 1)
+    rows = rows.join(keys, "key").select("top", "node", "group").distinct().checkpoint()
+    is_stray = F.col("group") != F.col("top")
+    counts = rows.groupBy("top").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("_blocks"), F.ceil(F.count_if(is_stray) / BLOCK).cast("int").alias("_parts"))
+    rows = rows.join(counts, "top")
     own = F.pmod(F.xxhash64("node"), "_parts").cast("int"), F.pmod(F.xxhash64("node"), "_blocks").cast("int")
-    stray = rows.where(F.col("group") != F.col("_top")).select(
-        "key", "node", "group", F.lit(True).alias("stray"), own[0].alias("part"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("block"))
+    stray = rows.where(is_stray).select(
+        "top", "node", "group", F.lit(True).alias("stray"), own[0].alias("part"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("block"))
     every = rows.select(
-        "key", "node", "group", F.lit(False).alias("stray"), F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("part"), own[1].alias("block"))
+        "top", "node", "group", F.lit(False).alias("stray"), F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("part"), own[1].alias("block"))
 
     def compare(block: pa.Table) -> pa.Table:
         return _block_pairs(block, percent)
 
     sides = stray.unionByName(every).join(sketches, "node")
-    return _ordered(sides.groupBy("key", "part", "block").applyInArrow(compare, "a bigint, b bigint"))
+    return _ordered(sides.groupBy("top", "part", "block").applyInArrow(compare, "a bigint, b bigint"))
 
 
 def _of_ids(table: DataFrame, ids: DataFrame, how: str) -> DataFrame:

@@ -107,3 +107,26 @@ def test_unrelated_texts_share_no_key(size):
     sets = np.sort(rng.integers(0, 1 << 63, (10_000, size), dtype=np.uint64) << np.uint64(1), axis=1)
     keys, times = np.unique(np.concatenate([np.unique(near_duplicates.range_keys(s, 80)) for s in sets]), return_counts=True)
     assert len(keys) and times.max() == 1
+
+
+def test_pairs_grow_with_the_classes_and_not_with_their_ranges(spark, monkeypatch):
+    """Made-up classes that share 40 ranges: two groups and some classes outside them."""
+    rng = np.random.default_rng(3)
+    shared = spark.createDataFrame([(key, node, 60) for key in range(40) for node in range(60)], "key long, node long, size long")
+    assert near_duplicates._first_pairs(shared).count() <= 2 * 60
+    groups = spark.createDataFrame([(node, 0 if node < 40 else 40) for node in range(55)], "node long, label long")
+    base = np.unique(rng.integers(0, 2**64, 300, dtype=np.uint64))
+    sketches = spark.createDataFrame([(node, 300, near_duplicates.parity_bits(base)) for node in range(60)], "node long, n long, bits binary")
+    apart = 40 * 20 + 15 * 5 + 5 * 4 // 2
+    assert near_duplicates._stray_pairs(shared, groups, sketches, 80).count() == apart
+    monkeypatch.setattr(near_duplicates, "_ordered", lambda pairs: pairs)
+    assert near_duplicates._stray_pairs(shared, groups, sketches, 80).count() <= 2 * apart
+
+
+def test_sketches_of_a_block_keep_their_length():
+    rng = np.random.default_rng(4)
+    one, other = (np.unique(rng.integers(0, 2**64, size, dtype=np.uint64)) for size in (300, 20))
+    near = np.sort(np.concatenate([one[:262], rng.integers(0, 2**64, 38, dtype=np.uint64)]))
+    sets = [one, near, other]
+    block = pa.table({"node": [1, 2, 3], "group": [1, 2, 3], "n": [len(s) for s in sets], "stray": [True, False, False], "bits": [near_duplicates.parity_bits(s) for s in sets]})
+    assert near_duplicates._block_pairs(block, 80).num_rows == 0
